@@ -8,9 +8,13 @@ tables; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skylane.operators import enrich, parse, windows
+from skylane.operators import analytics, enrich, feed, merges, metadata, parse, tracking, windows
 from skylane.plans import dashboard
+from skylane.session import fresh_work_dir
+from skylane.sinks.store import TableStore
+from skylane.sources import schemas
 from skylane.sources.tables import Tables
 
 
@@ -102,3 +106,194 @@ def holding_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def congestion_series_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return dashboard.congestion_series_pivot(t.congestion_history, t.airports)
+
+
+# ---- tracking ---------------------------------------------------------------
+
+def inbound_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.inbound_latest(_enriched(_t(spark, data_dir)))
+
+
+def holding_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.holding_sessions(_enriched(_t(spark, data_dir)))
+
+
+def holding_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.holding_current(_enriched(_t(spark, data_dir)))
+
+
+def airport_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.airport_visits(_enriched(_t(spark, data_dir)))
+
+
+def landings_and_takeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.landings_and_takeoffs(_enriched(_t(spark, data_dir)))
+
+
+def validate_inbound_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted/rejected inbound rows; rejected rows are also written to quarantine."""
+    t = _t(spark, data_dir)
+    checked = tracking.validate_inbound_rows(_enriched(t, dedupe=True).where("is_inbound"), t.airports)
+    out = checked.select("seq", "icao24", "airport_icao", "accepted", "reason")
+    work = fresh_work_dir(spark, "validate_inbound_rows")
+    out.where(~F.col("accepted")).write.parquet(f"{work}/inbound_rejects")
+    return out
+
+
+# ---- analytics --------------------------------------------------------------
+
+def airport_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.airport_hourly_traffic(_enriched(_t(spark, data_dir)))
+
+
+def traffic_by_aircraft_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return analytics.traffic_by_aircraft_type(_enriched(t), t.aircraft_metadata)
+
+
+def traffic_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return analytics.traffic_by_operator(_enriched(t), t.aircraft_metadata)
+
+
+def unregistered_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return analytics.unregistered_aircraft(_enriched(t), t.aircraft_metadata)
+
+
+def aircraft_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.aircraft_activity_summary(_enriched(_t(spark, data_dir)))
+
+
+def aircraft_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.aircraft_last_position(_enriched(_t(spark, data_dir)))
+
+
+def catchment_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.catchment_switches(windows.last_report_per_window(_enriched(_t(spark, data_dir))))
+
+
+def hourly_congestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.hourly_congestion_summary(_t(spark, data_dir).congestion_history)
+
+
+def history_metrics_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return analytics.history_metrics_mismatch(t.airport_metrics, t.congestion_history)
+
+
+def peak_congestion_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.peak_congestion_windows(_t(spark, data_dir).airport_metrics)
+
+
+def congestion_rank_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.congestion_rank_per_window(windows.airport_window_metrics(_enriched(_t(spark, data_dir))))
+
+
+def rolling_congestion_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rolling_congestion_average(_t(spark, data_dir).airport_metrics)
+
+
+def congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.congestion_alerts(_t(spark, data_dir).airport_metrics)
+
+
+def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.repeated_reports(_t(spark, data_dir).position_messages)
+
+
+def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.late_reports(_t(spark, data_dir).position_messages)
+
+
+# ---- registry and feed --------------------------------------------------------
+
+def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metadata.registry_conflicts(_t(spark, data_dir).registrations)
+
+
+def load_aircraft_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap load; writes the merged table as a new version and returns it."""
+    t = _t(spark, data_dir)
+    merged = metadata.load_aircraft_metadata(t.registrations, t.aircraft_metadata)
+    store = TableStore(spark, fresh_work_dir(spark, "load_aircraft_metadata"))
+    store.write_version(merged, "aircraft_metadata", 1)
+    return store.read("aircraft_metadata", schemas.AIRCRAFT_METADATA)
+
+
+def flatten_feed_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.flatten_feed_states(_t(spark, data_dir).feed_states)
+
+
+def coverage_box_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.coverage_box_filter(feed.flatten_feed_states(_t(spark, data_dir).feed_states))
+
+
+def publish_state_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes gzip-compressed JSON text messages and returns what was written."""
+    out = feed.publish_state_messages(_t(spark, data_dir).feed_states)
+    folder = f"{fresh_work_dir(spark, 'publish_state_messages')}/messages"
+    out.write.option("compression", "gzip").text(folder)
+    return spark.read.text(folder)
+
+
+# ---- merges into stored tables ------------------------------------------------
+
+def upsert_airport_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    merged = merges.upsert_airport_metrics(t.airport_metrics,
+                                           windows.airport_window_metrics(_enriched(t)))
+    store = TableStore(spark, fresh_work_dir(spark, "upsert_airport_metrics"))
+    store.write_version(merged, "airport_metrics", 1)
+    return store.read("airport_metrics", schemas.AIRPORT_METRICS)
+
+
+def append_congestion_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    store = TableStore(spark, fresh_work_dir(spark, "append_congestion_history"))
+    new = merges.history_rows(windows.airport_window_metrics(_enriched(t)))
+    store.append_batch(new, "congestion_history", 0)
+    return t.congestion_history.unionByName(store.read_appended("congestion_history",
+                                                                schemas.CONGESTION_HISTORY))
+
+
+def _accepted_inbound(t: Tables) -> DataFrame:
+    checked = tracking.validate_inbound_rows(_enriched(t).where("is_inbound"), t.airports)
+    return checked.where("accepted").drop("reason", "accepted", "_code")
+
+
+def upsert_inbound_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    work = fresh_work_dir(spark, "upsert_inbound_aircraft")
+    checked = tracking.validate_inbound_rows(_enriched(t, dedupe=True).where("is_inbound"), t.airports)
+    checked.where(~F.col("accepted")).select("seq", "icao24", "airport_icao", "reason") \
+        .write.parquet(f"{work}/inbound_rejects")
+    merged = merges.upsert_inbound_aircraft(t.inbound_aircraft, tracking.inbound_latest(_accepted_inbound(t)))
+    store = TableStore(spark, work)
+    store.write_version(merged, "inbound_aircraft", 1)
+    return store.read("inbound_aircraft", schemas.INBOUND_AIRCRAFT)
+
+
+def upsert_holding_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    merged = merges.upsert_holding_aircraft(t.holding_aircraft, _enriched(t).where("is_holding"))
+    store = TableStore(spark, fresh_work_dir(spark, "upsert_holding_aircraft"))
+    store.write_version(merged, "holding_aircraft", 1)
+    return store.read("holding_aircraft", schemas.HOLDING_AIRCRAFT)
+
+
+def expire_stale_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists stale state rows and writes both state tables without them."""
+    from skylane.config import DEFAULT_AS_OF
+    from datetime import timedelta
+    t = _t(spark, data_dir)
+    listed = merges.expire_stale_aircraft(t.inbound_aircraft, t.holding_aircraft, DEFAULT_AS_OF,
+                                          timedelta(minutes=30))
+    store = TableStore(spark, fresh_work_dir(spark, "expire_stale_aircraft"))
+    store.write_version(listed, "expired", 1)
+    expired = store.read("expired", listed.schema)
+    store.write_version(merges.remove_rows(t.inbound_aircraft, expired.where("state = 'inbound'")),
+                        "inbound_aircraft", 1)
+    store.write_version(merges.remove_rows(t.holding_aircraft, expired.where("state = 'holding'")),
+                        "holding_aircraft", 1)
+    return expired

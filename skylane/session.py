@@ -24,12 +24,26 @@ def build_session(master: str = "local[*]", app: str = "skylane", shuffle_partit
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write below it. It must
-    be set by whoever runs the job; nothing here picks a local folder.
+    Jobs that cut lineage, keep streaming state or write result tables use
+    folders below it. On a cluster it must be set by whoever runs the job.
+    Only a local-mode session without the setting gets a fresh local folder
+    (as tests do); it is then registered as the session's checkpoint dir.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
+    sc = spark.sparkContext
+    d = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if d:
+        return d.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return d.rstrip("/")
+    import tempfile
+    d = tempfile.mkdtemp(prefix="skylane-")
+    sc.setCheckpointDir(d)
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def fresh_work_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` below the checkpoint folder."""
+    import uuid
+    return f"{checkpoint_dir(spark)}/skylane/{job}/{uuid.uuid4().hex}"
