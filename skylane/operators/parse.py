@@ -9,14 +9,16 @@ both extracts the values and tells which messages are corrupt:
 * ``bad_type``   - a known member has the wrong JSON type (a JSON null never is).
 
 Unknown members are skipped by the reader without being materialised, so
-large ``remark`` or ``sensors`` members cost little.
+large ``remark`` or ``sensors`` members cost little; only the rare corrupt
+messages are parsed a second time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (BooleanType, DoubleType, StringType, StructField, StructType,
+                               VariantType)
 
 from skylane.functions.text import strip_ws
 
@@ -26,8 +28,13 @@ NUMBER_MEMBERS = ("latitude", "longitude", "barometricAltitude", "geometricAltit
 BOOLEAN_MEMBERS = ("onGround",)
 _CORRUPT = "_corrupt_record"
 
+# Numbers and booleans are read typed: Spark's reader marks the record corrupt
+# when their JSON type is wrong. Text members are read as VARIANT because the
+# reader would silently turn a number into text.
 MESSAGE_SCHEMA = StructType(
-    [StructField(n, VariantType(), True) for n in STRING_MEMBERS + NUMBER_MEMBERS + BOOLEAN_MEMBERS]
+    [StructField(n, VariantType(), True) for n in STRING_MEMBERS]
+    + [StructField(n, DoubleType(), True) for n in NUMBER_MEMBERS]
+    + [StructField(n, BooleanType(), True) for n in BOOLEAN_MEMBERS]
     + [StructField(_CORRUPT, StringType(), True)]
 )
 JSON_OPTIONS = {
@@ -37,6 +44,9 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "true",
 }
 _JSON_WS = " \t\n\r"
+# Spark's typed reader also accepts the strings "NaN" and "Infinity" as
+# numbers; messages containing such a quoted token get an exact type check.
+_QUOTED_SPECIAL = r'"[+-]?(NaN|INF|Infinity)"'
 
 PARSED_COLUMNS = ["seq", "observed_at", "icao24", "callsign", "latitude", "longitude",
                   "altitude_m", "velocity_ms", "heading", "vert_rate", "on_ground"]
@@ -53,7 +63,7 @@ def _wrong_type(member: str, t: Column) -> Column:
         ok = t.isin("BOOLEAN", "VOID")
     else:
         ok = ~(t.isin("STRING", "BOOLEAN") | t.startswith("OBJECT") | t.startswith("ARRAY"))
-    return t.isNotNull() & ~ok
+    return F.coalesce(~ok, F.lit(False))
 
 
 def _once(df: DataFrame, **cols: Column) -> DataFrame:
@@ -67,30 +77,49 @@ def _once(df: DataFrame, **cols: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(packed)))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    Large inputs arrive in many splits and pass through untouched; a small
+    file with one row group would otherwise parse in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``m`` (the known members as VARIANT) and ``reason`` (null if usable)."""
+    """Add ``m`` (the known members) and ``reason`` (null if usable)."""
     trimmed = F.btrim(F.col("value"), F.lit(_JSON_WS))
     looks_object = trimmed.startswith("{") & trimmed.endswith("}")
-    df = _once(messages, m=F.from_json(F.col("value"), MESSAGE_SCHEMA, JSON_OPTIONS))
+    df = _once(spread(messages), m=F.from_json(F.col("value"), MESSAGE_SCHEMA, JSON_OPTIONS))
     parsed_ok = F.coalesce(F.col("m").isNotNull() & F.col(f"m.{_CORRUPT}").isNull() & looks_object,
                            F.lit(False))
-    # Only messages that are not clean objects are parsed a second time, as a
-    # whole VARIANT, to tell junk from valid non-object JSON.
+    # Messages that are not clean objects (and the rare ones with quoted
+    # special numbers) are parsed a second time, as one VARIANT, which keeps
+    # every member's JSON type.
     whole = F.from_json(F.col("value"), "variant", {"allowSingleQuotes": "false"})
-    json_reason = (F.when(whole.isNull() | _type_of(whole).startswith("OBJECT"), F.lit("not_json"))
+    whole_is_object = _type_of(whole).startswith("OBJECT")
+    json_reason = (F.when(whole.isNull(), F.lit("not_json"))
+                   .when(whole_is_object & looks_object, F.lit("bad_type"))
+                   .when(whole_is_object, F.lit("not_json"))
                    .otherwise(F.lit("not_object")))
-    members = STRING_MEMBERS + NUMBER_MEMBERS + BOOLEAN_MEMBERS
-    bad = F.lit(False)
-    for n in members:
-        bad = bad | _wrong_type(n, _type_of(F.col(f"m.{n}")))
+    text_bad = F.lit(False)
+    for n in STRING_MEMBERS:
+        text_bad = text_bad | _wrong_type(n, _type_of(F.col(f"m.{n}")))
+    strict_bad = F.lit(False)
+    for n in NUMBER_MEMBERS + BOOLEAN_MEMBERS:
+        strict_bad = strict_bad | _wrong_type(n, _type_of(F.variant_get(whole, f"$.{n}", "variant")))
     reason = (F.when(~parsed_ok, json_reason)
-              .when(bad, F.lit("bad_type"))
+              .when(text_bad, F.lit("bad_type"))
+              .when(F.col("value").rlike(_QUOTED_SPECIAL) & strict_bad, F.lit("bad_type"))
               .otherwise(F.lit(None).cast("string")))
     return _once(df, reason=reason)
 
 
 def _num(member: str) -> Column:
-    return F.expr(f"try_cast(m.{member} AS DOUBLE)")
+    return F.col(f"m.{member}")
 
 
 def _zero_default(c: Column) -> Column:
@@ -111,7 +140,7 @@ def typed_reports(decoded: DataFrame) -> DataFrame:
     altitude = (F.when(baro.isNotNull() & (baro != 0.0), baro)
                 .when(geo.isNotNull() & (geo != 0.0), geo)
                 .otherwise(F.lit(0.0)))
-    ground = F.expr("try_cast(m.onGround AS BOOLEAN)")
+    ground = F.col("m.onGround")
     return (decoded
             .where(F.col("reason").isNull())
             .select(
