@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylane.operators import analytics, enrich, feed, merges, metadata, parse, tracking, windows
+from skylane.operators import (analytics, approx, catchments, enrich, feed, merges, metadata, parse,
+                               tracking, windows)
 from skylane.plans import dashboard
 from skylane.session import fresh_work_dir
 from skylane.sinks.store import TableStore
@@ -297,3 +298,32 @@ def expire_stale_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     store.write_version(merges.remove_rows(t.holding_aircraft, expired.where("state = 'holding'")),
                         "holding_aircraft", 1)
     return expired
+
+
+# ---- approximate aggregates and catchment geometry ----------------------------
+
+def approx_distinct_aircraft_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_aircraft_hourly(_enriched(_t(spark, data_dir)))
+
+
+def approx_altitude_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_altitude_quantiles(_enriched(_t(spark, data_dir), dedupe=True))
+
+
+def approx_top_transponders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.top_transponders(_t(spark, data_dir).position_messages)
+
+
+def airport_catchment_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catchments.airport_catchment_overlaps(_t(spark, data_dir).airports)
+
+
+def catchment_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catchments.catchment_overlap_groups(_t(spark, data_dir).airports)
+
+
+def processing_time_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window metrics by arrival time: each report is stamped with ``received_at``."""
+    t = _t(spark, data_dir)
+    arrived = t.position_messages.withColumn("observed_at", F.col("received_at"))
+    return windows.airport_window_metrics(enrich.enrich_position_reports(arrived, t.airports, dedupe=False))
