@@ -57,17 +57,32 @@ class Airport:
     order: int
 
 
-def nearest_airport(lat: Column, lon: Column, airports: list[Airport]) -> Column:
+def _lit(v: float) -> str:
+    return f"CAST({float(v)!r} AS DOUBLE)"
+
+
+def haversine_term_sql(lat: str, lon: str, ap: Airport) -> str:
+    """The haversine inner term against one airport, as SQL text."""
+    dphi = f"(({_lit(ap.lat)} - {lat}) * {_lit(_DEG)})"
+    dlam = f"(({_lit(ap.lon)} - {lon}) * {_lit(_DEG)})"
+    s1 = f"sin({dphi} / 2.0D)"
+    s2 = f"sin({dlam} / 2.0D)"
+    cos2 = _lit(math.cos(ap.lat * _DEG))
+    return f"({s1} * {s1} + cos({lat} * {_lit(_DEG)}) * {cos2} * ({s2} * {s2}))"
+
+
+def nearest_airport(lat: str, lon: str, airports: list[Airport]) -> Column:
     """Struct ``(a, ord, icao)`` of the nearest airport; lower order wins ties.
 
     ``least`` over literal structs stays inside whole-stage code generation;
-    it compares the term first and the tie-break order second.
+    it compares the term first and the tie-break order second. ``lat`` and
+    ``lon`` are column names; the expression is built as SQL text.
     """
     if not airports:
         raise ValueError("no tracked airports")
     cands = [
-        F.struct(haversine_term(lat, lon, ap.lat, ap.lon).alias("a"),
-                 F.lit(ap.order).alias("ord"), F.lit(ap.icao).alias("icao"))
+        f"named_struct('a', {haversine_term_sql(f'`{lat}`', f'`{lon}`', ap)}, 'ord', {int(ap.order)}, "
+        f"'icao', '{ap.icao.replace(chr(39), chr(39) * 2)}')"
         for ap in sorted(airports, key=lambda x: x.order)
     ]
-    return cands[0] if len(cands) == 1 else F.least(*cands)
+    return F.expr(cands[0] if len(cands) == 1 else f"least({', '.join(cands)})")

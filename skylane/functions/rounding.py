@@ -31,8 +31,14 @@ _SPLIT = 134217729.0  # 2^27 + 1, Dekker's splitting constant
 _LIMIT = 1e15
 
 
-def round_half_even(x: Column, n: int) -> Column:
-    """Round ``x`` to ``n`` decimals, half to even on the exact binary value."""
+def round_half_even(x, n: int) -> Column:
+    """Round ``x`` to ``n`` decimals, half to even on the exact binary value.
+
+    ``x`` may be a column name, which builds the expression from SQL text in
+    one call (much cheaper to plan than composing Column objects).
+    """
+    if isinstance(x, str):
+        return F.expr(round_half_even_sql(f"`{x}`", n))
     c = float(10 ** n)
     p = x * F.lit(c)
     s = x * F.lit(_SPLIT)

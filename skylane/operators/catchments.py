@@ -58,7 +58,7 @@ def airport_catchment_overlaps(airports: DataFrame, radius_km: float = 50.0) ->
         F.col("icao_code").alias("id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     pairs = grid_pairs(pts, 2 * radius_km)
     return pairs.select(F.col("a").alias("airport_a"), F.col("b").alias("airport_b"),
-                        round_half_even(F.col("distance_km"), 2).alias("distance_km"))
+                        round_half_even("distance_km", 2).alias("distance_km"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:

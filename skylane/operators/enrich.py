@@ -45,7 +45,7 @@ def with_nearest_airport(reports: DataFrame, airports: list[Airport],
     The winner is computed once, in a projection below the radius filter, so
     the filter does not re-evaluate the per-airport terms.
     """
-    best = nearest_airport(F.col("latitude"), F.col("longitude"), airports)
+    best = nearest_airport("latitude", "longitude", airports)
     with_best = reports.withColumn("_best", best)
     dist = term_to_km(F.col("_best.a"), cfg.earth_radius_km)
     return (with_best
@@ -85,14 +85,14 @@ def traffic_flags(cfg: TrackerConfig = DEFAULT_CONFIG) -> dict[str, Column]:
 
 def classify(assigned: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rounded distance, traffic flags, then 1-decimal rounding of telemetry."""
-    df = assigned.withColumn("distance_km", round_half_even(F.col("distance_raw"), 2))
+    df = assigned.withColumn("distance_km", round_half_even("distance_raw", 2))
     flags = traffic_flags(cfg)
     return df.select(
         "seq", "observed_at", "icao24", "callsign", "airport_icao", "distance_km",
         "latitude", "longitude",
-        round_half_even(F.col("altitude_m"), 1).alias("altitude_m"),
-        round_half_even(F.col("velocity_ms"), 1).alias("velocity_ms"),
-        round_half_even(F.col("heading"), 1).alias("heading"),
+        round_half_even("altitude_m", 1).alias("altitude_m"),
+        round_half_even("velocity_ms", 1).alias("velocity_ms"),
+        round_half_even("heading", 1).alias("heading"),
         "on_ground", "vert_rate",
         *[flags[k].alias(k) for k in ("is_inbound", "is_outbound", "is_arrival",
                                       "is_departure", "is_holding", "runway_load")])
@@ -122,5 +122,5 @@ def assign_nearest_airport(messages: DataFrame, airports: DataFrame,
     parsed = parse_position_messages(messages, dedupe=False)
     out = with_nearest_airport(parsed, tracked_airports(airports, cfg), cfg)
     return (out.select("seq", "airport_icao",
-                       round_half_even(F.col("distance_raw"), 2).alias("distance_km"))
+                       round_half_even("distance_raw", 2).alias("distance_km"))
             .distinct())

@@ -89,33 +89,52 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _type_check_sql(member: str, t: str) -> str:
+    """SQL: true when a member's VARIANT type name ``t`` is not allowed."""
+    if member in STRING_MEMBERS:
+        ok = f"{t} IN ('STRING', 'VOID')"
+    elif member in BOOLEAN_MEMBERS:
+        ok = f"{t} IN ('BOOLEAN', 'VOID')"
+    else:
+        ok = f"NOT ({t} IN ('STRING', 'BOOLEAN') OR startswith({t}, 'OBJECT') OR startswith({t}, 'ARRAY'))"
+    return f"coalesce(NOT ({ok}), false)"
+
+
+def _reason_sql() -> str:
+    """SQL text of the corruption reason over ``value`` and the parsed ``m``.
+
+    Built once as text: one expression is far cheaper to plan than the same
+    logic composed from many Column objects.
+    """
+    ws = "' \\t\\n\\r'"
+    trimmed = f"btrim(value, {ws})"
+    looks_object = f"(startswith({trimmed}, '{{') AND endswith({trimmed}, '}}'))"
+    parsed_ok = f"coalesce(m IS NOT NULL AND m.{_CORRUPT} IS NULL AND {looks_object}, false)"
+    whole = "from_json(value, 'variant', map('allowSingleQuotes', 'false'))"
+    whole_obj = f"startswith(schema_of_variant({whole}), 'OBJECT')"
+    json_reason = (f"CASE WHEN {whole} IS NULL THEN 'not_json' "
+                   f"WHEN {whole_obj} AND {looks_object} THEN 'bad_type' "
+                   f"WHEN {whole_obj} THEN 'not_json' ELSE 'not_object' END")
+    text_bad = " OR ".join(_type_check_sql(n, f"schema_of_variant(m.{n})") for n in STRING_MEMBERS)
+    strict_bad = " OR ".join(
+        _type_check_sql(n, f"schema_of_variant(variant_get({whole}, '$.{n}', 'variant'))")
+        for n in NUMBER_MEMBERS + BOOLEAN_MEMBERS)
+    special = _QUOTED_SPECIAL.replace("\\", "\\\\")
+    return (f"CASE WHEN NOT {parsed_ok} THEN {json_reason} "
+            f"WHEN {text_bad} THEN 'bad_type' "
+            f"WHEN rlike(value, '{special}') AND ({strict_bad}) THEN 'bad_type' "
+            f"ELSE CAST(NULL AS STRING) END")
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``m`` (the known members) and ``reason`` (null if usable)."""
-    trimmed = F.btrim(F.col("value"), F.lit(_JSON_WS))
-    looks_object = trimmed.startswith("{") & trimmed.endswith("}")
+    """Add ``m`` (the known members) and ``reason`` (null if usable).
+
+    Messages that are not clean objects (and the rare ones with quoted
+    special numbers) are parsed a second time, as one VARIANT, which keeps
+    every member's JSON type.
+    """
     df = _once(spread(messages), m=F.from_json(F.col("value"), MESSAGE_SCHEMA, JSON_OPTIONS))
-    parsed_ok = F.coalesce(F.col("m").isNotNull() & F.col(f"m.{_CORRUPT}").isNull() & looks_object,
-                           F.lit(False))
-    # Messages that are not clean objects (and the rare ones with quoted
-    # special numbers) are parsed a second time, as one VARIANT, which keeps
-    # every member's JSON type.
-    whole = F.from_json(F.col("value"), "variant", {"allowSingleQuotes": "false"})
-    whole_is_object = _type_of(whole).startswith("OBJECT")
-    json_reason = (F.when(whole.isNull(), F.lit("not_json"))
-                   .when(whole_is_object & looks_object, F.lit("bad_type"))
-                   .when(whole_is_object, F.lit("not_json"))
-                   .otherwise(F.lit("not_object")))
-    text_bad = F.lit(False)
-    for n in STRING_MEMBERS:
-        text_bad = text_bad | _wrong_type(n, _type_of(F.col(f"m.{n}")))
-    strict_bad = F.lit(False)
-    for n in NUMBER_MEMBERS + BOOLEAN_MEMBERS:
-        strict_bad = strict_bad | _wrong_type(n, _type_of(F.variant_get(whole, f"$.{n}", "variant")))
-    reason = (F.when(~parsed_ok, json_reason)
-              .when(text_bad, F.lit("bad_type"))
-              .when(F.col("value").rlike(_QUOTED_SPECIAL) & strict_bad, F.lit("bad_type"))
-              .otherwise(F.lit(None).cast("string")))
-    return _once(df, reason=reason)
+    return _once(df, reason=F.expr(_reason_sql()))
 
 
 def _num(member: str) -> Column:

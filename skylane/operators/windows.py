@@ -41,11 +41,11 @@ def last_report_per_window(enriched: DataFrame, cfg: TrackerConfig = DEFAULT_CON
                     *[f"r.{f}" for f in FLAGS], "r.runway_load"))
 
 
-def congestion_score(inbound, outbound, holding, runway, aircraft, cfg: TrackerConfig = DEFAULT_CONFIG):
-    raw = (F.lit(cfg.w_inbound) * inbound + F.lit(cfg.w_outbound) * outbound
-           + F.lit(cfg.w_holding) * holding + F.lit(cfg.w_runway) * runway
-           + F.lit(cfg.w_aircraft) * aircraft)
-    return round_half_even(raw, 2)
+def raw_congestion_score(inbound, outbound, holding, runway, aircraft, cfg: TrackerConfig = DEFAULT_CONFIG):
+    """The weighted score before rounding to 2 decimals."""
+    return (F.lit(cfg.w_inbound) * inbound + F.lit(cfg.w_outbound) * outbound
+            + F.lit(cfg.w_holding) * holding + F.lit(cfg.w_runway) * runway
+            + F.lit(cfg.w_aircraft) * aircraft)
 
 
 def window_metrics(last_reports: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -59,13 +59,14 @@ def window_metrics(last_reports: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG)
                 F.sum("runway_load").alias("runway_load"),
                 F.count(F.lit(1)).alias("aircraft")))
     window_us = cfg.window_seconds * 1_000_000
-    return agg.select(
+    raw = raw_congestion_score(F.col("inbound_count"), F.col("outbound_count"), F.col("holding_count"),
+                               F.col("runway_load"), F.col("aircraft"), cfg)
+    return agg.withColumn("_score", raw).select(
         "airport_icao", "window_start",
         F.timestamp_micros(F.unix_micros("window_start") + F.lit(window_us)).alias("window_end"),
         *[F.col(c).cast("int").alias(c) for c in
           ("inbound_count", "outbound_count", "arrivals", "departures", "holding_count", "runway_load")],
-        congestion_score(F.col("inbound_count"), F.col("outbound_count"), F.col("holding_count"),
-                         F.col("runway_load"), F.col("aircraft"), cfg).alias("congestion_score"))
+        round_half_even("_score", 2).alias("congestion_score"))
 
 
 def airport_window_metrics(enriched: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -130,8 +130,8 @@ def inbound_overview(inbound: DataFrame, airports: DataFrame, metadata: DataFram
     rows = _with_metadata(_named(_fresh(inbound, as_of, cfg), airports), metadata)
     return (rows.orderBy(unicode_order("name"), F.col("distance_km").asc_nulls_last())
             .select(F.col("name").alias("airport"), "callsign", "type", "operator", "icao24",
-                    round_half_even(F.col("altitude_m"), 0).alias("altitude_m"),
-                    round_half_even(F.col("velocity_ms"), 0).alias("velocity_ms"),
+                    round_half_even("altitude_m", 0).alias("altitude_m"),
+                    round_half_even("velocity_ms", 0).alias("velocity_ms"),
                     round_display_decimal(F.col("distance_km"), 1).alias("distance_km"),
                     "on_ground"))
 
@@ -154,7 +154,7 @@ def holding_overview(holding: DataFrame, airports: DataFrame, metadata: DataFram
     rows = _with_metadata(_named(rows, airports), metadata)
     return (rows.orderBy(F.col("holding_duration_min").desc())
             .select(F.col("name").alias("airport"), "callsign", "type", "operator", "icao24",
-                    round_half_even(F.col("altitude_m"), 0).alias("altitude_m"),
+                    round_half_even("altitude_m", 0).alias("altitude_m"),
                     round_display_decimal(F.col("holding_duration_min"), 1).alias("holding_min")))
 
 
