@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 from skylane.config import DEFAULT_CONFIG, SCORE_BANDS, TrackerConfig
 from skylane.functions.bands import band, band_rank
 from skylane.functions.time import hour_start, micros
+from skylane.operators.enrich import (ENRICH_POSITION_REPORTS_SQL, NEAREST_AIRPORT_SQL, tracked_airports,
+                                      with_nearest_distance)
+from skylane.operators.parse import DECODED_MESSAGES_SQL, PARSE_POSITION_MESSAGES_SQL, decode_messages
 from skylane.operators.scans import bucket_of, trailing_range, with_previous
+from skylane.operators.windows import AIRPORT_WINDOW_METRICS_SQL, LAST_REPORT_PER_WINDOW_SQL
 
 
 def airport_hourly_traffic(enriched: DataFrame) -> DataFrame:
@@ -205,3 +209,184 @@ def late_reports(messages: DataFrame, threshold_s: float = 30.0, seq_bucket: int
     return (j.select("seq", "observed_at", "received_at", late.alias("lateness_s"), "msg_key")
             .where(F.col("lateness_s") > F.lit(threshold_s))
             .distinct())
+
+
+# ---- reference SQL (tables registered under their own names) -------------------
+
+_HOUR = "to_timestamp(floor(epoch({x}) / 3600) * 3600)"
+_E = f"e AS ({ENRICH_POSITION_REPORTS_SQL})"
+
+AIRPORT_HOURLY_TRAFFIC_SQL = f"""
+WITH {_E}
+SELECT airport_icao, {_HOUR.format(x='observed_at')} AS hour_start, count(DISTINCT seq) AS reports,
+       count(DISTINCT icao24) AS aircraft,
+       count(DISTINCT icao24) FILTER (WHERE is_inbound) AS inbound_aircraft,
+       count(DISTINCT icao24) FILTER (WHERE is_outbound) AS outbound_aircraft,
+       count(DISTINCT icao24) FILTER (WHERE is_holding) AS holding_aircraft,
+       count(DISTINCT icao24) FILTER (WHERE on_ground) AS ground_aircraft
+FROM e GROUP BY 1, 2
+"""
+
+TRAFFIC_BY_AIRCRAFT_TYPE_SQL = f"""
+WITH {_E}
+SELECT e.airport_icao, {_HOUR.format(x='e.observed_at')} AS hour_start, m.typecode,
+       count(DISTINCT e.icao24) AS aircraft, count(DISTINCT e.seq) AS reports
+FROM e LEFT JOIN aircraft_metadata m ON m.icao24 = e.icao24 GROUP BY 1, 2, 3
+"""
+
+TRAFFIC_BY_OPERATOR_SQL = f"""
+WITH {_E}
+SELECT e.airport_icao, m.operatoricao AS operator, count(DISTINCT e.icao24) AS aircraft,
+       count(DISTINCT e.icao24) FILTER (WHERE e.is_inbound) AS inbound_aircraft, count(DISTINCT e.seq) AS reports
+FROM e LEFT JOIN aircraft_metadata m ON m.icao24 = e.icao24 GROUP BY 1, 2
+"""
+
+UNREGISTERED_AIRCRAFT_SQL = f"""
+WITH {_E}
+SELECT icao24, count(DISTINCT seq) AS reports, count(DISTINCT airport_icao) AS airports,
+       min(observed_at) AS first_seen, max(observed_at) AS last_seen
+FROM e WHERE icao24 NOT IN (SELECT icao24 FROM aircraft_metadata) GROUP BY 1
+"""
+
+AIRCRAFT_ACTIVITY_SUMMARY_SQL = f"""
+WITH {_E}
+SELECT icao24, count(DISTINCT seq) AS reports, min(observed_at) AS first_seen, max(observed_at) AS last_seen,
+       count(DISTINCT airport_icao) AS airports,
+       coalesce(list_sort(list_distinct(list(callsign) FILTER (WHERE callsign IS NOT NULL))), []) AS callsigns,
+       max(altitude_m) AS max_altitude_m
+FROM e GROUP BY 1
+"""
+
+AIRCRAFT_LAST_POSITION_SQL = f"""
+WITH {_E},
+r AS (SELECT *, row_number() OVER (PARTITION BY icao24 ORDER BY observed_at DESC, seq DESC) AS rn,
+             count(*) OVER (PARTITION BY icao24) AS reports FROM e)
+SELECT icao24, seq, observed_at, airport_icao, callsign, latitude, longitude, altitude_m, on_ground, reports
+FROM r WHERE rn = 1
+"""
+
+CATCHMENT_SWITCHES_SQL = f"""
+WITH l AS ({LAST_REPORT_PER_WINDOW_SQL})
+SELECT window_start, icao24, list_sort(list(DISTINCT airport_icao)) AS airports,
+       CAST(count(DISTINCT airport_icao) AS INTEGER) AS n_airports
+FROM l GROUP BY 1, 2 HAVING count(DISTINCT airport_icao) >= 2
+"""
+
+HOURLY_CONGESTION_SUMMARY_SQL = f"""
+SELECT airport_icao, {_HOUR.format(x='ts')} AS hour_start, count(*) AS windows,
+       avg(congestion_score) AS mean_score, max(congestion_score) AS max_score, avg(inbound_count) AS mean_inbound
+FROM (SELECT DISTINCT * FROM congestion_history) GROUP BY 1, 2
+"""
+
+HISTORY_METRICS_MISMATCH_SQL = """
+SELECT airport_icao, window_end, 'missing' AS issue FROM airport_metrics m
+WHERE NOT EXISTS (SELECT 1 FROM congestion_history h WHERE h.airport_icao = m.airport_icao AND h.ts = m.window_end)
+UNION
+SELECT DISTINCT m.airport_icao, m.window_end, 'differs' FROM airport_metrics m JOIN congestion_history h
+  ON h.airport_icao = m.airport_icao AND h.ts = m.window_end
+WHERE h.congestion_score IS DISTINCT FROM m.congestion_score OR h.inbound_count IS DISTINCT FROM m.inbound_count
+   OR h.holding_count IS DISTINCT FROM m.holding_count
+UNION
+SELECT DISTINCT airport_icao, ts, 'orphan' FROM congestion_history h
+WHERE NOT EXISTS (SELECT 1 FROM airport_metrics m WHERE h.airport_icao = m.airport_icao AND h.ts = m.window_end)
+"""
+
+PEAK_CONGESTION_WINDOWS_SQL = """
+SELECT airport_icao, CAST(rank AS INTEGER) AS rank, window_start, window_end, congestion_score, inbound_count,
+       holding_count
+FROM (SELECT *, row_number() OVER (PARTITION BY airport_icao
+                                   ORDER BY congestion_score DESC NULLS LAST, window_start DESC) AS rank
+      FROM airport_metrics)
+WHERE rank <= 5
+"""
+
+CONGESTION_RANK_PER_WINDOW_SQL = f"""
+WITH m AS ({AIRPORT_WINDOW_METRICS_SQL})
+SELECT airport_icao, window_start, congestion_score,
+       CAST(rank() OVER (PARTITION BY window_start ORDER BY congestion_score DESC) AS INTEGER) AS rank,
+       CAST(count(*) OVER (PARTITION BY window_start) AS INTEGER) AS airports_in_window,
+       congestion_score / sum(congestion_score) OVER (PARTITION BY window_start) AS share
+FROM m
+"""
+
+ROLLING_CONGESTION_AVERAGE_SQL = """
+SELECT airport_icao, window_start, congestion_score,
+       avg(congestion_score) OVER w AS avg_score_15m, CAST(count(*) OVER w AS INTEGER) AS n_windows
+FROM airport_metrics
+WINDOW w AS (PARTITION BY airport_icao ORDER BY window_start
+             RANGE BETWEEN INTERVAL 14 MINUTE PRECEDING AND CURRENT ROW)
+"""
+
+CONGESTION_ALERTS_SQL = """
+WITH b AS (
+  SELECT airport_icao, window_start, congestion_score,
+         CASE WHEN congestion_score >= 70 THEN 3 WHEN congestion_score >= 50 THEN 2
+              WHEN congestion_score >= 30 THEN 1 ELSE 0 END AS r
+  FROM airport_metrics WHERE congestion_score IS NOT NULL),
+p AS (SELECT *, lag(r) OVER (PARTITION BY airport_icao ORDER BY window_start) AS pr FROM b)
+SELECT airport_icao, window_start, congestion_score,
+       ['green', 'yellow', 'orange', 'red'][r + 1] AS band, ['green', 'yellow', 'orange', 'red'][pr + 1] AS previous_band
+FROM p WHERE pr IS NOT NULL AND r > pr
+"""
+
+REPEATED_REPORTS_SQL = """
+SELECT min(seq) AS first_seq, observed_at, arg_min(msg_key, seq) AS msg_key, count(DISTINCT seq) AS n_seq,
+       count(*) AS n_rows
+FROM position_messages GROUP BY observed_at, value HAVING count(DISTINCT seq) >= 2
+"""
+
+LATE_REPORTS_SQL = """
+WITH d AS (SELECT DISTINCT seq, observed_at, received_at, msg_key FROM position_messages),
+h AS (SELECT *, max(observed_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high FROM d)
+SELECT seq, observed_at, received_at, (epoch_us(high) - epoch_us(observed_at)) / 1e6 AS lateness_s, msg_key
+FROM h WHERE (epoch_us(high) - epoch_us(observed_at)) / 1e6 > 30
+"""
+
+
+def feed_quality_summary(messages: DataFrame, airports: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per stream partition and hour: rows, messages and what became of them.
+
+    Every message gets one status (its corruption reason, ``no_position``,
+    ``out_of_range`` or ``kept``); copies of a message share it. Counting
+    per (partition, hour, seq) first makes the message counts exact without
+    a distinct aggregate per status.
+    """
+    decoded = decode_messages(messages.select("seq", "observed_at", "feed_partition", "value"))
+    lat, lon = F.col("m.latitude"), F.col("m.longitude")
+    with_pos = decoded.select("seq", "observed_at", "feed_partition", "reason",
+                              F.when(F.col("reason").isNull(), lat).alias("latitude"),
+                              F.when(F.col("reason").isNull(), lon).alias("longitude"))
+    near = with_nearest_distance(with_pos, tracked_airports(airports, cfg), cfg)
+    status = (F.when(F.col("reason").isNotNull(), F.col("reason"))
+              .when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("no_position"))
+              .when(F.col("distance_raw") <= F.lit(cfg.radius_km), F.lit("kept"))
+              .otherwise(F.lit("out_of_range")))
+    per_msg = (near.select("feed_partition", hour_start(F.col("observed_at")).alias("hour_start"), "seq",
+                           status.alias("status"))
+               .groupBy("feed_partition", "hour_start", "seq")
+               .agg(F.count(F.lit(1)).alias("rows"), F.max("status").alias("status")))
+    counts = [F.count_if(F.col("status") == s).alias(s) for s in
+              ("not_json", "not_object", "bad_type", "no_position", "out_of_range", "kept")]
+    return (per_msg.groupBy("feed_partition", "hour_start")
+            .agg(F.sum("rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("messages"), *counts))
+
+
+FEED_QUALITY_SUMMARY_SQL = f"""
+WITH d AS ({DECODED_MESSAGES_SQL}),
+p AS ({PARSE_POSITION_MESSAGES_SQL}),
+n AS ({NEAREST_AIRPORT_SQL}),
+msg AS (SELECT DISTINCT seq, feed_partition, {_HOUR.format(x='observed_at')} AS hour_start FROM position_messages),
+rc AS (SELECT feed_partition, {_HOUR.format(x='observed_at')} AS hour_start, count(*) AS rows
+       FROM position_messages GROUP BY 1, 2),
+st AS (
+  SELECT msg.*, CASE WHEN d.reason IS NOT NULL THEN d.reason
+                     WHEN p.seq IS NULL THEN 'no_position'
+                     WHEN n.seq IS NULL THEN 'out_of_range' ELSE 'kept' END AS status
+  FROM msg JOIN d ON d.seq = msg.seq LEFT JOIN p ON p.seq = msg.seq LEFT JOIN n ON n.seq = msg.seq)
+SELECT st.feed_partition, st.hour_start, any_value(rc.rows) AS rows, count(*) AS messages,
+       count_if(status = 'not_json') AS not_json, count_if(status = 'not_object') AS not_object,
+       count_if(status = 'bad_type') AS bad_type, count_if(status = 'no_position') AS no_position,
+       count_if(status = 'out_of_range') AS out_of_range, count_if(status = 'kept') AS kept
+FROM st JOIN rc ON rc.feed_partition = st.feed_partition AND rc.hour_start = st.hour_start
+GROUP BY 1, 2
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylane.functions.geo import haversine_km
-from skylane.functions.rounding import round_half_even
+from skylane.functions.rounding import round_half_even, round_half_even_sql
 
 _KM_PER_DEG = 111.32
 
@@ -95,3 +95,21 @@ def catchment_overlap_groups(airports: DataFrame, radius_km: float = 50.0) -> Da
     comp = connected_components(nodes, pairs)
     sizes = comp.groupBy("group_id").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
     return comp.join(sizes, "group_id").select(F.col("id").alias("icao_code"), "group_id", "group_size")
+
+
+# ---- reference SQL (tables registered under their own names) -------------------
+
+def _pair_distance_sql() -> str:
+    deg = "0.017453292519943295"
+    a = (f"(sin(((b.latitude - a.latitude) * {deg}) / 2.0) * sin(((b.latitude - a.latitude) * {deg}) / 2.0)"
+         f" + cos(a.latitude * {deg}) * cos(b.latitude * {deg})"
+         f" * (sin(((b.longitude - a.longitude) * {deg}) / 2.0) * sin(((b.longitude - a.longitude) * {deg}) / 2.0)))")
+    return f"12742.0 * atan2(sqrt({a}), sqrt(1.0 - {a}))"
+
+
+AIRPORT_CATCHMENT_OVERLAPS_SQL = f"""
+WITH t AS (SELECT * FROM airports WHERE tracked_ord IS NOT NULL),
+p AS (SELECT a.icao_code AS airport_a, b.icao_code AS airport_b, {_pair_distance_sql()} AS d
+      FROM t a JOIN t b ON a.icao_code < b.icao_code)
+SELECT airport_a, airport_b, {round_half_even_sql('d', 2)} AS distance_km FROM p WHERE d <= 100.0
+"""

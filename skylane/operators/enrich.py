@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from skylane.config import DEFAULT_CONFIG, TrackerConfig
 from skylane.functions.geo import Airport, nearest_airport, term_to_km
-from skylane.functions.rounding import round_half_even
-from skylane.operators.parse import parse_position_messages
+from skylane.functions.rounding import round_half_even, round_half_even_sql
+from skylane.operators.parse import PARSE_POSITION_MESSAGES_SQL, parse_position_messages
 
 ENRICHED_COLUMNS = ["seq", "observed_at", "icao24", "callsign", "airport_icao", "distance_km",
                     "latitude", "longitude", "altitude_m", "velocity_ms", "heading", "on_ground",
@@ -38,12 +38,12 @@ def tracked_airports(airports: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG) -
     return [Airport(r.icao_code, float(r.latitude), float(r.longitude), int(r.tracked_ord)) for r in rows]
 
 
-def with_nearest_airport(reports: DataFrame, airports: list[Airport],
-                         cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add ``airport_icao`` and unrounded ``distance_raw``; drop far reports.
+def with_nearest_distance(reports: DataFrame, airports: list[Airport],
+                          cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add the nearest tracked ``airport_icao`` and the unrounded ``distance_raw``.
 
-    The winner is computed once, in a projection below the radius filter, so
-    the filter does not re-evaluate the per-airport terms.
+    The winner is computed once and emitted through a generator, so a later
+    radius filter does not re-evaluate the per-airport terms.
     """
     best = nearest_airport("latitude", "longitude", airports)
     with_best = reports.withColumn("_best", best)
@@ -51,7 +51,13 @@ def with_nearest_airport(reports: DataFrame, airports: list[Airport],
     return (with_best
             .select("*", F.inline(F.array(F.struct(
                 F.col("_best.icao").alias("airport_icao"), dist.alias("distance_raw")))))
-            .drop("_best")
+            .drop("_best"))
+
+
+def with_nearest_airport(reports: DataFrame, airports: list[Airport],
+                         cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add ``airport_icao`` and unrounded ``distance_raw``; drop far reports."""
+    return (with_nearest_distance(reports, airports, cfg)
             .where(F.col("distance_raw") <= F.lit(cfg.radius_km)))
 
 
@@ -124,3 +130,53 @@ def assign_nearest_airport(messages: DataFrame, airports: DataFrame,
     return (out.select("seq", "airport_icao",
                        round_half_even("distance_raw", 2).alias("distance_km"))
             .distinct())
+
+
+# ---- reference SQL (tables registered under their own names) -------------------
+
+def _term_sql() -> str:
+    deg = "0.017453292519943295"
+    return (f"sin(((a.latitude - p.latitude) * {deg}) / 2.0) * sin(((a.latitude - p.latitude) * {deg}) / 2.0)"
+            f" + cos(p.latitude * {deg}) * cos(a.latitude * {deg})"
+            f" * (sin(((a.longitude - p.longitude) * {deg}) / 2.0) * sin(((a.longitude - p.longitude) * {deg}) / 2.0))")
+
+
+NEAREST_AIRPORT_SQL = f"""
+WITH parsed AS ({PARSE_POSITION_MESSAGES_SQL}),
+cand AS (
+  SELECT p.seq, a.icao_code, a.tracked_ord, {_term_sql()} AS term
+  FROM parsed p, (SELECT * FROM airports WHERE tracked_ord IS NOT NULL) a),
+best AS (
+  SELECT seq, icao_code, 12742.0 * atan2(sqrt(term), sqrt(1.0 - term)) AS distance_raw,
+         row_number() OVER (PARTITION BY seq ORDER BY term, tracked_ord) AS rn
+  FROM cand)
+SELECT p.*, b.icao_code AS airport_icao, b.distance_raw
+FROM parsed p JOIN best b ON p.seq = b.seq AND b.rn = 1
+WHERE b.distance_raw <= 50.0
+"""
+
+ASSIGN_NEAREST_AIRPORT_SQL = f"""
+WITH n AS ({NEAREST_AIRPORT_SQL})
+SELECT seq, airport_icao, {round_half_even_sql('distance_raw', 2)} AS distance_km FROM n
+"""
+
+ENRICH_POSITION_REPORTS_SQL = f"""
+WITH n AS ({NEAREST_AIRPORT_SQL}),
+c AS (SELECT *, {round_half_even_sql('distance_raw', 2)} AS distance_km FROM n),
+f AS (
+  SELECT *,
+    on_ground OR (altitude_m < 5000 AND vert_rate < -1) AS is_inbound,
+    NOT on_ground AND altitude_m < 5000 AND vert_rate > 1 AND NOT isnan(vert_rate) AS is_outbound
+  FROM c)
+SELECT seq, observed_at, icao24, callsign, airport_icao, distance_km, latitude, longitude,
+       {round_half_even_sql('altitude_m', 1)} AS altitude_m,
+       {round_half_even_sql('velocity_ms', 1)} AS velocity_ms,
+       {round_half_even_sql('heading', 1)} AS heading,
+       on_ground, vert_rate, is_inbound, is_outbound,
+       is_inbound AND (on_ground OR altitude_m < 500) AS is_arrival,
+       is_outbound AND altitude_m < 2000 AS is_departure,
+       NOT on_ground AND altitude_m >= 1000 AND altitude_m <= 4000 AND abs(vert_rate) < 2
+         AND distance_km < 35 AS is_holding,
+       CAST(CASE WHEN on_ground OR altitude_m < 1500 THEN 1 ELSE 0 END AS INTEGER) AS runway_load
+FROM f
+"""

@@ -61,3 +61,18 @@ def to_state_messages(flat: DataFrame) -> DataFrame:
 
 def publish_state_messages(states: DataFrame, boxes=None, cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
     return to_state_messages(coverage_box_filter(flatten_feed_states(states), boxes, cfg))
+
+
+# ---- reference SQL (tables registered under their own names) -------------------
+
+FLATTEN_FEED_STATES_SQL = """
+SELECT poll_id, polled_at, id, callsign, originCountry, timePosition, location.lat AS latitude,
+       location.lon AS longitude, barometricAltitude, geometricAltitude, velocity, heading, verticalRate,
+       onGround, sensors
+FROM feed_states
+"""
+
+COVERAGE_BOX_FILTER_SQL = f"""
+SELECT * FROM ({FLATTEN_FEED_STATES_SQL})
+WHERE latitude BETWEEN 44.5 AND 50.0 AND longitude BETWEEN 5.0 AND 18.5
+"""

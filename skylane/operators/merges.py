@@ -102,3 +102,48 @@ def expire_stale_aircraft(inbound: DataFrame, holding: DataFrame, as_of, max_age
 def remove_rows(table: DataFrame, listed: DataFrame, keys=STATE_KEYS) -> DataFrame:
     """The table without the listed keys (what an expiry run writes back)."""
     return table.join(listed.select(*keys).distinct(), list(keys), "left_anti")
+
+
+# ---- reference SQL (tables registered under their own names) -------------------
+
+def _sql(name: str):
+    from skylane.operators import enrich, tracking, windows
+    return {"enrich": enrich.ENRICH_POSITION_REPORTS_SQL, "metrics": windows.AIRPORT_WINDOW_METRICS_SQL,
+            "validate": tracking.VALIDATE_INBOUND_ROWS_SQL}[name]
+
+
+def append_congestion_history_sql() -> str:
+    return f"""
+SELECT airport_icao, ts, congestion_score, inbound_count, holding_count FROM congestion_history
+UNION ALL
+SELECT airport_icao, window_end, congestion_score, inbound_count, holding_count FROM ({_sql('metrics')})
+"""
+
+
+def upsert_inbound_aircraft_sql() -> str:
+    return f"""
+WITH e AS ({_sql('enrich')}),
+v AS ({_sql('validate')}),
+a AS (SELECT e.* FROM e JOIN v ON v.seq = e.seq WHERE v.accepted),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY icao24, airport_icao
+                                                  ORDER BY observed_at DESC, seq DESC) AS rn FROM a) WHERE rn = 1),
+u AS (
+  SELECT icao24, airport_icao, callsign, latitude, longitude, altitude_m, velocity_ms, heading, on_ground,
+         distance_km, last_seen, 0 AS src FROM inbound_aircraft
+  UNION ALL
+  SELECT icao24, airport_icao, callsign, latitude, longitude, altitude_m, velocity_ms, heading, on_ground,
+         distance_km, observed_at, 1 FROM n)
+SELECT icao24, airport_icao, callsign, latitude, longitude, altitude_m, velocity_ms, heading, on_ground,
+       distance_km, last_seen
+FROM (SELECT *, row_number() OVER (PARTITION BY icao24, airport_icao ORDER BY last_seen DESC, src DESC) AS rn FROM u)
+WHERE rn = 1
+"""
+
+
+EXPIRE_STALE_AIRCRAFT_SQL = """
+SELECT 'inbound' AS state, icao24, airport_icao, last_seen FROM inbound_aircraft
+WHERE last_seen <= TIMESTAMPTZ '2026-05-18 05:00:00+00' - INTERVAL 30 MINUTE
+UNION ALL
+SELECT 'holding', icao24, airport_icao, last_seen FROM holding_aircraft
+WHERE last_seen <= TIMESTAMPTZ '2026-05-18 05:00:00+00' - INTERVAL 30 MINUTE
+"""

@@ -54,3 +54,13 @@ def read_registrations_tsv(spark, path: str) -> DataFrame:
             .option("sep", "\t").option("header", "true").option("quote", '"')
             .option("escape", '"').option("multiLine", "true").option("mode", "PERMISSIVE")
             .csv(path))
+
+
+# ---- reference SQL (tables registered under their own names) -------------------
+
+REGISTRY_CONFLICTS_SQL = """
+WITH c AS (SELECT icao24, nullif(typecode, '') AS t, nullif(operatoricao, '') AS o, nullif(built, '') AS b
+           FROM registrations WHERE icao24 IS NOT NULL AND icao24 <> '')
+SELECT icao24, count(*) AS n_rows, count(DISTINCT (t, o, b)) AS n_variants
+FROM c GROUP BY icao24 HAVING count(DISTINCT (t, o, b)) > 1
+"""

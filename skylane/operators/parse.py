@@ -193,3 +193,53 @@ def quarantine_corrupt_messages(messages: DataFrame, dedupe: bool = True) -> Dat
            .where(F.col("reason").isNotNull())
            .select("seq", "observed_at", "reason", "value"))
     return out.distinct() if dedupe else out
+
+
+# ---- reference SQL (tables registered under their own names) -------------------
+
+_STRIP_SQL = r"regexp_replace({x}, '^[\s\pZ\x0b\x1c-\x1f\x85]+|[\s\pZ\x0b\x1c-\x1f\x85]+$', '', 'g')"
+
+
+def _num_bad_sql(m: str) -> str:
+    return f"coalesce(json_type(value, '$.{m}') IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)"
+
+
+DECODED_MESSAGES_SQL = f"""
+SELECT DISTINCT seq, observed_at, value,
+  CASE WHEN NOT json_valid(value) THEN 'not_json'
+       WHEN json_type(value) <> 'OBJECT' THEN 'not_object'
+       WHEN coalesce(json_type(value, '$.id') NOT IN ('VARCHAR', 'NULL'), false)
+         OR coalesce(json_type(value, '$.callsign') NOT IN ('VARCHAR', 'NULL'), false)
+         OR {' OR '.join(_num_bad_sql(m) for m in NUMBER_MEMBERS)}
+         OR coalesce(json_type(value, '$.onGround') NOT IN ('BOOLEAN', 'NULL'), false)
+       THEN 'bad_type' END AS reason
+FROM position_messages
+"""
+
+PARSE_POSITION_MESSAGES_SQL = f"""
+WITH decoded AS ({DECODED_MESSAGES_SQL}),
+f AS (
+  SELECT seq, observed_at,
+         json_extract_string(value, '$.id') AS id,
+         json_extract_string(value, '$.callsign') AS cs,
+         {', '.join(f"CAST(json_extract(value, '$.{m}') AS DOUBLE) AS {m}" for m in NUMBER_MEMBERS)},
+         CAST(json_extract(value, '$.onGround') AS BOOLEAN) AS og
+  FROM decoded WHERE reason IS NULL)
+SELECT seq, observed_at,
+       lower({_STRIP_SQL.format(x="coalesce(nullif(id, ''), 'unknown')")}) AS icao24,
+       nullif({_STRIP_SQL.format(x="coalesce(cs, '')")}, '') AS callsign,
+       latitude, longitude,
+       CASE WHEN barometricAltitude IS NOT NULL AND barometricAltitude <> 0 THEN barometricAltitude
+            WHEN geometricAltitude IS NOT NULL AND geometricAltitude <> 0 THEN geometricAltitude
+            ELSE 0.0 END AS altitude_m,
+       CASE WHEN velocity IS NULL OR velocity = 0 THEN 0.0 ELSE velocity END AS velocity_ms,
+       CASE WHEN heading IS NULL OR heading = 0 THEN 0.0 ELSE heading END AS heading,
+       CASE WHEN verticalRate IS NULL OR verticalRate = 0 THEN 0.0 ELSE verticalRate END AS vert_rate,
+       coalesce(og, false) AS on_ground
+FROM f WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+QUARANTINE_CORRUPT_MESSAGES_SQL = f"""
+WITH decoded AS ({DECODED_MESSAGES_SQL})
+SELECT seq, observed_at, reason, value FROM decoded WHERE reason IS NOT NULL
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skylane.config import DEFAULT_CONFIG, TrackerConfig
 from skylane.functions.time import micros, minutes_between
+from skylane.operators.enrich import ENRICH_POSITION_REPORTS_SQL
 from skylane.operators.scans import bucket_of, gap_sessions, with_previous
 
 INBOUND_COLUMNS = ["icao24", "airport_icao", "callsign", "latitude", "longitude", "altitude_m",
@@ -109,3 +110,70 @@ def holding_rows_accepted(holding_reports: DataFrame) -> DataFrame:
     """Holding reports the holding table accepts (icao24 <= 10, callsign <= 20 characters)."""
     return holding_reports.where((F.char_length("icao24") <= 10)
                                  & (F.col("callsign").isNull() | (F.char_length("callsign") <= 20)))
+
+
+# ---- reference SQL (tables registered under their own names) -------------------
+
+INBOUND_LATEST_SQL = f"""
+WITH e AS ({ENRICH_POSITION_REPORTS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY icao24, airport_icao ORDER BY observed_at DESC, seq DESC) AS rn
+      FROM e WHERE is_inbound)
+SELECT icao24, airport_icao, callsign, latitude, longitude, altitude_m, velocity_ms, heading, on_ground,
+       distance_km, observed_at AS last_seen
+FROM r WHERE rn = 1
+"""
+
+
+def _gap_sessions_sql(where: str, gap_seconds: int) -> str:
+    return f"""
+WITH e AS ({ENRICH_POSITION_REPORTS_SQL}),
+h AS (SELECT * FROM e WHERE {where}),
+g AS (SELECT *, lag(observed_at) OVER (PARTITION BY icao24, airport_icao ORDER BY observed_at, seq) AS prev FROM h),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch(observed_at) - epoch(prev) > {gap_seconds} THEN 1 ELSE 0 END)
+                OVER (PARTITION BY icao24, airport_icao ORDER BY observed_at, seq
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+"""
+
+
+HOLDING_SESSIONS_SQL = _gap_sessions_sql("is_holding", 180) + """
+SELECT icao24, airport_icao, min(observed_at) AS holding_since, max(observed_at) AS last_seen,
+       (epoch_us(max(observed_at)) - epoch_us(min(observed_at))) / 60e6 AS holding_duration_min,
+       count(DISTINCT seq) AS reports,
+       arg_max_null(callsign, (observed_at, seq)) AS callsign,
+       arg_max_null(altitude_m, (observed_at, seq)) AS altitude_m
+FROM s GROUP BY icao24, airport_icao, sid
+"""
+
+HOLDING_CURRENT_SQL = f"""
+WITH x AS ({HOLDING_SESSIONS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY icao24, airport_icao ORDER BY holding_since DESC) AS rn FROM x)
+SELECT icao24, airport_icao, callsign, altitude_m, holding_since, holding_duration_min, last_seen FROM r WHERE rn = 1
+"""
+
+AIRPORT_VISITS_SQL = _gap_sessions_sql("true", 600) + """
+SELECT icao24, airport_icao, min(observed_at) AS first_seen, max(observed_at) AS last_seen,
+       count(DISTINCT seq) AS reports, min(altitude_m) AS min_altitude_m,
+       bool_or(on_ground) AS touched_ground, bool_or(is_holding) AS held
+FROM s GROUP BY icao24, airport_icao, sid
+"""
+
+LANDINGS_AND_TAKEOFFS_SQL = f"""
+WITH e AS ({ENRICH_POSITION_REPORTS_SQL}),
+g AS (SELECT *, lag(on_ground) OVER (PARTITION BY icao24, airport_icao ORDER BY observed_at, seq) AS prev FROM e)
+SELECT seq, icao24, airport_icao,
+       CASE WHEN on_ground AND NOT prev THEN 'landing' ELSE 'takeoff' END AS event, observed_at AS at
+FROM g WHERE prev IS NOT NULL AND prev <> on_ground
+"""
+
+VALIDATE_INBOUND_ROWS_SQL = f"""
+WITH e AS ({ENRICH_POSITION_REPORTS_SQL})
+SELECT seq, icao24, airport_icao, reason IS NULL AS accepted, reason
+FROM (
+  SELECT e.seq, e.icao24, e.airport_icao,
+    CASE WHEN e.icao24 IS NULL OR e.airport_icao IS NULL THEN 'null_key'
+         WHEN length(e.icao24) > 10 THEN 'icao24_length'
+         WHEN length(e.callsign) > 20 THEN 'callsign_length'
+         WHEN length(e.airport_icao) > 4 THEN 'airport_length'
+         WHEN e.airport_icao NOT IN (SELECT icao_code FROM airports) THEN 'unknown_airport' END AS reason
+  FROM e WHERE e.is_inbound)
+"""

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylane.config import DEFAULT_CONFIG, TrackerConfig
-from skylane.functions.rounding import round_half_even
+from skylane.functions.rounding import round_half_even, round_half_even_sql
 from skylane.functions.time import floor_time
+from skylane.operators.enrich import ENRICH_POSITION_REPORTS_SQL
 
 FLAGS = ("is_inbound", "is_outbound", "is_arrival", "is_departure", "is_holding")
 METRIC_COLUMNS = ["airport_icao", "window_start", "window_end", "inbound_count", "outbound_count",
@@ -71,3 +72,34 @@ def window_metrics(last_reports: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG)
 
 def airport_window_metrics(enriched: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
     return window_metrics(last_report_per_window(enriched, cfg), cfg)
+
+
+# ---- reference SQL (tables registered under their own names) -------------------
+
+_MINUTE_SQL = "to_timestamp(floor(epoch(observed_at) / 60) * 60)"
+
+LAST_REPORT_PER_WINDOW_SQL = f"""
+WITH e AS ({ENRICH_POSITION_REPORTS_SQL}),
+r AS (SELECT *, {_MINUTE_SQL} AS window_start,
+             row_number() OVER (PARTITION BY airport_icao, {_MINUTE_SQL}, icao24
+                                ORDER BY observed_at DESC, seq DESC) AS rn
+      FROM e)
+SELECT airport_icao, window_start, icao24, seq, observed_at, is_inbound, is_outbound, is_arrival,
+       is_departure, is_holding, runway_load
+FROM r WHERE rn = 1
+"""
+
+AIRPORT_WINDOW_METRICS_SQL = f"""
+WITH l AS ({LAST_REPORT_PER_WINDOW_SQL}),
+g AS (
+  SELECT airport_icao, window_start,
+         count_if(is_inbound) AS i, count_if(is_outbound) AS o, count_if(is_arrival) AS a,
+         count_if(is_departure) AS d, count_if(is_holding) AS h, sum(runway_load) AS r, count(*) AS n
+  FROM l GROUP BY 1, 2)
+SELECT airport_icao, window_start, window_start + INTERVAL 1 MINUTE AS window_end,
+       CAST(i AS INTEGER) AS inbound_count, CAST(o AS INTEGER) AS outbound_count,
+       CAST(a AS INTEGER) AS arrivals, CAST(d AS INTEGER) AS departures,
+       CAST(h AS INTEGER) AS holding_count, CAST(r AS INTEGER) AS runway_load,
+       {round_half_even_sql('2.0 * i + 1.5 * o + 2.5 * h + 1.0 * r + 0.5 * n', 2)} AS congestion_score
+FROM g
+"""

@@ -327,3 +327,8 @@ def processing_time_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     arrived = t.position_messages.withColumn("observed_at", F.col("received_at"))
     return windows.airport_window_metrics(enrich.enrich_position_reports(arrived, t.airports, dedupe=False))
+
+
+def feed_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return analytics.feed_quality_summary(t.position_messages, t.airports)
