@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylane.config import DEFAULT_CONFIG, TrackerConfig
-from skylane.functions.time import micros, minutes_between
+from skylane.functions.time import hour_start, micros, minutes_between
 from skylane.operators.enrich import ENRICH_POSITION_REPORTS_SQL
 from skylane.operators.scans import bucket_of, gap_sessions, with_previous
 
@@ -177,3 +177,20 @@ FROM (
          WHEN e.airport_icao NOT IN (SELECT icao_code FROM airports) THEN 'unknown_airport' END AS reason
   FROM e WHERE e.is_inbound)
 """
+
+
+def holding_time_by_airport(sessions: DataFrame) -> DataFrame:
+    """Sessions started, aircraft involved, total and longest minutes per airport and hour."""
+    return (sessions.groupBy("airport_icao", hour_start(F.col("holding_since")).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("icao24").alias("aircraft"),
+                 F.sum("holding_duration_min").alias("total_holding_min"),
+                 F.max("holding_duration_min").alias("max_holding_min")))
+
+
+HOLDING_TIME_BY_AIRPORT_SQL = f"""
+WITH x AS ({HOLDING_SESSIONS_SQL})
+SELECT airport_icao, to_timestamp(floor(epoch(holding_since) / 3600) * 3600) AS hour_start, count(*) AS sessions,
+       count(DISTINCT icao24) AS aircraft, sum(holding_duration_min) AS total_holding_min,
+       max(holding_duration_min) AS max_holding_min
+FROM x GROUP BY 1, 2
+"""

@@ -332,3 +332,7 @@ def processing_time_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return analytics.feed_quality_summary(t.position_messages, t.airports)
+
+
+def holding_time_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.holding_time_by_airport(tracking.holding_sessions(_enriched(_t(spark, data_dir))))
