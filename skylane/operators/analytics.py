@@ -330,7 +330,7 @@ FROM p WHERE pr IS NOT NULL AND r > pr
 """
 
 REPEATED_REPORTS_SQL = """
-SELECT min(seq) AS first_seq, observed_at, arg_min(msg_key, seq) AS msg_key, count(DISTINCT seq) AS n_seq,
+SELECT min(seq) AS first_seq, observed_at, arg_min_null(msg_key, seq) AS msg_key, count(DISTINCT seq) AS n_seq,
        count(*) AS n_rows
 FROM position_messages GROUP BY observed_at, value HAVING count(DISTINCT seq) >= 2
 """
