@@ -6,11 +6,13 @@ the same plan serves batch files and micro-batches of a stream.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylane.config import DEFAULT_CONFIG, TrackerConfig
-from skylane.functions.geo import Airport, nearest_airport, term_to_km
+from skylane.functions.geo import Airport, haversine_term, nearest_airport, term_to_km
 from skylane.functions.rounding import round_half_even, round_half_even_sql
 from skylane.operators.parse import PARSE_POSITION_MESSAGES_SQL, parse_position_messages
 
@@ -20,24 +22,74 @@ ENRICHED_COLUMNS = ["seq", "observed_at", "icao24", "callsign", "airport_icao",
                     "is_holding", "runway_load"]
 
 
-def tracked_airports(airports: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG) -> list[Airport]:
+def tracked_airports(airports: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG):
     """The airports reports may be assigned to, in tie-break order.
 
-    The dimension is collected to the driver to become literals, so its
-    size is checked first: at most ``cfg.max_literal_airports`` rows are
-    fetched.
+    Small sets become literals in the plan: at most
+    ``cfg.max_literal_airports + 1`` rows are fetched to the driver. Beyond
+    the cap the tracked airports stay a DataFrame and the search runs as a
+    grid join (``with_nearest_distance`` picks the form).
     """
-    rows = (airports.where(F.col("tracked_ord").isNotNull())
-            .select("icao_code", "latitude", "longitude", "tracked_ord")
+    tracked = airports.where(F.col("tracked_ord").isNotNull())
+    rows = (tracked.select("icao_code", "latitude", "longitude", "tracked_ord")
             .orderBy("tracked_ord", "icao_code")
             .limit(cfg.max_literal_airports + 1)
             .collect())
     if len(rows) > cfg.max_literal_airports:
-        raise ValueError(
-            f"more than {cfg.max_literal_airports} tracked airports; use assign_nearest_airport_grid")
+        return tracked
     return [Airport(r.icao_code, float(r.latitude), float(r.longitude), int(r.tracked_ord)) for r in rows]
 
 
+GRID_CELL_DEG = 0.5
+
+
+def airport_cell_index(tracked: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG,
+                       cell_deg: float = GRID_CELL_DEG) -> DataFrame:
+    """One row per grid cell any catchment touches, with its candidate airports.
+
+    Each airport is listed under every cell within its radius (latitude
+    span from the radius, longitude span widened for the cell row's highest
+    latitude, wrapped at 180 degrees). The index grows with the airport set,
+    not with the reports.
+    """
+    km_per_deg = cfg.earth_radius_km * math.pi / 180.0
+    reach = cfg.radius_km * 1.01 / km_per_deg + cell_deg
+    ncols = int(round(360 / cell_deg))
+    ap = tracked.select(F.col("icao_code").alias("icao"), F.col("latitude").alias("lat"),
+                        F.col("longitude").alias("lon"), F.col("tracked_ord").alias("ord"))
+    rows = ap.select("*", F.explode(F.sequence(
+        F.floor((F.col("lat") - reach) / cell_deg).cast("int"),
+        F.floor((F.col("lat") + reach) / cell_deg).cast("int"))).alias("cy"))
+    top = F.greatest(F.abs(F.col("cy") * cell_deg), F.abs((F.col("cy") + 1) * cell_deg))
+    span = F.least(F.ceil((F.lit(reach) / F.cos(F.radians(F.least(top, F.lit(89.0))))) / cell_deg).cast("int"),
+                   F.lit(ncols // 2))
+    rows = rows.select("*", F.explode(F.sequence(-span, span)).alias("dx"))
+    rows = rows.select("icao", "lat", "lon", "ord", "cy",
+                       F.pmod(F.floor(F.col("lon") / cell_deg).cast("int") + F.col("dx"), F.lit(ncols)).alias("cx"))
+    return (rows.groupBy("cy", "cx")
+            .agg(F.array_sort(F.collect_set(F.struct("ord", "icao", "lat", "lon"))).alias("cands")))
+
+
+def _nearest_by_grid(reports: DataFrame, tracked: DataFrame, cfg: TrackerConfig,
+                     cell_deg: float = GRID_CELL_DEG) -> DataFrame:
+    """Nearest airport through an equi-join on the report's grid cell.
+
+    The cell index is small and joined by Spark's size-checked broadcast
+    (sort-merge beyond the threshold); the per-report minimum over the cell's
+    candidates is an array expression, so reports are never shuffled. Reports
+    in cells no catchment touches keep a null winner.
+    """
+    ncols = int(round(360 / cell_deg))
+    idx = airport_cell_index(tracked, cfg, cell_deg)
+    keyed = reports.withColumn("_cy", F.floor(F.col("latitude") / cell_deg).cast("int")) \
+                   .withColumn("_cx", F.pmod(F.floor(F.col("longitude") / cell_deg).cast("int"), F.lit(ncols)))
+    j = keyed.join(idx, (F.col("_cy") == F.col("cy")) & (F.col("_cx") == F.col("cx")), "left")
+    lat, lon = F.col("latitude"), F.col("longitude")
+    best = F.array_min(F.transform(F.col("cands"), lambda c: F.struct(
+        haversine_term(lat, lon, c["lat"], c["lon"]).alias("a"), c["ord"].alias("ord"), c["icao"].alias("icao"))))
+    return j.withColumn("_best", best).drop("_cy", "_cx", "cy", "cx", "cands")
+
+
 def with_nearest_distance(reports: DataFrame, airports: list[Airport],
                           cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add the nearest tracked ``airport_icao`` and the unrounded ``distance_raw``.
@@ -45,8 +97,10 @@ def with_nearest_distance(reports: DataFrame, airports: list[Airport],
     The winner is computed once and emitted through a generator, so a later
     radius filter does not re-evaluate the per-airport terms.
     """
-    best = nearest_airport("latitude", "longitude", airports)
-    with_best = reports.withColumn("_best", best)
+    if isinstance(airports, DataFrame):
+        with_best = _nearest_by_grid(reports, airports, cfg)
+    else:
+        with_best = reports.withColumn("_best", nearest_airport("latitude", "longitude", airports))
     dist = term_to_km(F.col("_best.a"), cfg.earth_radius_km)
     return (with_best
             .select("*", F.inline(F.array(F.struct(

@@ -102,23 +102,27 @@ def quarantine_branch(ctx: BatchContext, state: TrackerState, batch_id: int) ->
 
 def metrics_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> None:
     """Merge the batch's last reports and recompute every window it touched."""
-    batch_last = windows.last_report_per_window(ctx.enriched(), ctx.cfg) \
-        .withColumn("wdate", F.to_date("window_start"))
-    touched = batch_last.select("airport_icao", "window_start").distinct()
-    dates = batch_last.select("wdate").distinct()
-    keys = ["airport_icao", "window_start", "icao24"]
-    prior = (state.last_reports(dates).where(F.col("batch") < F.lit(batch_id)).drop("batch")
-             .join(touched, ["airport_icao", "window_start"], "left_semi"))
-    merged = (prior.unionByName(batch_last.select(*prior.columns))
-              .groupBy(*keys).agg(F.max(F.struct("observed_at", "seq", *windows.FLAGS, "runway_load")).alias("r"))
-              .select(*keys, "r.seq", "r.observed_at", *[f"r.{f}" for f in windows.FLAGS], "r.runway_load"))
-    state.write_log(batch_last, "last_reports", batch_id, partition_by=["wdate"])
-    metrics = windows.window_metrics(merged, ctx.cfg).withColumn("written_at", F.current_timestamp()).persist()
+    batch_last = (windows.last_report_per_window(ctx.enriched(), ctx.cfg)
+                  .withColumn("wdate", F.to_date("window_start")).persist())
     try:
-        state.write_log(metrics, "airport_metrics", batch_id)
-        state.write_log(merges.history_rows(metrics), "congestion_history", batch_id)
+        touched = batch_last.select("airport_icao", "window_start").distinct()
+        dates = batch_last.select("wdate").distinct()
+        keys = ["airport_icao", "window_start", "icao24"]
+        prior = (state.last_reports(dates).where(F.col("batch") < F.lit(batch_id)).drop("batch")
+                 .join(touched, ["airport_icao", "window_start"], "left_semi"))
+        merged = (prior.unionByName(batch_last.select(*prior.columns))
+                  .groupBy(*keys).agg(F.max(F.struct("observed_at", "seq", *windows.FLAGS, "runway_load")).alias("r"))
+                  .select(*keys, "r.seq", "r.observed_at", *[f"r.{f}" for f in windows.FLAGS], "r.runway_load"))
+        metrics = (windows.window_metrics(merged, ctx.cfg)
+                   .withColumn("written_at", F.current_timestamp()).persist())
+        try:
+            state.write_log(metrics, "airport_metrics", batch_id)
+            state.write_log(merges.history_rows(metrics), "congestion_history", batch_id)
+        finally:
+            metrics.unpersist()
+        state.write_log(batch_last, "last_reports", batch_id, partition_by=["wdate"])
     finally:
-        metrics.unpersist()
+        batch_last.unpersist()
 
 
 def inbound_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> None:
