@@ -170,8 +170,15 @@ def holding_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> Non
 
 def run_tracker(messages: DataFrame, airports: DataFrame, state: TrackerState, run: StreamRun,
                 branches=("quarantine", "reports", "metrics", "inbound", "holding"),
-                cfg: TrackerConfig = DEFAULT_CONFIG):
-    """Consume a message stream and keep the chosen result tables current."""
+                cfg: TrackerConfig = DEFAULT_CONFIG, arrival_time: bool = False):
+    """Consume a message stream and keep the chosen result tables current.
+
+    With ``arrival_time`` each message is stamped with the time it is
+    processed (constant within a micro-batch), so windows follow the wall
+    clock as a processing-time deployment does; replays then differ.
+    """
+    if arrival_time:
+        messages = messages.withColumn("observed_at", F.current_timestamp())
     tracked = enrich.tracked_airports(airports, cfg)
     airport_codes = airports.select("icao_code").distinct()
     steps = {"quarantine": quarantine_branch, "reports": enrich_branch, "metrics": metrics_branch,
