@@ -209,11 +209,12 @@ def run_publish_states(states: DataFrame, out_folder: str, run: StreamRun, boxes
 
 
 def report_table(state: TrackerState) -> DataFrame:
-    return state.read_log("reports", ENRICHED_REPORTS).drop("batch")
+    """The written report table (partitioned by observation date on disk)."""
+    return state.read_log("reports", ENRICHED_REPORTS).select(*ENRICHED_REPORTS.fieldNames())
 
 
 def quarantine_table(state: TrackerState) -> DataFrame:
-    return state.read_log("quarantine", QUARANTINE).drop("batch")
+    return state.read_log("quarantine", QUARANTINE).select(*QUARANTINE.fieldNames())
 
 
 __all__ = ["StreamRun", "TrackerState", "TableStore", "run_tracker", "run_publish_states",

@@ -74,8 +74,10 @@ def test_stream_inbound_and_holding_equal_batch(spark, odd, streamed):
 
 def test_stream_reports_and_quarantine_equal_batch(spark, odd, streamed):
     t, state, _ = streamed
-    assert _rows(jobs.report_table(state).drop("odate")) == _rows(Q.enrich_position_reports(spark, odd))
-    assert _rows(jobs.quarantine_table(state).drop("odate")) == _rows(Q.quarantine_corrupt_messages(spark, odd))
+    reports = jobs.report_table(state)
+    assert reports.columns == Q.enrich_position_reports(spark, odd).columns
+    assert _rows(reports) == _rows(Q.enrich_position_reports(spark, odd))
+    assert _rows(jobs.quarantine_table(state)) == _rows(Q.quarantine_corrupt_messages(spark, odd))
 
 
 def test_replayed_batch_changes_nothing(spark, odd, streamed):
