@@ -49,10 +49,19 @@ def _start(stream: DataFrame, fn, run: StreamRun):
 
 
 class BatchContext:
-    """Per-batch shared work: decode once, enrich once."""
+    """Per-batch shared work: decode once, enrich once.
+
+    The cached decode keeps the raw text only for corrupt messages. The
+    cached enriched reports keep redelivered copies: every branch but the
+    report table is insensitive to them, so only that branch pays for
+    removing them.
+    """
 
     def __init__(self, batch: DataFrame, airports, airport_codes: DataFrame, cfg: TrackerConfig):
-        self.decoded = parse.decode_messages(batch.select("seq", "observed_at", "value")).persist()
+        decoded = parse.decode_messages(batch.select("seq", "observed_at", "value"))
+        self.decoded = decoded.select(
+            "seq", "observed_at", "m", "reason",
+            F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")).persist()
         self.airports = airports
         self.airport_codes = airport_codes
         self.cfg = cfg
@@ -65,7 +74,7 @@ class BatchContext:
     def enriched(self) -> DataFrame:
         if self._enriched is None:
             parsed = parse.typed_reports(self.decoded)
-            self._enriched = enrich.enrich_reports(parsed, self.airports, self.cfg).distinct().persist()
+            self._enriched = enrich.enrich_reports(parsed, self.airports, self.cfg).persist()
         return self._enriched
 
     def release(self):
@@ -93,7 +102,7 @@ def _append_new_by_seq(state: TrackerState, rows: DataFrame, name: str, batch_id
 
 
 def enrich_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> None:
-    _append_new_by_seq(state, ctx.enriched(), "reports", batch_id)
+    _append_new_by_seq(state, ctx.enriched().distinct(), "reports", batch_id)
 
 
 def quarantine_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> None:
@@ -127,7 +136,7 @@ def metrics_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> Non
 
 def inbound_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> None:
     checked = tracking.validate_inbound_rows(ctx.enriched().where("is_inbound"), ctx.airport_codes)
-    state.write_log(checked.where(~F.col("accepted")).select("seq", "icao24", "airport_icao", "reason"),
+    state.write_log(checked.where(~F.col("accepted")).select("seq", "icao24", "airport_icao", "reason").distinct(),
                     "inbound_rejects", batch_id)
     accepted = checked.where("accepted")
     last = F.max(F.struct("observed_at", "seq", "callsign", "latitude", "longitude", "altitude_m",
