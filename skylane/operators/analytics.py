@@ -211,7 +211,7 @@ def late_reports(messages: DataFrame, threshold_s: float = 30.0, seq_bucket: int
             .distinct())
 
 
-# ---- reference SQL (tables registered under their own names) -------------------
+# ---- the same results in plain SQL, over tables registered under their own names ----
 
 _HOUR = "to_timestamp(floor(epoch({x}) / 3600) * 3600)"
 _E = f"e AS ({ENRICH_POSITION_REPORTS_SQL})"

@@ -97,7 +97,7 @@ def catchment_overlap_groups(airports: DataFrame, radius_km: float = 50.0) -> Da
     return comp.join(sizes, "group_id").select(F.col("id").alias("icao_code"), "group_id", "group_size")
 
 
-# ---- reference SQL (tables registered under their own names) -------------------
+# ---- the same results in plain SQL, over tables registered under their own names ----
 
 def _pair_distance_sql() -> str:
     deg = "0.017453292519943295"

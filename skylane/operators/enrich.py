@@ -186,7 +186,7 @@ def assign_nearest_airport(messages: DataFrame, airports: DataFrame,
             .distinct())
 
 
-# ---- reference SQL (tables registered under their own names) -------------------
+# ---- the same results in plain SQL, over tables registered under their own names ----
 
 def _term_sql() -> str:
     deg = "0.017453292519943295"

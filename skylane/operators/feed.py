@@ -63,7 +63,7 @@ def publish_state_messages(states: DataFrame, boxes=None, cfg: TrackerConfig = D
     return to_state_messages(coverage_box_filter(flatten_feed_states(states), boxes, cfg))
 
 
-# ---- reference SQL (tables registered under their own names) -------------------
+# ---- the same results in plain SQL, over tables registered under their own names ----
 
 FLATTEN_FEED_STATES_SQL = """
 SELECT poll_id, polled_at, id, callsign, originCountry, timePosition, location.lat AS latitude,

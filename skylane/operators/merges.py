@@ -104,7 +104,7 @@ def remove_rows(table: DataFrame, listed: DataFrame, keys=STATE_KEYS) -> DataFra
     return table.join(listed.select(*keys).distinct(), list(keys), "left_anti")
 
 
-# ---- reference SQL (tables registered under their own names) -------------------
+# ---- the same results in plain SQL, over tables registered under their own names ----
 
 def _sql(name: str):
     from skylane.operators import enrich, tracking, windows

@@ -56,7 +56,7 @@ def read_registrations_tsv(spark, path: str) -> DataFrame:
             .csv(path))
 
 
-# ---- reference SQL (tables registered under their own names) -------------------
+# ---- the same results in plain SQL, over tables registered under their own names ----
 
 REGISTRY_CONFLICTS_SQL = """
 WITH c AS (SELECT icao24, nullif(typecode, '') AS t, nullif(operatoricao, '') AS o, nullif(built, '') AS b

@@ -195,7 +195,7 @@ def quarantine_corrupt_messages(messages: DataFrame, dedupe: bool = True) -> Dat
     return out.distinct() if dedupe else out
 
 
-# ---- reference SQL (tables registered under their own names) -------------------
+# ---- the same results in plain SQL, over tables registered under their own names ----
 
 _STRIP_SQL = r"regexp_replace({x}, '^[\s\pZ\x0b\x1c-\x1f\x85]+|[\s\pZ\x0b\x1c-\x1f\x85]+$', '', 'g')"
 

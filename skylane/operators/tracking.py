@@ -112,7 +112,7 @@ def holding_rows_accepted(holding_reports: DataFrame) -> DataFrame:
                                  & (F.col("callsign").isNull() | (F.char_length("callsign") <= 20)))
 
 
-# ---- reference SQL (tables registered under their own names) -------------------
+# ---- the same results in plain SQL, over tables registered under their own names ----
 
 INBOUND_LATEST_SQL = f"""
 WITH e AS ({ENRICH_POSITION_REPORTS_SQL}),

@@ -74,7 +74,7 @@ def airport_window_metrics(enriched: DataFrame, cfg: TrackerConfig = DEFAULT_CON
     return window_metrics(last_report_per_window(enriched, cfg), cfg)
 
 
-# ---- reference SQL (tables registered under their own names) -------------------
+# ---- the same results in plain SQL, over tables registered under their own names ----
 
 _MINUTE_SQL = "to_timestamp(floor(epoch(observed_at) / 60) * 60)"
 
