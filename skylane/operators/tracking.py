@@ -194,3 +194,28 @@ SELECT airport_icao, to_timestamp(floor(epoch(holding_since) / 3600) * 3600) AS
        max(holding_duration_min) AS max_holding_min
 FROM x GROUP BY 1, 2
 """
+
+
+def holding_altitude_profile(enriched: DataFrame, band_m: float = 300.0) -> DataFrame:
+    """Which holding levels an airport uses: holding reports and aircraft per altitude band and hour.
+
+    ``band_floor_m`` is the altitude rounded down to a multiple of
+    ``band_m``. Reports are counted once per ``seq``; each report falls in one
+    band, so the per-aircraft counts add up exactly.
+    """
+    rows = enriched.where("is_holding").select(
+        "airport_icao", hour_start(F.col("observed_at")).alias("hour_start"),
+        (F.floor(F.col("altitude_m") / F.lit(band_m)) * F.lit(band_m)).alias("band_floor_m"), "icao24", "seq")
+    per_aircraft = (rows.groupBy("airport_icao", "hour_start", "band_floor_m", "icao24")
+                    .agg(F.count_distinct("seq").alias("reports")))
+    return (per_aircraft.groupBy("airport_icao", "hour_start", "band_floor_m")
+            .agg(F.sum("reports").cast("long").alias("reports"), F.count(F.lit(1)).alias("aircraft")))
+
+
+HOLDING_ALTITUDE_PROFILE_SQL = f"""
+WITH e AS ({ENRICH_POSITION_REPORTS_SQL})
+SELECT airport_icao, to_timestamp(floor(epoch(observed_at) / 3600) * 3600) AS hour_start,
+       floor(altitude_m / 300.0) * 300.0 AS band_floor_m, count(DISTINCT seq) AS reports,
+       count(DISTINCT icao24) AS aircraft
+FROM e WHERE is_holding GROUP BY 1, 2, 3
+"""

@@ -336,3 +336,7 @@ def feed_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holding_time_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.holding_time_by_airport(tracking.holding_sessions(_enriched(_t(spark, data_dir))))
+
+
+def holding_altitude_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.holding_altitude_profile(_enriched(_t(spark, data_dir)))
