@@ -179,8 +179,19 @@ def congestion_alerts(metrics: DataFrame, bucket: timedelta = timedelta(days=1))
 
 
 def repeated_reports(messages: DataFrame) -> DataFrame:
-    """The same position text and observation time under several sequence numbers."""
-    g = (messages.groupBy("observed_at", "value")
+    """The same position text and observation time under several sequence numbers.
+
+    Grouping on the full text would shuffle the whole feed. Instead rows are
+    grouped on a 64-bit hash of the text first (a few bytes per row); only
+    groups with two or more sequence numbers come back for an exact check on
+    the text itself, so hash collisions cannot merge different texts.
+    """
+    slim = messages.select("seq", "observed_at", "msg_key", F.xxhash64("value").alias("_h"))
+    cand = (slim.groupBy("observed_at", "_h").agg(F.count_distinct("seq").alias("_n"))
+            .where(F.col("_n") >= 2).select("observed_at", "_h"))
+    rows = (messages.withColumn("_h", F.xxhash64("value"))
+            .join(cand, ["observed_at", "_h"], "left_semi"))
+    g = (rows.groupBy("observed_at", "_h", "value")
          .agg(F.min(F.struct("seq", "msg_key")).alias("first"),
               F.count_distinct("seq").alias("n_seq"), F.count(F.lit(1)).alias("n_rows")))
     return (g.where(F.col("n_seq") >= 2)

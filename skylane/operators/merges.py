@@ -23,19 +23,21 @@ def upsert_airport_metrics(stored: DataFrame, new: DataFrame, now=None) -> DataF
     """Replace stored rows by new rows with the same (airport, window start).
 
     ``created_at`` keeps its stored value, null included; new keys get
-    ``now`` (default: the query's current timestamp). One full outer join.
+    ``now`` (default: the query's current timestamp). The stored table is
+    never shuffled: untouched rows pass a left anti join against the new keys
+    and the touched rows are found with a left semi join, both against the
+    small new side, which Spark broadcasts when its measured size allows.
     """
     now_col = F.current_timestamp() if now is None else F.lit(now)
-    s = stored.select(*[F.col(c).alias(f"s_{c}") for c in stored.columns if c not in METRIC_KEYS],
-                      *METRIC_KEYS, F.lit(True).alias("_s"))
-    n = new.select(*METRIC_COLUMNS).select(
-        *METRIC_KEYS, *[F.col(c).alias(f"n_{c}") for c in METRIC_COLUMNS if c not in METRIC_KEYS],
-        F.lit(True).alias("_n"))
-    j = s.join(n, METRIC_KEYS, "full_outer")
-    vals = [F.when(F.col("_n"), F.col(f"n_{c}")).otherwise(F.col(f"s_{c}")).alias(c)
-            for c in METRIC_COLUMNS if c not in METRIC_KEYS]
-    created = F.when(F.col("_s"), F.col("s_created_at")).otherwise(now_col).alias("created_at")
-    return j.select(*METRIC_KEYS, *vals, created).select(*METRIC_COLUMNS, "created_at")
+    n = new.select(*METRIC_COLUMNS)
+    keys = n.select(*METRIC_KEYS)
+    untouched = stored.select(*METRIC_COLUMNS, "created_at").join(keys, METRIC_KEYS, "left_anti")
+    old_created = (stored.join(keys, METRIC_KEYS, "left_semi")
+                   .select(*METRIC_KEYS, F.col("created_at").alias("_created"), F.lit(True).alias("_s")))
+    replaced = (n.join(old_created, METRIC_KEYS, "left")
+                .withColumn("created_at", F.when(F.col("_s"), F.col("_created")).otherwise(now_col))
+                .select(*METRIC_COLUMNS, "created_at"))
+    return untouched.unionByName(replaced)
 
 
 def history_rows(metrics: DataFrame) -> DataFrame:
