@@ -69,13 +69,14 @@ class TrackerState:
         new = latest.select(*METRIC_KEYS, *[f"r.{c}" for c in METRIC_COLUMNS if c not in METRIC_KEYS],
                             "first_written")
         old = self._stored("airport_metrics", schemas.AIRPORT_METRICS)
-        s = old.select(*METRIC_KEYS, *[F.col(c).alias(f"s_{c}") for c in old.columns if c not in METRIC_KEYS],
-                       F.lit(True).alias("_s"))
-        j = s.join(new.withColumn("_n", F.lit(True)), METRIC_KEYS, "full_outer")
-        vals = [F.when(F.col("_n"), F.col(c)).otherwise(F.col(f"s_{c}")).alias(c)
-                for c in METRIC_COLUMNS if c not in METRIC_KEYS]
-        created = F.when(F.col("_s"), F.col("s_created_at")).otherwise(F.col("first_written"))
-        return j.select(*METRIC_KEYS, *vals, created.alias("created_at")).select(*METRIC_COLUMNS, "created_at")
+        keys = new.select(*METRIC_KEYS)
+        untouched = old.join(keys, METRIC_KEYS, "left_anti")
+        old_created = (old.join(keys, METRIC_KEYS, "left_semi")
+                       .select(*METRIC_KEYS, F.col("created_at").alias("_created"), F.lit(True).alias("_s")))
+        replaced = (new.join(old_created, METRIC_KEYS, "left")
+                    .withColumn("created_at", F.when(F.col("_s"), F.col("_created")).otherwise(F.col("first_written")))
+                    .select(*METRIC_COLUMNS, "created_at"))
+        return untouched.select(*METRIC_COLUMNS, "created_at").unionByName(replaced)
 
     def congestion_history(self) -> DataFrame:
         log = self.read_log("congestion_history", schemas.CONGESTION_HISTORY).drop("batch")
