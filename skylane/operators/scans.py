@@ -144,3 +144,29 @@ def trailing_range(rows: DataFrame, keys: list[str], ts: str, reach_us: int, buc
     w = Window.partitionBy(*k, "_b").orderBy("_us").rangeBetween(-reach_us, 0)
     out = df.select(*rows.columns, "_halo", *[c.over(w).alias(n) for n, c in aggs.items()])
     return out.where(~F.col("_halo")).drop("_halo")
+
+
+def running_last(rows: DataFrame, keys: list[str], order: list[str], markers: dict[str, Column],
+                 bucket: Column) -> DataFrame:
+    """Add, per marker, the greatest ``order[0]`` of an earlier row where the marker holds.
+
+    "Earlier" is strictly before in ``order`` within ``keys``; null when no
+    such row exists. Computed inside ``(key, bucket)`` partitions, with the
+    value carried over from earlier buckets through a one-row-per-bucket
+    summary, so a busy key is never scanned by one task. ``bucket`` must be
+    non-decreasing in ``order``.
+    """
+    k = list(keys)
+    ts = order[0]
+    df = rows.withColumn("_b", bucket).repartition(*k, "_b")
+    for name, cond in markers.items():
+        df = df.withColumn(f"_m_{name}", F.when(cond, F.col(ts)))
+    w = Window.partitionBy(*k, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    for name in markers:
+        df = df.withColumn(f"_in_{name}", F.max(f"_m_{name}").over(w))
+    summary = df.groupBy(*k, "_b").agg(*[F.max(f"_m_{n}").alias(f"_bm_{n}") for n in markers])
+    wb = Window.partitionBy(*k).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*k, "_b", *[F.max(f"_bm_{n}").over(wb).alias(f"_carry_{n}") for n in markers])
+    df = df.join(summary, [*k, "_b"], "left")
+    return df.select(*rows.columns, *[F.greatest(F.col(f"_in_{n}"), F.col(f"_carry_{n}")).alias(n)
+                                      for n in markers])

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylane.config import DEFAULT_CONFIG, TrackerConfig
 from skylane.functions.time import hour_start, micros, minutes_between
 from skylane.operators.enrich import ENRICH_POSITION_REPORTS_SQL
-from skylane.operators.scans import bucket_of, gap_sessions, with_previous
+from skylane.operators.scans import bucket_of, gap_sessions, running_last, with_previous
 
 INBOUND_COLUMNS = ["icao24", "airport_icao", "callsign", "latitude", "longitude", "altitude_m",
                    "velocity_ms", "heading", "on_ground", "distance_km", "last_seen"]
@@ -219,3 +221,46 @@ SELECT airport_icao, to_timestamp(floor(epoch(observed_at) / 3600) * 3600) AS ho
        count(DISTINCT icao24) AS aircraft
 FROM e WHERE is_holding GROUP BY 1, 2, 3
 """
+
+
+def go_arounds(enriched: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG,
+               low_altitude_m: float = 500.0, within: timedelta = timedelta(minutes=5)) -> DataFrame:
+    """Approaches broken off: a low inbound pass followed by a climb-out without landing.
+
+    Per (icao24, airport_icao), reports in (observed_at, seq) order. A
+    go-around is the first outbound report after an airborne inbound report
+    below ``low_altitude_m`` (the low pass) when it comes at most ``within``
+    after the low pass, no ground report lies between them and no outbound
+    report lies between them. One row per such climb report.
+    """
+    rows = enriched.select("icao24", "airport_icao", "observed_at", "seq", "on_ground", "is_inbound",
+                           "is_outbound", "altitude_m")
+    low = ~F.col("on_ground") & F.col("is_inbound") & (F.col("altitude_m") < F.lit(low_altitude_m))
+    marked = running_last(rows, ["icao24", "airport_icao"], ["observed_at", "seq"],
+                          {"low_at": low, "ground_at": F.col("on_ground"), "climb_at": F.col("is_outbound")},
+                          bucket_of(F.col("observed_at"), micros(cfg.scan_bucket)))
+    gap_ok = (F.unix_micros("observed_at") - F.unix_micros("low_at")) <= F.lit(micros(within))
+    cond = (F.col("is_outbound") & F.col("low_at").isNotNull() & gap_ok
+            & (F.col("ground_at").isNull() | (F.col("ground_at") < F.col("low_at")))
+            & (F.col("climb_at").isNull() | (F.col("climb_at") < F.col("low_at"))))
+    return (marked.where(cond)
+            .select("seq", "icao24", "airport_icao", "low_at", F.col("observed_at").alias("climb_at"),
+                    "altitude_m")
+            .distinct())
+
+
+GO_AROUNDS_SQL = f"""
+WITH e AS ({ENRICH_POSITION_REPORTS_SQL}),
+m AS (
+  SELECT *,
+    max(CASE WHEN NOT on_ground AND is_inbound AND altitude_m < 500 THEN observed_at END) OVER w AS low_at,
+    max(CASE WHEN on_ground THEN observed_at END) OVER w AS ground_at,
+    max(CASE WHEN is_outbound THEN observed_at END) OVER w AS climb_before
+  FROM e
+  WINDOW w AS (PARTITION BY icao24, airport_icao ORDER BY observed_at, seq
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT seq, icao24, airport_icao, low_at, observed_at AS climb_at, altitude_m
+FROM m
+WHERE is_outbound AND low_at IS NOT NULL AND epoch_us(observed_at) - epoch_us(low_at) <= 300000000
+  AND (ground_at IS NULL OR ground_at < low_at) AND (climb_before IS NULL OR climb_before < low_at)
+"""

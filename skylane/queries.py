@@ -340,3 +340,7 @@ def holding_time_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holding_altitude_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.holding_altitude_profile(_enriched(_t(spark, data_dir)))
+
+
+def go_arounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking.go_arounds(_enriched(_t(spark, data_dir)))
