@@ -117,7 +117,7 @@ def metrics_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> Non
         touched = batch_last.select("airport_icao", "window_start").distinct()
         dates = batch_last.select("wdate").distinct()
         keys = ["airport_icao", "window_start", "icao24"]
-        prior = (state.last_reports(dates).where(F.col("batch") < F.lit(batch_id)).drop("batch")
+        prior = (state.last_reports(dates, before=batch_id)
                  .join(touched, ["airport_icao", "window_start"], "left_semi"))
         merged = (prior.unionByName(batch_last.select(*prior.columns))
                   .groupBy(*keys).agg(F.max(F.struct("observed_at", "seq", *windows.FLAGS, "runway_load")).alias("r"))
@@ -179,12 +179,15 @@ def holding_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> Non
 
 def run_tracker(messages: DataFrame, airports: DataFrame, state: TrackerState, run: StreamRun,
                 branches=("quarantine", "reports", "metrics", "inbound", "holding"),
-                cfg: TrackerConfig = DEFAULT_CONFIG, arrival_time: bool = False):
+                cfg: TrackerConfig = DEFAULT_CONFIG, arrival_time: bool = False,
+                compact_every: int | None = None):
     """Consume a message stream and keep the chosen result tables current.
 
     With ``arrival_time`` each message is stamped with the time it is
     processed (constant within a micro-batch), so windows follow the wall
     clock as a processing-time deployment does; replays then differ.
+    With ``compact_every`` the state is folded into snapshots after every
+    that many batches, so reads never scan an ever-growing log.
     """
     if arrival_time:
         messages = messages.withColumn("observed_at", F.current_timestamp())
@@ -200,6 +203,8 @@ def run_tracker(messages: DataFrame, airports: DataFrame, state: TrackerState, r
                 steps[b](ctx, state, batch_id)
         finally:
             ctx.release()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            state.compact(batch_id)
 
     return _start(messages, per_batch, run)
 

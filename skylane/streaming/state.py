@@ -46,13 +46,18 @@ class TrackerState:
             w = w.partitionBy(*partition_by)
         w.parquet(self.store.batch_dir(name, batch_id))
 
-    def read_log(self, name: str, schema) -> DataFrame:
-        """All logged rows with their ``batch`` id (empty if nothing logged)."""
+    def batches(self, name: str) -> list[int]:
+        return sorted(int(c[6:]) for c in self.store._children(self.log_dir(name)) if c.startswith("batch="))
+
+    def read_log(self, name: str, schema, after: int | None = None, before: int | None = None) -> DataFrame:
+        """Logged rows with their ``batch`` id, for batches in (after, before)."""
         full = StructType(list(schema.fields) + [StructField("batch", LongType(), True)])
-        if not any(c.startswith("batch=") for c in self.store._children(self.log_dir(name))):
+        ids = [b for b in self.batches(name)
+               if (after is None or b > after) and (before is None or b < before)]
+        if not ids:
             return self.spark.createDataFrame([], full)
-        return (self.spark.read.option("basePath", self.log_dir(name))
-                .parquet(f"{self.log_dir(name)}/batch=*")
+        paths = [self.store.batch_dir(name, b) for b in ids]
+        return (self.spark.read.option("basePath", self.log_dir(name)).parquet(*paths)
                 .select(*[F.col(f.name).cast(f.dataType) for f in full.fields]))
 
     def _stored(self, name: str, schema) -> DataFrame:
@@ -60,15 +65,42 @@ class TrackerState:
             return self.stored[name].select(*schema.fieldNames())
         return self.spark.createDataFrame([], schema)
 
+    # -- snapshots ---------------------------------------------------------
+    def snapshot_version(self) -> int | None:
+        """The last batch folded into a complete snapshot of every table."""
+        return self.store.latest_version("snapshots/_complete")
+
+    def _snapshot(self, name: str, schema, version: int) -> DataFrame:
+        return self.store.read(f"snapshots/{name}", schema, version)
+
+    def compact(self, upto: int) -> None:
+        """Fold all batches up to ``upto`` into snapshots; later reads skip those logs.
+
+        Each table's snapshot is a new version folder; the snapshot counts
+        only once its completion marker is written, so a crash mid-way
+        leaves the previous snapshot in force. Log folders are left in place.
+        """
+        if self.store.committed("snapshots/_complete", upto):
+            return
+        end = upto + 1
+        views = {"airport_metrics": self.airport_metrics(end), "congestion_history": self.congestion_history(end),
+                 "inbound_aircraft": self._inbound_with_seq(end), "holding_sessions": self.holding_sessions(end),
+                 "last_reports": self._merged_last_reports(self.last_reports(before=end))}
+        for name, df in views.items():
+            self.store.write_version(df, f"snapshots/{name}", upto)
+        self.store.write_version(self.spark.range(0).select(F.lit(upto).alias("upto")), "snapshots/_complete", upto)
+
     # -- current tables ----------------------------------------------------
-    def airport_metrics(self) -> DataFrame:
-        log = self.read_log("airport_metrics", _METRIC_LOG)
+    def airport_metrics(self, before: int | None = None) -> DataFrame:
+        v = self.snapshot_version()
+        old = (self._stored("airport_metrics", schemas.AIRPORT_METRICS) if v is None
+               else self._snapshot("airport_metrics", schemas.AIRPORT_METRICS, v))
+        log = self.read_log("airport_metrics", _METRIC_LOG, after=v, before=before)
         latest = (log.groupBy(*METRIC_KEYS)
                   .agg(F.max(F.struct("batch", *[c for c in METRIC_COLUMNS if c not in METRIC_KEYS])).alias("r"),
                        F.min("written_at").alias("first_written")))
         new = latest.select(*METRIC_KEYS, *[f"r.{c}" for c in METRIC_COLUMNS if c not in METRIC_KEYS],
                             "first_written")
-        old = self._stored("airport_metrics", schemas.AIRPORT_METRICS)
         keys = new.select(*METRIC_KEYS)
         untouched = old.join(keys, METRIC_KEYS, "left_anti")
         old_created = (old.join(keys, METRIC_KEYS, "left_semi")
@@ -78,32 +110,45 @@ class TrackerState:
                     .select(*METRIC_COLUMNS, "created_at"))
         return untouched.select(*METRIC_COLUMNS, "created_at").unionByName(replaced)
 
-    def congestion_history(self) -> DataFrame:
-        log = self.read_log("congestion_history", schemas.CONGESTION_HISTORY).drop("batch")
-        return self._stored("congestion_history", schemas.CONGESTION_HISTORY).unionByName(log)
-
-    def inbound_aircraft(self) -> DataFrame:
-        log = self.read_log("inbound_aircraft", _INBOUND_LOG).drop("batch")
-        old = self._stored("inbound_aircraft", schemas.INBOUND_AIRCRAFT).withColumn(
-            "seq", F.lit(-1).cast("long"))
+    def congestion_history(self, before: int | None = None) -> DataFrame:
+        v = self.snapshot_version()
+        old = (self._stored("congestion_history", schemas.CONGESTION_HISTORY) if v is None
+               else self._snapshot("congestion_history", schemas.CONGESTION_HISTORY, v))
+        log = self.read_log("congestion_history", schemas.CONGESTION_HISTORY, after=v, before=before).drop("batch")
+        return old.unionByName(log)
+
+    def _inbound_with_seq(self, before: int | None = None) -> DataFrame:
+        v = self.snapshot_version()
+        if v is None:
+            old = self._stored("inbound_aircraft", schemas.INBOUND_AIRCRAFT).withColumn("seq", F.lit(-1).cast("long"))
+        else:
+            old = self._snapshot("inbound_aircraft", _INBOUND_LOG, v)
+        log = self.read_log("inbound_aircraft", _INBOUND_LOG, after=v, before=before).drop("batch")
         vals = [c for c in INBOUND_COLUMNS if c not in STATE_KEYS and c != "last_seen"]
         best = F.max(F.struct("last_seen", "seq", *vals)).alias("r")
         return (old.unionByName(log).groupBy(*STATE_KEYS).agg(best)
-                .select(*STATE_KEYS, *[f"r.{c}" for c in vals], "r.last_seen").select(*INBOUND_COLUMNS))
+                .select(*STATE_KEYS, *[f"r.{c}" for c in vals], "r.last_seen", "r.seq"))
 
-    def holding_sessions(self) -> DataFrame:
-        """Per touched key, the sessions written by the latest batch that touched it."""
-        log = self.read_log("holding_sessions", _SESSION_LOG)
-        w = Window.partitionBy(*STATE_KEYS)
-        return (log.withColumn("_m", F.max("batch").over(w)).where(F.col("batch") == F.col("_m"))
-                .drop("_m", "batch"))
+    def inbound_aircraft(self) -> DataFrame:
+        return self._inbound_with_seq().select(*INBOUND_COLUMNS)
+
+    def holding_sessions(self, before: int | None = None) -> DataFrame:
+        """All sessions of every touched key, as of the batches before ``before``.
+
+        Each batch logs every session of the keys it touches, so a key's
+        sessions come from the latest batch that touched it, else from the
+        snapshot.
+        """
+        v = self.snapshot_version()
+        base = (self.spark.createDataFrame([], _SESSION_LOG) if v is None
+                else self._snapshot("holding_sessions", _SESSION_LOG, v))
+        log = self.read_log("holding_sessions", _SESSION_LOG, after=v, before=before)
+        last = log.groupBy(*STATE_KEYS).agg(F.max("batch").alias("batch"))
+        latest = log.join(last, [*STATE_KEYS, "batch"], "left_semi").drop("batch")
+        return base.join(last.select(*STATE_KEYS), STATE_KEYS, "left_anti").unionByName(latest)
 
     def holding_sessions_before(self, batch_id: int) -> DataFrame:
-        """Sessions as they stood before ``batch_id`` (for re-forming touched keys)."""
-        log = self.read_log("holding_sessions", _SESSION_LOG).where(F.col("batch") < F.lit(batch_id))
-        w = Window.partitionBy(*STATE_KEYS)
-        return (log.withColumn("_m", F.max("batch").over(w)).where(F.col("batch") == F.col("_m"))
-                .drop("_m", "batch"))
+        return self.holding_sessions(before=batch_id)
 
     def holding_aircraft(self) -> DataFrame:
         ses = self.holding_sessions()
@@ -116,12 +161,24 @@ class TrackerState:
         untouched = old.join(latest.select(*STATE_KEYS), STATE_KEYS, "left_anti")
         return untouched.unionByName(latest.select(*HOLDING_COLUMNS))
 
-    def last_reports(self, dates: DataFrame | None = None) -> DataFrame:
-        log = self.read_log("last_reports", _LAST_LOG)
+    def last_reports(self, dates: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """Logged last reports (not yet merged) of the batches before ``before``."""
+        v = self.snapshot_version()
+        log = self.read_log("last_reports", _LAST_LOG, after=v, before=before).drop("batch")
+        if v is not None:
+            log = self._snapshot("last_reports", _LAST_LOG, v).unionByName(log)
         if dates is not None:
             log = log.join(F.broadcast(dates), "wdate", "left_semi")
         return log
 
+    @staticmethod
+    def _merged_last_reports(rows: DataFrame) -> DataFrame:
+        keys = ["airport_icao", "window_start", "icao24"]
+        flags = ["is_inbound", "is_outbound", "is_arrival", "is_departure", "is_holding"]
+        return (rows.groupBy(*keys)
+                .agg(F.max(F.struct("observed_at", "seq", *flags, "runway_load", "wdate")).alias("r"))
+                .select(*keys, "r.seq", "r.observed_at", *[f"r.{f}" for f in flags], "r.runway_load", "r.wdate"))
+
 
 def _with(schema, *fields):
     return StructType(list(schema.fields) + [StructField(n, t, True) for n, t in fields])

@@ -29,7 +29,11 @@ def _rows(df, cols=None):
 
 @pytest.fixture(scope="module")
 def streamed(spark, odd):
-    """Run the whole tracker over the odd table in 5 batches, stopping after the third."""
+    """Run the whole tracker over the odd table in 5 batches, stopping after the third.
+
+    State is compacted into snapshots every two batches, so reads mix
+    snapshots and later logs.
+    """
     t = Tables(spark, odd)
     work = f"{checkpoint_dir(spark)}/test-stream-{uuid.uuid4().hex}"
     n = t.position_messages.agg(F.max("seq")).first()[0] + 1
@@ -41,12 +45,12 @@ def streamed(spark, odd):
     run = jobs.StreamRun(checkpoint=f"{work}/checkpoint")
     # first run sees three files, the restart picks up the rest from the checkpoint
     _land(t.position_messages, f"{work}/landing", parts[:3])
-    jobs.run_tracker(message_file_stream(spark, f"{work}/landing/*", 1), t.airports, state, run)
-    _land(t.position_messages.where(F.col("seq") >= cuts[3]), f"{work}/landing2", parts[3:])
+    jobs.run_tracker(message_file_stream(spark, f"{work}/landing/*", 1), t.airports, state, run, compact_every=2)
     for i, p in enumerate(parts[3:]):
         t.position_messages.where((F.col("seq") >= p[0]) & (F.col("seq") < p[1])).coalesce(1) \
             .write.parquet(f"{work}/landing/chunk={i + 3:04d}")
-    jobs.run_tracker(message_file_stream(spark, f"{work}/landing/*", 1), t.airports, state, run)
+    jobs.run_tracker(message_file_stream(spark, f"{work}/landing/*", 1), t.airports, state, run, compact_every=2)
+    assert state.snapshot_version() == 3
     return t, state, work
 
 
