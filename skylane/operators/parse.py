@@ -43,7 +43,6 @@ JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
 }
-_JSON_WS = " \t\n\r"
 # Spark's typed reader also accepts the strings "NaN" and "Infinity" as
 # numbers; messages containing such a quoted token get an exact type check.
 _QUOTED_SPECIAL = r'"[+-]?(NaN|INF|Infinity)"'
@@ -52,20 +51,6 @@ PARSED_COLUMNS = ["seq", "observed_at", "icao24", "callsign", "latitude", "longi
                   "altitude_m", "velocity_ms", "heading", "vert_rate", "on_ground"]
 
 
-def _type_of(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def _wrong_type(member: str, t: Column) -> Column:
-    if member in STRING_MEMBERS:
-        ok = t.isin("STRING", "VOID")
-    elif member in BOOLEAN_MEMBERS:
-        ok = t.isin("BOOLEAN", "VOID")
-    else:
-        ok = ~(t.isin("STRING", "BOOLEAN") | t.startswith("OBJECT") | t.startswith("ARRAY"))
-    return F.coalesce(~ok, F.lit(False))
-
-
 def _once(df: DataFrame, **cols: Column) -> DataFrame:
     """Add columns through a generator so later filters cannot copy them.
 

@@ -20,15 +20,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylane.config import DEFAULT_CONFIG, TrackerConfig
 from skylane.functions.time import micros, minutes_between
 from skylane.operators import enrich, feed, merges, parse, tracking, windows
 from skylane.operators.scans import gap_sessions
-from skylane.sinks.store import TableStore
-from skylane.sources.schemas import ENRICHED_REPORTS, HOLDING_AIRCRAFT, QUARANTINE
+from skylane.sources.schemas import ENRICHED_REPORTS, QUARANTINE
 from skylane.streaming.state import TrackerState
 
 
@@ -149,29 +148,33 @@ def inbound_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> Non
 
 
 def holding_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> None:
-    """Re-form sessions of the keys the batch touches from all their items."""
+    """Re-form the holding sessions within reach of the batch's new reports.
+
+    Per touched key, sessions ending earlier than the first new report minus
+    the gap cannot merge with anything new and stay as they are; the others
+    and the new reports are merged again (a late report may bridge two
+    sessions) and logged as replacing the key's sessions from the earliest
+    start involved.
+    """
     cfg = ctx.cfg
     keys = ["icao24", "airport_icao"]
+    gap_us = micros(cfg.holding_gap)
     new = tracking.holding_rows_accepted(ctx.enriched().where("is_holding")).select(
         *keys, F.col("observed_at").alias("_start"), F.col("observed_at").alias("_end"), "seq",
         "callsign", "altitude_m")
-    touched = new.select(*keys).distinct()
-    prior = state.holding_sessions_before(batch_id)
-    stored = state._stored("holding_aircraft", HOLDING_AIRCRAFT)
-    # keys with logged sessions use those; other keys start from the stored row
-    stored = stored.join(prior.select(*keys).distinct(), keys, "left_anti")
-    items = (prior.select(*keys, F.col("holding_since").alias("_start"), F.col("last_seen").alias("_end"),
-                          F.lit(-1).cast("long").alias("seq"), "callsign", "altitude_m")
-             .unionByName(stored.select(*keys, F.col("holding_since").alias("_start"),
-                                        F.col("last_seen").alias("_end"), F.lit(-1).cast("long").alias("seq"),
-                                        "callsign", "altitude_m"))
-             .join(touched, keys, "left_semi")
-             .unionByName(new))
-    ses = gap_sessions(items, keys, "_start", "_end", "seq", micros(cfg.holding_gap), micros(cfg.scan_bucket),
+    reach = new.groupBy(*keys).agg(F.min("_start").alias("_first"))
+    prior = (state.holding_sessions(before=batch_id).join(reach, keys)
+             .where(F.unix_micros("last_seen") >= F.unix_micros("_first") - F.lit(gap_us))
+             .select(*keys, F.col("holding_since").alias("_start"), F.col("last_seen").alias("_end"),
+                     F.lit(-1).cast("long").alias("seq"), "callsign", "altitude_m"))
+    items = prior.unionByName(new)
+    from_ts = items.groupBy(*keys).agg(F.min("_start").alias("from_ts"))
+    ses = gap_sessions(items, keys, "_start", "_end", "seq", gap_us, micros(cfg.scan_bucket),
                        {"callsign": ("last", "callsign"), "altitude_m": ("last", "altitude_m")})
-    out = ses.select(*keys, F.col("session_start").alias("holding_since"), F.col("session_end").alias("last_seen"),
-                     minutes_between(F.col("session_start"), F.col("session_end")).alias("holding_duration_min"),
-                     "callsign", "altitude_m")
+    out = (ses.select(*keys, F.col("session_start").alias("holding_since"), F.col("session_end").alias("last_seen"),
+                      minutes_between(F.col("session_start"), F.col("session_end")).alias("holding_duration_min"),
+                      "callsign", "altitude_m")
+           .join(from_ts, keys))
     state.write_log(out, "holding_sessions", batch_id)
 
 
@@ -231,5 +234,5 @@ def quarantine_table(state: TrackerState) -> DataFrame:
     return state.read_log("quarantine", QUARANTINE).select(*QUARANTINE.fieldNames())
 
 
-__all__ = ["StreamRun", "TrackerState", "TableStore", "run_tracker", "run_publish_states",
-           "report_table", "quarantine_table"]
+__all__ = ["StreamRun", "TrackerState", "run_tracker", "run_publish_states", "report_table",
+           "quarantine_table"]

@@ -132,34 +132,48 @@ class TrackerState:
     def inbound_aircraft(self) -> DataFrame:
         return self._inbound_with_seq().select(*INBOUND_COLUMNS)
 
+    def _stored_sessions(self) -> DataFrame:
+        """The starting holding rows, as sessions (the bottom layer)."""
+        return self._stored("holding_aircraft", schemas.HOLDING_AIRCRAFT).select(*_SESSION_LOG.fieldNames())
+
     def holding_sessions(self, before: int | None = None) -> DataFrame:
-        """All sessions of every touched key, as of the batches before ``before``.
+        """Valid holding sessions as of the batches before ``before``.
 
-        Each batch logs every session of the keys it touches, so a key's
-        sessions come from the latest batch that touched it, else from the
-        snapshot.
+        A batch re-forms the sessions of a key from ``from_ts`` on and logs
+        them with that mark; a session (from the snapshot, the starting rows
+        or an earlier batch) stays valid unless a later batch of its key
+        re-formed from a time at or before its start.
         """
         v = self.snapshot_version()
-        base = (self.spark.createDataFrame([], _SESSION_LOG) if v is None
+        base = (self._stored_sessions() if v is None
                 else self._snapshot("holding_sessions", _SESSION_LOG, v))
-        log = self.read_log("holding_sessions", _SESSION_LOG, after=v, before=before)
-        last = log.groupBy(*STATE_KEYS).agg(F.max("batch").alias("batch"))
-        latest = log.join(last, [*STATE_KEYS, "batch"], "left_semi").drop("batch")
-        return base.join(last.select(*STATE_KEYS), STATE_KEYS, "left_anti").unionByName(latest)
+        log = self.read_log("holding_sessions", _SESSION_LOG_FROM, after=v, before=before)
+        layers = log.groupBy(*STATE_KEYS, "batch").agg(F.min("from_ts").alias("from_ts"))
+        later = Window.partitionBy(*STATE_KEYS).orderBy(F.col("batch").desc()).rowsBetween(
+            Window.unboundedPreceding, -1)
+        layers = layers.withColumn("later_from", F.min("from_ts").over(later))
+        valid_log = (log.drop("from_ts").join(layers.select(*STATE_KEYS, "batch", "later_from"),
+                                              [*STATE_KEYS, "batch"])
+                     .where(F.col("later_from").isNull() | (F.col("holding_since") < F.col("later_from")))
+                     .select(*_SESSION_LOG.fieldNames()))
+        first = layers.groupBy(*STATE_KEYS).agg(F.min("from_ts").alias("any_from"))
+        valid_base = (base.join(first, STATE_KEYS, "left")
+                      .where(F.col("any_from").isNull() | (F.col("holding_since") < F.col("any_from")))
+                      .select(*_SESSION_LOG.fieldNames()))
+        return valid_base.unionByName(valid_log)
 
     def holding_sessions_before(self, batch_id: int) -> DataFrame:
         return self.holding_sessions(before=batch_id)
 
     def holding_aircraft(self) -> DataFrame:
+        """Latest session per key; keys never touched keep their starting row as it was."""
         ses = self.holding_sessions()
         latest = (ses.groupBy(*STATE_KEYS)
-                  .agg(F.max(F.struct("holding_since", "callsign", "altitude_m", "holding_duration_min",
-                                      "last_seen")).alias("r"))
+                  .agg(F.max(F.struct("holding_since", "last_seen", "callsign", "altitude_m",
+                                      "holding_duration_min")).alias("r"))
                   .select(*STATE_KEYS, "r.callsign", "r.altitude_m", "r.holding_since",
                           "r.holding_duration_min", "r.last_seen"))
-        old = self._stored("holding_aircraft", schemas.HOLDING_AIRCRAFT)
-        untouched = old.join(latest.select(*STATE_KEYS), STATE_KEYS, "left_anti")
-        return untouched.unionByName(latest.select(*HOLDING_COLUMNS))
+        return latest.select(*HOLDING_COLUMNS)
 
     def last_reports(self, dates: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """Logged last reports (not yet merged) of the batches before ``before``."""
@@ -191,6 +205,7 @@ _SESSION_LOG = StructType([StructField(n, t, True) for n, t in [
     ("icao24", StringType()), ("airport_icao", StringType()), ("holding_since", TimestampType()),
     ("last_seen", TimestampType()), ("holding_duration_min", schemas.D), ("callsign", StringType()),
     ("altitude_m", schemas.D)]])
+_SESSION_LOG_FROM = _with(_SESSION_LOG, ("from_ts", TimestampType()))
 _LAST_LOG = StructType([StructField(n, t, True) for n, t in [
     ("airport_icao", StringType()), ("window_start", TimestampType()), ("icao24", StringType()),
     ("seq", LongType()), ("observed_at", TimestampType()), ("is_inbound", BooleanType()),

@@ -100,3 +100,39 @@ def test_replayed_batch_changes_nothing(spark, odd, streamed):
         ctx.release()
     after = {k: _rows(getattr(state, k)()) for k in before}
     assert after == before
+
+
+class _Ctx:
+    """Stands in for a micro-batch context with given enriched reports."""
+
+    def __init__(self, enriched):
+        self._e = enriched
+        self.cfg = jobs.DEFAULT_CONFIG
+
+    def enriched(self):
+        return self._e
+
+
+def test_late_report_bridges_holding_sessions(spark):
+    from datetime import datetime, timedelta
+
+    from skylane.sources import schemas
+    t0 = datetime(2026, 5, 18, 6, 0, 0)
+
+    def rows(items):
+        return spark.createDataFrame(
+            [(s, t0 + timedelta(seconds=sec), "abc", "CS1", "LOWW", 10.0, 48.1, 16.5, 2000.0, 100.0, 0.0, False,
+              0.0, False, False, False, False, True, 0) for s, sec in items], schemas.ENRICHED_REPORTS)
+
+    # made-up starting row for another aircraft, untouched by the stream
+    stored = spark.createDataFrame([("zzz", "LOWW", "OLD1", 1500.0, t0, 7.5, t0 + timedelta(minutes=7))],
+                                   schemas.HOLDING_AIRCRAFT)
+    state = TrackerState(spark, f"{checkpoint_dir(spark)}/test-bridge-{uuid.uuid4().hex}",
+                         {"holding_aircraft": stored})
+    jobs.holding_branch(_Ctx(rows([(1, 0), (2, 60), (3, 400), (4, 460)])), state, 0)
+    before = {(r.icao24, r.holding_since) for r in state.holding_sessions().collect()}
+    assert ("abc", t0) in before and ("abc", t0 + timedelta(seconds=400)) in before
+    jobs.holding_branch(_Ctx(rows([(5, 230)])), state, 1)
+    got = {r.icao24: (r.holding_since, r.last_seen, r.holding_duration_min) for r in state.holding_aircraft().collect()}
+    assert got["abc"] == (t0, t0 + timedelta(seconds=460), 460 / 60)
+    assert got["zzz"] == (t0, t0 + timedelta(minutes=7), 7.5)
