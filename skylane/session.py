@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings that matter at scale; tests and local runs use the same ones.
+# The parse and classification stages generate wide methods; HotSpot leaves
+# methods over 8 KB of bytecode interpreted unless told otherwise.
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
+
 RECOMMENDED_CONF = {
+    "spark.driver.extraJavaOptions": JIT_OPTIONS,
+    "spark.executor.extraJavaOptions": JIT_OPTIONS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
