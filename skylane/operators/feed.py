@@ -48,15 +48,24 @@ def coverage_box_filter(flat: DataFrame, boxes=None, cfg: TrackerConfig = DEFAUL
     return flat.where(lat.isNotNull() & lon.isNotNull() & cond)
 
 
-def to_state_messages(flat: DataFrame) -> DataFrame:
-    """One schemaless JSON object per row; nulls omitted, timestamps as epoch seconds."""
+def _message_value(flat: DataFrame) -> Column:
     cols = []
     for f in flat.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, TimestampType):
             c = F.unix_seconds(c)
         cols.append(c.alias(f.name))
-    return flat.select(F.to_json(F.struct(*cols), {"ignoreNullFields": "true"}).alias("value"))
+    return F.to_json(F.struct(*cols), {"ignoreNullFields": "true"})
+
+
+def to_state_messages(flat: DataFrame) -> DataFrame:
+    """One schemaless JSON object per row; nulls omitted, timestamps as epoch seconds."""
+    return flat.select(_message_value(flat).alias("value"))
+
+
+def keyed_state_messages(flat: DataFrame, key: str = "id") -> DataFrame:
+    """The same messages with a message key (the transponder id as sent)."""
+    return flat.select(F.col(key).alias("key"), _message_value(flat).alias("value"))
 
 
 def publish_state_messages(states: DataFrame, boxes=None, cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:

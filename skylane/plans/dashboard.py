@@ -125,15 +125,23 @@ def _with_metadata(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     return rows.join(meta, "icao24", "left")
 
 
+def _column_filters(rows: DataFrame, filters: dict | None) -> DataFrame:
+    """The panels' ad-hoc filters: each output column to its allowed values."""
+    for col, allowed in (filters or {}).items():
+        rows = rows.where(F.col(col).isin(list(allowed)))
+    return rows
+
+
 def inbound_overview(inbound: DataFrame, airports: DataFrame, metadata: DataFrame,
-                     as_of: datetime = DEFAULT_AS_OF, cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
+                     as_of: datetime = DEFAULT_AS_OF, cfg: TrackerConfig = DEFAULT_CONFIG,
+                     filters: dict | None = None) -> DataFrame:
     rows = _with_metadata(_named(_fresh(inbound, as_of, cfg), airports), metadata)
-    return (rows.orderBy(unicode_order("name"), F.col("distance_km").asc_nulls_last())
+    return _column_filters(rows.orderBy(unicode_order("name"), F.col("distance_km").asc_nulls_last())
             .select(F.col("name").alias("airport"), "callsign", "type", "operator", "icao24",
                     round_half_even("altitude_m", 0).alias("altitude_m"),
                     round_half_even("velocity_ms", 0).alias("velocity_ms"),
                     round_display_decimal(F.col("distance_km"), 1).alias("distance_km"),
-                    "on_ground"))
+                    "on_ground"), filters)
 
 
 INBOUND_OVERVIEW_SQL = """
@@ -149,13 +157,15 @@ ORDER BY a.name, i.distance_km
 
 
 def holding_overview(holding: DataFrame, airports: DataFrame, metadata: DataFrame,
-                     as_of: datetime = DEFAULT_AS_OF, cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
+                     as_of: datetime = DEFAULT_AS_OF, cfg: TrackerConfig = DEFAULT_CONFIG,
+                     filters: dict | None = None) -> DataFrame:
     rows = _fresh(holding, as_of, cfg).where(F.col("holding_duration_min") >= 1)
     rows = _with_metadata(_named(rows, airports), metadata)
-    return (rows.orderBy(F.col("holding_duration_min").desc())
-            .select(F.col("name").alias("airport"), "callsign", "type", "operator", "icao24",
-                    round_half_even("altitude_m", 0).alias("altitude_m"),
-                    round_display_decimal(F.col("holding_duration_min"), 1).alias("holding_min")))
+    return _column_filters(rows.orderBy(F.col("holding_duration_min").desc())
+                           .select(F.col("name").alias("airport"), "callsign", "type", "operator", "icao24",
+                                   round_half_even("altitude_m", 0).alias("altitude_m"),
+                                   round_display_decimal(F.col("holding_duration_min"), 1).alias("holding_min")),
+                           filters)
 
 
 HOLDING_OVERVIEW_SQL = """

@@ -225,6 +225,24 @@ def run_publish_states(states: DataFrame, out_folder: str, run: StreamRun, boxes
     return q
 
 
+def run_publish_states_kafka(states: DataFrame, servers: str, topic: str, run: StreamRun, boxes=None,
+                             cfg: TrackerConfig = DEFAULT_CONFIG):
+    """Publish polled feed states to a gzip-compressed Kafka topic, keyed by transponder id.
+
+    Spark's Kafka sink needs its connector on the classpath; the topic then
+    holds the same messages as ``run_publish_states`` writes to files.
+    """
+    flat = feed.coverage_box_filter(feed.flatten_feed_states(states), boxes, cfg)
+    w = (feed.keyed_state_messages(flat).writeStream.format("kafka")
+         .option("kafka.bootstrap.servers", servers).option("topic", topic)
+         .option("kafka.compression.type", "gzip").option("checkpointLocation", run.checkpoint))
+    w = w.trigger(availableNow=True) if run.trigger_once else w.trigger(processingTime=run.processing_time)
+    q = w.start()
+    if run.trigger_once:
+        q.awaitTermination()
+    return q
+
+
 def report_table(state: TrackerState) -> DataFrame:
     """The written report table (partitioned by observation date on disk)."""
     return state.read_log("reports", ENRICHED_REPORTS).select(*ENRICHED_REPORTS.fieldNames())

@@ -55,3 +55,14 @@ def test_coverage_boxes_only_add_rows(spark, odd):
     one = feed.coverage_box_filter(flat, [(44.5, 50.0, 5.0, 18.5)]).count()
     two = feed.coverage_box_filter(flat, [(44.5, 50.0, 5.0, 18.5), (50.0, 52.0, 0.0, 25.0)]).count()
     assert two >= one > 0
+
+
+def test_dashboard_column_filters(spark, sf001):
+    from skylane.plans import dashboard
+    t = Tables(spark, sf001)
+    rows = dashboard.inbound_overview(t.inbound_aircraft, t.airports, t.aircraft_metadata).collect()
+    assert rows
+    pick = rows[0].airport
+    got = dashboard.inbound_overview(t.inbound_aircraft, t.airports, t.aircraft_metadata,
+                                     filters={"airport": [pick]}).collect()
+    assert got == [r for r in rows if r.airport == pick]
