@@ -136,3 +136,26 @@ def test_late_report_bridges_holding_sessions(spark):
     got = {r.icao24: (r.holding_since, r.last_seen, r.holding_duration_min) for r in state.holding_aircraft().collect()}
     assert got["abc"] == (t0, t0 + timedelta(seconds=460), 460 / 60)
     assert got["zzz"] == (t0, t0 + timedelta(minutes=7), 7.5)
+
+
+def test_publish_stream_equals_batch_and_replays_once(spark, odd):
+    import json
+
+    from skylane.operators import feed
+    from skylane.streaming.sources import feed_state_file_stream
+    t = Tables(spark, odd)
+    work = f"{checkpoint_dir(spark)}/test-publish-{uuid.uuid4().hex}"
+    states = t.feed_states
+    n = states.agg(F.max("poll_id")).first()[0] + 1
+    for i, (lo, hi) in enumerate([(0, n // 2), (n // 2, n)]):
+        states.where((F.col("poll_id") >= lo) & (F.col("poll_id") < hi)).coalesce(1) \
+            .write.parquet(f"{work}/landing/chunk={i:04d}")
+    run = jobs.StreamRun(checkpoint=f"{work}/checkpoint")
+    stream = feed_state_file_stream(spark, f"{work}/landing/*", 1)
+    jobs.run_publish_states(stream, f"{work}/messages", run)
+    # a restart with nothing new publishes nothing again
+    jobs.run_publish_states(feed_state_file_stream(spark, f"{work}/landing/*", 1), f"{work}/messages", run)
+
+    def parsed(df):
+        return sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in df.collect())
+    assert parsed(spark.read.text(f"{work}/messages")) == parsed(feed.publish_state_messages(states))
