@@ -180,6 +180,25 @@ def holding_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> Non
 
 # ---- jobs -----------------------------------------------------------------------
 
+def run_branches(ctx: BatchContext, state: TrackerState, batch_id: int, steps) -> None:
+    """Run the branches of one micro-batch as concurrent Spark jobs.
+
+    The shared cached inputs are built first, so the branches only read
+    them; each branch writes its own tables, and the first failure is
+    raised after all branches have finished (the batch is then retried).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    ctx.decoded.count()
+    ctx.enriched().count()
+    if len(steps) == 1:
+        steps[0](ctx, state, batch_id)
+        return
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step, ctx, state, batch_id) for step in steps]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
 def run_tracker(messages: DataFrame, airports: DataFrame, state: TrackerState, run: StreamRun,
                 branches=("quarantine", "reports", "metrics", "inbound", "holding"),
                 cfg: TrackerConfig = DEFAULT_CONFIG, arrival_time: bool = False,
@@ -202,8 +221,7 @@ def run_tracker(messages: DataFrame, airports: DataFrame, state: TrackerState, r
     def per_batch(batch: DataFrame, batch_id: int):
         ctx = BatchContext(batch, tracked, airport_codes, cfg)
         try:
-            for b in branches:
-                steps[b](ctx, state, batch_id)
+            run_branches(ctx, state, batch_id, [steps[b] for b in branches])
         finally:
             ctx.release()
         if compact_every and (batch_id + 1) % compact_every == 0:
