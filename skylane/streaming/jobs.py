@@ -84,20 +84,26 @@ class BatchContext:
 
 # ---- branches -----------------------------------------------------------------
 
+SEQ_RANGE = 1 << 20
+
+
 def _append_new_by_seq(state: TrackerState, rows: DataFrame, name: str, batch_id: int) -> None:
     """Log rows whose ``seq`` no earlier batch logged (redeliveries arrive later).
 
-    Only the observation dates present in the batch are read back.
+    The log is partitioned by observation date and ``seq`` range. A copy has
+    the same ``seq`` and ``observed_at`` as its original, so only the
+    (date, range) partitions present in the batch are read back, and only
+    their ``seq`` column.
     """
-    rows = rows.withColumn("odate", F.to_date(F.col("observed_at")))
-    dates = rows.select("odate").distinct()
-    done = state.store._children(state.log_dir(name))
-    if any(c.startswith("batch=") for c in done):
+    rows = (rows.withColumn("odate", F.to_date(F.col("observed_at")))
+            .withColumn("srange", F.floor(F.col("seq") / F.lit(SEQ_RANGE)).cast("long")))
+    parts = rows.select("odate", "srange").distinct()
+    if state.batches(name):
         seen = (state.spark.read.option("basePath", state.log_dir(name)).parquet(f"{state.log_dir(name)}/batch=*")
                 .where(F.col("batch") != F.lit(batch_id))
-                .join(F.broadcast(dates), "odate", "left_semi").select("seq"))
+                .join(F.broadcast(parts), ["odate", "srange"], "left_semi").select("seq"))
         rows = rows.join(seen, "seq", "left_anti")
-    state.write_log(rows, name, batch_id, partition_by=["odate"])
+    state.write_log(rows, name, batch_id, partition_by=["odate", "srange"])
 
 
 def enrich_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> None:
