@@ -107,9 +107,15 @@ def catchment_switches(last_reports: DataFrame) -> DataFrame:
 
 
 def hourly_congestion_summary(history: DataFrame) -> DataFrame:
-    """Hourly mean and peak per airport; retried duplicate writes count once."""
-    return (history.distinct()
-            .groupBy("airport_icao", hour_start(F.col("ts")).alias("hour_start"))
+    """Hourly mean and peak per airport; retried duplicate writes count once.
+
+    One shuffle by (airport, hour) serves both the duplicate removal and the
+    aggregation: both group on supersets of that partitioning.
+    """
+    return (history.withColumn("hour_start", hour_start(F.col("ts")))
+            .repartition("airport_icao", "hour_start")
+            .distinct()
+            .groupBy("airport_icao", "hour_start")
             .agg(F.count(F.lit(1)).alias("windows"), F.avg("congestion_score").alias("mean_score"),
                  F.max("congestion_score").alias("max_score"), F.avg("inbound_count").alias("mean_inbound")))
 
