@@ -159,3 +159,18 @@ def test_publish_stream_equals_batch_and_replays_once(spark, odd):
     def parsed(df):
         return sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in df.collect())
     assert parsed(spark.read.text(f"{work}/messages")) == parsed(feed.publish_state_messages(states))
+
+
+def test_arrival_time_mode_uses_the_processing_clock(spark, odd):
+    from datetime import datetime
+    t = Tables(spark, odd)
+    work = f"{checkpoint_dir(spark)}/test-arrival-{uuid.uuid4().hex}"
+    t.position_messages.coalesce(1).write.parquet(f"{work}/landing/chunk=0000")
+    state = TrackerState(spark, f"{work}/tables")
+    before = datetime.now()
+    jobs.run_tracker(message_file_stream(spark, f"{work}/landing/*", 1), t.airports, state,
+                     jobs.StreamRun(checkpoint=f"{work}/checkpoint"), branches=("metrics",), arrival_time=True)
+    rows = state.airport_metrics().collect()
+    # every report lands in the window of the moment its micro-batch ran
+    assert rows and len({r.window_start for r in rows}) <= 2
+    assert all(r.window_end >= before.replace(second=0, microsecond=0) for r in rows)
