@@ -3,8 +3,7 @@
 Pairs are found with a grid join rather than by comparing every airport
 with every other: each airport lands in one latitude/longitude cell and
 probes the cells within reach, so the join is an equi-join on the cell.
-Clusters are connected components, found by repeated min-label
-propagation over the pair edges until no label changes.
+Clusters are the connected components of the pairs.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skylane.functions.geo import haversine_km
 from skylane.functions.rounding import round_half_even, round_half_even_sql
+from skylane.operators.components import connected_components
 
 _KM_PER_DEG = 111.32
 
@@ -61,38 +61,12 @@ def airport_catchment_overlaps(airports: DataFrame, radius_km: float = 50.0) ->
                         round_half_even("distance_km", 2).alias("distance_km"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """``id -> group_id`` (smallest id in the component) by min-label propagation.
-
-    Each round every node takes the smallest label among itself and its
-    neighbours; rounds stop when no label changes. Lineage is cut through
-    the session's checkpoint folder every few rounds.
-    """
-    und = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).persist()
-    labels = nodes.select("id", F.col("id").alias("label")).persist()
-    for i in range(max_iter):
-        offers = und.join(labels, und.src == labels.id).select(F.col("dst").alias("id"), "label")
-        new = (labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label")))
-        if i % 5 == 4:
-            new = new.checkpoint()
-        else:
-            new = new.persist()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    und.unpersist()
-    return labels.select("id", F.col("label").alias("group_id"))
-
-
 def catchment_overlap_groups(airports: DataFrame, radius_km: float = 50.0) -> DataFrame:
     nodes = airports.where(F.col("tracked_ord").isNotNull()).select(F.col("icao_code").alias("id"))
     pairs = airport_catchment_overlaps(airports, radius_km).select(
         F.col("airport_a").alias("a"), F.col("airport_b").alias("b"))
-    comp = connected_components(nodes, pairs)
+    linked = connected_components(pairs)
+    comp = nodes.join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("group_id"))
     sizes = comp.groupBy("group_id").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
     return comp.join(sizes, "group_id").select(F.col("id").alias("icao_code"), "group_id", "group_size")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale; tests and local runs use the same ones.
 # The parse and classification stages generate wide methods; HotSpot leaves
@@ -49,6 +49,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so that lost executors cost no recomputation."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    return df.checkpoint()
+
+
 def fresh_work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the checkpoint folder."""
     import uuid
