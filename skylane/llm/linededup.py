@@ -9,7 +9,7 @@ the square of a group.
 
 "First" and "later" go by id. Null and empty texts have no lines to share. A text
 that loses all its lines becomes empty. Repeated rows are repeated texts if their ids
-differ; ids must be unique. All other columns pass through. An empty table stays empty.
+differ; ids must be unique. All other columns pass through, but for one named ``removed_lines``, which is replaced. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -150,12 +150,14 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     cuts = (pairs.mapInArrow(align, f"later {kind}, lo int, hi int").distinct()
             .groupBy("later").agg(F.collect_list(F.struct("lo", "hi")).alias("_cuts")))
-    kept = F.filter(F.split(F.col(text_col), "\n", -1), lambda _, i: ~F.exists(
-        F.col("_cuts"), lambda c: (i >= c["lo"]) & (i < c["hi"])))
-    joined = docs.join(cuts.withColumnRenamed("later", "_later"), F.col(id_col) == F.col("_later"), "left")
-    cleaned = joined.withColumn("_kept", F.when(F.col("_cuts").isNotNull(), kept))
-    feeds = F.length(text_col) - F.length(F.replace(F.col(text_col), F.lit("\n"))) + 1
-    others = [F.coalesce(F.array_join("_kept", "\n"), F.col(text_col)).alias(c) if c == text_col else F.col(f"`{c}`")
-              for c in docs.columns]
-    return cleaned.select(*others, F.when(F.col("_kept").isNotNull(), feeds - F.size("_kept")).otherwise(0)
-                          .cast("int").alias("removed_lines"))
+    # Rows travel as one column, so that no name of theirs can clash with the cuts'.
+    joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).join(
+        cuts, F.col(f"doc.`{id_col}`") == F.col("later"), "left")
+    text = F.col(f"doc.`{text_col}`")
+    kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.exists("_cuts", lambda c: (i >= c["lo"]) & (i < c["hi"])))
+    cleaned = joined.withColumn("kept", F.when(F.col("_cuts").isNotNull(), kept))
+    lines_before = F.size(F.split(text, "\n", -1))
+    columns = [F.coalesce(F.array_join("kept", "\n"), text).alias(c) if c == text_col else F.col(f"doc.`{c}`")
+               for c in docs.columns if c != "removed_lines"]
+    removed = F.when(F.col("kept").isNotNull(), lines_before - F.size("kept")).otherwise(0)
+    return cleaned.select(*columns, removed.cast("int").alias("removed_lines"))
