@@ -20,9 +20,10 @@ from skylane.sources.tables import table_path
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language that the labelled ones teach; set ``lang`` to the prediction."""
     guess = language.predict(docs, language.train(docs.where(~language.held_out())))
-    kept = guess.where("NOT rejected").select(F.col("doc_id").alias("_id"), "lang_pred")
-    return (docs.join(kept, F.col("doc_id") == F.col("_id"))
-            .select(*[F.col("lang_pred").alias("lang") if c == "lang" else F.col(f"`{c}`") for c in docs.columns]))
+    kept = guess.where("NOT rejected").select("doc_id", "lang_pred")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return (rows.join(kept, F.col("doc.doc_id") == kept["doc_id"])
+            .select(*[F.col("lang_pred").alias("lang") if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns]))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
