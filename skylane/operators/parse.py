@@ -94,10 +94,15 @@ def _reason_sql() -> str:
     ws = "' \\t\\n\\r'"
     trimmed = f"btrim(value, {ws})"
     looks_object = f"(startswith({trimmed}, '{{') AND endswith({trimmed}, '}}'))"
-    parsed_ok = f"coalesce(m IS NOT NULL AND m.{_CORRUPT} IS NULL AND {looks_object}, false)"
+    # The reader stops after one value. Where the first closing brace isn't the last character, the text
+    # is read again as the items of an array, which must be exactly one.
+    items = "from_json(concat('[', value, ']'), 'variant', map('allowSingleQuotes', 'false'))"
+    more = (f"(locate('}}', {trimmed}) < length({trimmed}) AND {looks_object} AND "
+            f"({items} IS NULL OR variant_get({items}, '$[1]', 'variant') IS NOT NULL))")
+    parsed_ok = f"coalesce(m IS NOT NULL AND m.{_CORRUPT} IS NULL AND {looks_object} AND NOT {more}, false)"
     whole = "from_json(value, 'variant', map('allowSingleQuotes', 'false'))"
     whole_obj = f"startswith(schema_of_variant({whole}), 'OBJECT')"
-    json_reason = (f"CASE WHEN {whole} IS NULL THEN 'not_json' "
+    json_reason = (f"CASE WHEN {whole} IS NULL OR {more} THEN 'not_json' "
                    f"WHEN {whole_obj} AND {looks_object} THEN 'bad_type' "
                    f"WHEN {whole_obj} THEN 'not_json' ELSE 'not_object' END")
     text_bad = " OR ".join(_type_check_sql(n, f"schema_of_variant(m.{n})") for n in STRING_MEMBERS)

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from skylane.config import DEFAULT_CONFIG, TrackerConfig
 from skylane.functions.time import micros, minutes_between
@@ -85,6 +86,7 @@ class BatchContext:
 # ---- branches -----------------------------------------------------------------
 
 SEQ_RANGE = 1 << 20
+SEQ_LOG = StructType([StructField("seq", LongType()), StructField("odate", DateType()), StructField("srange", LongType())])
 
 
 def _append_new_by_seq(state: TrackerState, rows: DataFrame, name: str, batch_id: int) -> None:
@@ -98,11 +100,8 @@ def _append_new_by_seq(state: TrackerState, rows: DataFrame, name: str, batch_id
     rows = (rows.withColumn("odate", F.to_date(F.col("observed_at")))
             .withColumn("srange", F.floor(F.col("seq") / F.lit(SEQ_RANGE)).cast("long")))
     parts = rows.select("odate", "srange").distinct()
-    if state.batches(name):
-        seen = (state.spark.read.option("basePath", state.log_dir(name)).parquet(f"{state.log_dir(name)}/batch=*")
-                .where(F.col("batch") != F.lit(batch_id))
-                .join(F.broadcast(parts), ["odate", "srange"], "left_semi").select("seq"))
-        rows = rows.join(seen, "seq", "left_anti")
+    logged = state.read_log(name, SEQ_LOG).where(F.col("batch") != F.lit(batch_id))
+    rows = rows.join(logged.join(parts, ["odate", "srange"], "left_semi").select("seq"), "seq", "left_anti")
     state.write_log(rows, name, batch_id, partition_by=["odate", "srange"])
 
 
@@ -172,14 +171,14 @@ def holding_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> Non
     prior = (state.holding_sessions(before=batch_id).join(reach, keys)
              .where(F.unix_micros("last_seen") >= F.unix_micros("_first") - F.lit(gap_us))
              .select(*keys, F.col("holding_since").alias("_start"), F.col("last_seen").alias("_end"),
-                     F.lit(-1).cast("long").alias("seq"), "callsign", "altitude_m"))
+                     "seq", "callsign", "altitude_m"))
     items = prior.unionByName(new)
     from_ts = items.groupBy(*keys).agg(F.min("_start").alias("from_ts"))
     ses = gap_sessions(items, keys, "_start", "_end", "seq", gap_us, micros(cfg.scan_bucket),
-                       {"callsign": ("last", "callsign"), "altitude_m": ("last", "altitude_m")})
+                       {"callsign": ("last", "callsign"), "altitude_m": ("last", "altitude_m"), "seq": ("last", "seq")})
     out = (ses.select(*keys, F.col("session_start").alias("holding_since"), F.col("session_end").alias("last_seen"),
                       minutes_between(F.col("session_start"), F.col("session_end")).alias("holding_duration_min"),
-                      "callsign", "altitude_m")
+                      "callsign", "altitude_m", "seq")
            .join(from_ts, keys))
     state.write_log(out, "holding_sessions", batch_id)
 

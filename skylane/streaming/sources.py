@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from skylane.sources.schemas import FEED_STATES, POSITION_MESSAGES
 
+OFFSET_BITS = 43  # offsets up to 8.8e12 in each of a million partitions
+
 
 def message_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed feed messages (Parquet files) read as a stream with an explicit schema."""
@@ -19,15 +21,16 @@ def message_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 def message_kafka_stream(spark: SparkSession, servers: str, topic: str, rewind: bool = False) -> DataFrame:
     """Feed messages from a Kafka topic, in the landed-message layout.
 
-    ``observed_at`` is taken from the Kafka record timestamp and ``seq`` from
-    the partition offset, so replays are deterministic. Requires Spark's
+    ``observed_at`` is taken from the Kafka record timestamp. ``seq`` has the
+    partition in its high bits and the offset below, so it is unique and replays
+    are deterministic. Requires Spark's
     Kafka connector on the classpath.
     """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", "earliest" if rewind else "latest")
            .load())
     return raw.select(
-        (F.col("offset") * F.lit(1024) + F.col("partition")).cast("long").alias("seq"),
+        (F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS) + F.col("offset")).alias("seq"),
         F.col("timestamp").alias("observed_at"), F.col("timestamp").alias("received_at"),
         F.col("partition").cast("int").alias("feed_partition"),
         F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"))

@@ -8,7 +8,8 @@ table is a merged view over the stored starting table and the log:
 * airport_metrics   - per key, the row of the latest batch that wrote it;
   ``created_at`` from the stored row if there was one, else the time the
   key was first written;
-* congestion_history - stored rows plus every logged row;
+* congestion_history - stored rows plus, per window, the row of the latest batch
+  that computed it;
 * inbound_aircraft  - per key, the greatest ``(last_seen, source, seq)``;
 * holding_aircraft  - per key, the latest session of the latest batch that
   touched the key, else the stored row;
@@ -47,7 +48,9 @@ class TrackerState:
         w.parquet(self.store.batch_dir(name, batch_id))
 
     def batches(self, name: str) -> list[int]:
-        return sorted(int(c[6:]) for c in self.store._children(self.log_dir(name)) if c.startswith("batch="))
+        """Batches written to the end; a folder without its completion marker is a write that stopped midway."""
+        ids = [int(c[6:]) for c in self.store._children(self.log_dir(name)) if c.startswith("batch=")]
+        return sorted(b for b in ids if self.store.exists(f"{self.store.batch_dir(name, b)}/_SUCCESS"))
 
     def read_log(self, name: str, schema, after: int | None = None, before: int | None = None) -> DataFrame:
         """Logged rows with their ``batch`` id, for batches in (after, before)."""
@@ -57,7 +60,8 @@ class TrackerState:
         if not ids:
             return self.spark.createDataFrame([], full)
         paths = [self.store.batch_dir(name, b) for b in ids]
-        return (self.spark.read.option("basePath", self.log_dir(name)).parquet(*paths)
+        # An explicit schema also reads batches without a row, which leave no files to infer one from.
+        return (self.spark.read.schema(full).option("basePath", self.log_dir(name)).parquet(*paths)
                 .select(*[F.col(f.name).cast(f.dataType) for f in full.fields]))
 
     def _stored(self, name: str, schema) -> DataFrame:
@@ -83,7 +87,7 @@ class TrackerState:
         if self.store.committed("snapshots/_complete", upto):
             return
         end = upto + 1
-        views = {"airport_metrics": self.airport_metrics(end), "congestion_history": self.congestion_history(end),
+        views = {"airport_metrics": self.airport_metrics(end), "congestion_history": self._logged_history(end),
                  "inbound_aircraft": self._inbound_with_seq(end), "holding_sessions": self.holding_sessions(end),
                  "last_reports": self._merged_last_reports(self.last_reports(before=end))}
         for name, df in views.items():
@@ -110,12 +114,19 @@ class TrackerState:
                     .select(*METRIC_COLUMNS, "created_at"))
         return untouched.select(*METRIC_COLUMNS, "created_at").unionByName(replaced)
 
-    def congestion_history(self, before: int | None = None) -> DataFrame:
+    def _logged_history(self, before: int | None = None) -> DataFrame:
+        """Per airport and window end, the row of the latest batch that computed the window."""
         v = self.snapshot_version()
-        old = (self._stored("congestion_history", schemas.CONGESTION_HISTORY) if v is None
-               else self._snapshot("congestion_history", schemas.CONGESTION_HISTORY, v))
-        log = self.read_log("congestion_history", schemas.CONGESTION_HISTORY, after=v, before=before).drop("batch")
-        return old.unionByName(log)
+        rows = self.read_log("congestion_history", schemas.CONGESTION_HISTORY, after=v, before=before)
+        if v is not None:
+            rows = self._snapshot("congestion_history", _HISTORY_LOG, v).unionByName(rows)
+        vals = [c for c in schemas.CONGESTION_HISTORY.fieldNames() if c not in ("airport_icao", "ts")]
+        return (rows.groupBy("airport_icao", "ts").agg(F.max(F.struct("batch", *vals)).alias("r"))
+                .select("airport_icao", "ts", *[f"r.{c}" for c in vals], "r.batch"))
+
+    def congestion_history(self) -> DataFrame:
+        stored = self._stored("congestion_history", schemas.CONGESTION_HISTORY)
+        return stored.unionByName(self._logged_history().drop("batch"))
 
     def _inbound_with_seq(self, before: int | None = None) -> DataFrame:
         v = self.snapshot_version()
@@ -134,7 +145,8 @@ class TrackerState:
 
     def _stored_sessions(self) -> DataFrame:
         """The starting holding rows, as sessions (the bottom layer)."""
-        return self._stored("holding_aircraft", schemas.HOLDING_AIRCRAFT).select(*_SESSION_LOG.fieldNames())
+        return (self._stored("holding_aircraft", schemas.HOLDING_AIRCRAFT).withColumn("seq", F.lit(-1).cast("long"))
+                .select(*_SESSION_LOG.fieldNames()))
 
     def holding_sessions(self, before: int | None = None) -> DataFrame:
         """Valid holding sessions as of the batches before ``before``.
@@ -200,11 +212,12 @@ def _with(schema, *fields):
 
 _METRIC_LOG = _with(StructType([f for f in schemas.AIRPORT_METRICS.fields if f.name != "created_at"]),
                     ("written_at", TimestampType()))
+_HISTORY_LOG = _with(schemas.CONGESTION_HISTORY, ("batch", LongType()))
 _INBOUND_LOG = _with(schemas.INBOUND_AIRCRAFT, ("seq", LongType()))
 _SESSION_LOG = StructType([StructField(n, t, True) for n, t in [
     ("icao24", StringType()), ("airport_icao", StringType()), ("holding_since", TimestampType()),
     ("last_seen", TimestampType()), ("holding_duration_min", schemas.D), ("callsign", StringType()),
-    ("altitude_m", schemas.D)]])
+    ("altitude_m", schemas.D), ("seq", LongType())]])  # seq: of the session's last report
 _SESSION_LOG_FROM = _with(_SESSION_LOG, ("from_ts", TimestampType()))
 _LAST_LOG = StructType([StructField(n, t, True) for n, t in [
     ("airport_icao", StringType()), ("window_start", TimestampType()), ("icao24", StringType()),

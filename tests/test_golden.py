@@ -12,9 +12,9 @@ from skylane.plans import dashboard
 from skylane.sources import schemas
 
 T0 = datetime(2026, 5, 18, 5, 0, 0)
-# made-up airports for the test, in tie-break order
-AIRPORTS = [("LOWW", 48.1103, 16.5697, 0), ("LIMC", 45.6306, 8.7281, 8), ("LIME", 45.6739, 9.7042, 9),
-            ("LIML", 45.4453, 9.2767, 10), ("EDDF", 50.0264, 8.5431, None)]
+# made-up airports for the test; the second and fourth lie 0.25 degrees either side of (41, 5)
+AIRPORTS = [("XQAA", 51.0, 12.0, 2), ("XQBB", 41.0, 4.75, 5), ("XQCC", 41.5, 6.5, 6),
+            ("XQDD", 41.0, 5.25, 7), ("XQEE", 47.0, 2.0, None)]
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +50,7 @@ CLASSIFICATION = [
 def test_classification_table(spark, airports_df):
     objs = []
     for i, (g, baro, geo, rate, _) in enumerate(CLASSIFICATION):
-        o = {"id": f"a{i:05d}", "latitude": 48.1103, "longitude": 16.5697, "onGround": g}
+        o = {"id": f"a{i:05d}", "latitude": 51.0, "longitude": 12.0, "onGround": g}
         if baro is not None:
             o["barometricAltitude"] = baro
         if geo is not None:
@@ -59,7 +59,7 @@ def test_classification_table(spark, airports_df):
             o["verticalRate"] = rate
         objs.append(o)
     # aircraft 12: 0.31473 degrees north, 34.9964 km rounds to 35.00, so not holding
-    objs.append({"id": "a00011", "latitude": 48.1103 + 0.31473, "longitude": 16.5697, "onGround": False,
+    objs.append({"id": "a00011", "latitude": 51.0 + 0.31473, "longitude": 12.0, "onGround": False,
                  "barometricAltitude": 3000, "verticalRate": 0})
     e = enrich.enrich_position_reports(_msgs(spark, objs), airports_df)
     got = {r.seq: (int(r.is_inbound), int(r.is_outbound), int(r.is_arrival), int(r.is_departure),
@@ -77,21 +77,30 @@ def test_classification_table(spark, airports_df):
 
 def test_radius_nearest_and_identity(spark, airports_df):
     objs = [
-        {"id": " 4B1A2C\t", "latitude": 48.1103 + 0.4496, "longitude": 16.5697},   # kept, 49.99 km
-        {"id": None, "latitude": 48.1103 + 0.44968, "longitude": 16.5697},         # dropped, 50.002 km
-        {"id": "", "latitude": 45.55, "longitude": 9.0},                           # LIMC ahead of LIML
-        {"id": "  ", "latitude": 50.0264, "longitude": 8.5431},                    # untracked airport only
-        {"latitude": 45.55, "longitude": 9.0, "callsign": "   "},
+        {"id": " 4B1A2C\t", "latitude": 51.0 + 0.4496, "longitude": 12.0},   # kept, 49.99 km
+        {"id": None, "latitude": 51.0 + 0.44968, "longitude": 12.0},         # dropped, 50.002 km
+        {"id": "", "latitude": 41.0, "longitude": 5.0},                           # as far from XQDD, which comes later
+        {"id": "  ", "latitude": 47.0, "longitude": 2.0},                    # untracked airport only
+        {"latitude": 41.0, "longitude": 5.0, "callsign": "   "},
     ]
     got = {r.seq: r for r in enrich.enrich_position_reports(_msgs(spark, objs), airports_df).collect()}
     assert set(got) == {0, 2, 4}
     assert (got[0].icao24, got[0].distance_km) == ("4b1a2c", 49.99)
-    assert (got[2].icao24, got[2].airport_icao, got[2].distance_km) == ("unknown", "LIMC", 22.98)
+    assert (got[2].icao24, got[2].airport_icao, got[2].distance_km) == ("unknown", "XQBB", 20.98)
     assert got[4].icao24 == "unknown" and got[4].callsign is None
     p = {r.seq: r for r in parse.parse_position_messages(_msgs(spark, objs)).collect()}
     assert p[3].icao24 == ""
 
 
+def test_text_after_the_object_is_not_json(spark):
+    # made-up corrupt feed messages, and two sound ones with inner braces
+    o = '{"latitude": 1, "longitude": 2}'
+    vals = [o + "}", f"{o} {o}", f"{o},{o}", f"{o},null}}", f" {o}\n", '{"latitude": 1, "longitude": 2, "x": {"y": "}"}}']
+    msgs = _msgs(spark, vals)
+    assert {r.seq: r.reason for r in parse.quarantine_corrupt_messages(msgs).collect()} == dict.fromkeys(range(4), "not_json")
+    assert {r.seq for r in parse.parse_position_messages(msgs).collect()} == {4, 5}
+
+
 def test_corrupt_messages(spark):
     # made-up corrupt feed messages
     vals = ['{bad', '{"latitude": 1.0}', 'null', '[1]', '"state"', '{"id": 15771075, "latitude": 1, "longitude": 1}',
@@ -108,7 +117,7 @@ def test_corrupt_messages(spark):
 
 def _enriched_rows(spark, rows):
     """rows: (seq, seconds after T0, icao24, holding, on_ground)."""
-    data = [(s, T0 + timedelta(seconds=t), i, None, "LOWW", 1.0, 48.1, 16.5, 2000.0, 100.0, 0.0, g, 0.0,
+    data = [(s, T0 + timedelta(seconds=t), i, None, "XQAA", 1.0, 48.1, 16.5, 2000.0, 100.0, 0.0, g, 0.0,
              False, False, False, False, h, 0) for s, t, i, h, g in rows]
     return spark.createDataFrame(data, schemas.ENRICHED_REPORTS)
 
@@ -133,9 +142,9 @@ def test_window_edges_and_last_report(spark):
 
 
 def test_upserts(spark):
-    stored = spark.createDataFrame([("LOWW", T0, T0 + timedelta(minutes=1), 1, 1, 1, 1, 1, 1, 10.0, None)],
+    stored = spark.createDataFrame([("XQAA", T0, T0 + timedelta(minutes=1), 1, 1, 1, 1, 1, 1, 10.0, None)],
                                    schemas.AIRPORT_METRICS)
-    new = spark.createDataFrame([("LOWW", T0, T0 + timedelta(minutes=1), 0, 0, 0, 0, 0, 0, 4.0)],
+    new = spark.createDataFrame([("XQAA", T0, T0 + timedelta(minutes=1), 0, 0, 0, 0, 0, 0, 4.0)],
                                 "airport_icao string, window_start timestamp, window_end timestamp, "
                                 "inbound_count int, outbound_count int, arrivals int, departures int, "
                                 "holding_count int, runway_load int, congestion_score double")

@@ -60,14 +60,26 @@ def test_stream_metrics_equal_batch_upsert(spark, odd, streamed):
 
 
 def test_stream_history_equals_batch_append(spark, odd, streamed):
-    t, state, _ = streamed
-    hist = state.congestion_history()
-    stored = t.congestion_history
-    new = hist.exceptAll(stored)
-    # every written window result appears at least once, stamped with its window end
-    batch = Q.airport_window_metrics(spark, odd).select("airport_icao", F.col("window_end").alias("ts"))
-    assert batch.exceptAll(new.select("airport_icao", "ts").distinct()).count() == 0
-    assert new.select("airport_icao", "ts").distinct().exceptAll(batch).count() == 0
+    _, state, _ = streamed
+    assert _rows(state.congestion_history()) == _rows(Q.append_congestion_history(spark, odd))
+
+
+def test_batches_without_rows_and_unfinished_writes_do_not_stop_the_stream(spark, odd):
+    t = Tables(spark, odd)
+    work = f"{checkpoint_dir(spark)}/test-empty-{uuid.uuid4().hex}"
+    # made-up first batch: one clean report far from every airport
+    clean = t.position_messages.limit(1).withColumn("value", F.lit('{"id": "a", "latitude": 0, "longitude": 0}')).withColumn(
+        "seq", F.lit(-5).cast("long"))
+    clean.coalesce(1).write.parquet(f"{work}/landing/chunk=0000")
+    state, run = TrackerState(spark, f"{work}/tables"), jobs.StreamRun(checkpoint=f"{work}/checkpoint")
+    jobs.run_tracker(message_file_stream(spark, f"{work}/landing/*", 1), t.airports, state, run)
+    # a write of the second batch that was cut off: a folder without a completion marker
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{state.store.batch_dir('quarantine', 1)}/odate=2026-05-18/srange=0")
+    t.position_messages.coalesce(1).write.parquet(f"{work}/landing/chunk=0001")
+    jobs.run_tracker(message_file_stream(spark, f"{work}/landing/*", 1), t.airports, state, run)
+    assert _rows(jobs.report_table(state)) == _rows(Q.enrich_position_reports(spark, odd))
+    assert _rows(jobs.quarantine_table(state)) == _rows(Q.quarantine_corrupt_messages(spark, odd))
 
 
 def test_stream_inbound_and_holding_equal_batch(spark, odd, streamed):
@@ -138,6 +150,23 @@ def test_late_report_bridges_holding_sessions(spark):
     assert got["zzz"] == (t0, t0 + timedelta(minutes=7), 7.5)
 
 
+def test_equal_times_keep_the_higher_sequence_number(spark):
+    from datetime import datetime
+
+    from skylane.sources import schemas
+    at = datetime(2026, 5, 18, 6)
+
+    def report(seq, callsign):   # made-up reports of one moment
+        return _Ctx(spark.createDataFrame(
+            [(seq, at, "unknown", callsign, "XQAA", 10.0, 48.1, 16.5, 2000.0, 100.0, 0.0, False, 0.0, False, False, False,
+              False, True, 0)], schemas.ENRICHED_REPORTS))
+
+    state = TrackerState(spark, f"{checkpoint_dir(spark)}/test-tie-{uuid.uuid4().hex}")
+    jobs.holding_branch(report(9, "RIGHT"), state, 0)
+    jobs.holding_branch(report(3, "LATE"), state, 1)
+    assert [r.callsign for r in state.holding_aircraft().collect()] == ["RIGHT"]
+
+
 def test_publish_stream_equals_batch_and_replays_once(spark, odd):
     import json
 
