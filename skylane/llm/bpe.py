@@ -17,7 +17,7 @@ encoded alike. Columns besides the id and the text are not read.
 
 from __future__ import annotations
 
-from itertools import islice
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,8 @@ from skylane.llm import textarrays as T
 
 _MARK = "\x01"
 CHUNK_BITS = 11             # a chunk has about 2 ** 11 bytes
-CHUNK_CACHE = 40_000_000    # bytes of chunks, with their tokens, that a task keeps
-WORD_CACHE = 900_000        # encoded words that a task keeps
+CHUNK_CACHE = 16_000_000    # bytes of chunks, with their tokens, that a task keeps
+WORD_CACHE = 250_000        # encoded words that a task keeps
 _coders: dict[str, tuple["Encoder", "Decoder"]] = {}
 
 
@@ -49,6 +49,8 @@ class Encoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # A task has one core, and each further thread would hold memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
@@ -67,9 +69,8 @@ class Encoder:
         """Encode the words that aren't cached, hundreds in one text with a mark between them."""
         new = [w for w in words if w not in self.ids]
         if len(self.ids) + len(new) > WORD_CACHE:
-            for w in list(islice(self.ids, len(self.ids) // 2)):
-                del self.ids[w]
-            new = [w for w in words if w not in self.ids]
+            self.ids.clear()   # all at once: scattered survivors would keep the memory from being returned
+            new = list(words)
         mark = _MARK.encode()
         alone = [w for w in new if mark in w] if len(self.mark) == 1 else new
         for w in alone:
@@ -163,8 +164,9 @@ class Decoder:
                                            pa.py_buffer(self.bytes[at]))
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``ids`` (array of int) and ``decoded`` for each document.
+def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
+                      decode: bool = True) -> DataFrame:
+    """``ids`` (array of int) and, with ``decode``, their text as ``decoded`` for each document.
 
     ``tokenizer`` is the path of a tokenizer's JSON file, present on every worker. The
     result equals encoding each whole text without special tokens, and decoding that.
@@ -177,14 +179,14 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
             _coders[tokenizer] = encoder, Decoder(encoder.tokenizer)
         encoder, decoder = _coders[tokenizer]
         for batch in batches:
-            for b in T.blocks(batch.column(1)):
+            for b in T.blocks(batch.column(1), 1 << 20):
                 docs_ids = encoder.encode(b)
                 ends = np.cumsum([0, *map(len, docs_ids)]) // 4
                 ids = np.frombuffer(b"".join(docs_ids), "<i4")
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(b.first, len(b)),
                      pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids)),
-                     decoder.decode(ids, ends)], ["id", "ids", "decoded"])
+                     *([decoder.decode(ids, ends)] if decode else [])], ["id", "ids", "decoded"][:3 if decode else 2])
 
     kind = slim.schema["id"].dataType.simpleString()
-    return slim.mapInArrow(run, f"id {kind}, ids array<int>, decoded string").withColumnRenamed("id", id_col)
+    return slim.mapInArrow(run, f"id {kind}, ids array<int>" + ", decoded string" * decode).withColumnRenamed("id", id_col)
