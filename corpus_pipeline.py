@@ -47,9 +47,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token numbers of each document."""
+    """Token numbers of each document, and the text they decode to."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe.encode_and_decode(docs, tokenizer).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
+    return bpe.encode_and_decode(docs, tokenizer).select(
+        "doc_id", F.size("ids").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [
