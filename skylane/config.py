@@ -54,8 +54,8 @@ class TrackerConfig:
     # a literal per-airport expression is used up to this many tracked
     # airports; beyond it the nearest-airport search switches to a grid join
     max_literal_airports: int = 24
-    # time bucket used to split long per-key scans (sessions, lateness)
-    scan_bucket: timedelta = timedelta(hours=1)
+    # time bucket used to split scans that compare consecutive reports of a key
+    scan_bucket: timedelta = timedelta(minutes=1)
 
 
 DEFAULT_CONFIG = TrackerConfig()

@@ -76,16 +76,16 @@ def unregistered_aircraft(enriched: DataFrame, metadata: DataFrame) -> DataFrame
 
 
 def aircraft_activity_summary(enriched: DataFrame) -> DataFrame:
-    per_airport = (enriched.groupBy("icao24", "airport_icao")
-                   .agg(F.count_distinct("seq").alias("reports"),
-                        F.min("observed_at").alias("first_seen"), F.max("observed_at").alias("last_seen"),
-                        F.collect_set("callsign").alias("callsigns"),
-                        F.max("altitude_m").alias("max_altitude_m")))
-    return (per_airport.groupBy("icao24")
+    """One row per aircraft. Callsigns are grouped first, so no sets of them are built per report."""
+    per_callsign = (enriched.groupBy("icao24", "airport_icao", "callsign")
+                    .agg(F.count_distinct("seq").alias("reports"),
+                         F.min("observed_at").alias("first_seen"), F.max("observed_at").alias("last_seen"),
+                         F.max("altitude_m").alias("max_altitude_m")))
+    return (per_callsign.groupBy("icao24")
             .agg(F.sum("reports").cast("long").alias("reports"),
                  F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-                 F.count(F.lit(1)).alias("airports"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("callsigns")))).alias("callsigns"),
+                 F.size(F.collect_set("airport_icao")).cast("long").alias("airports"),
+                 F.array_sort(F.collect_set("callsign")).alias("callsigns"),
                  F.max("max_altitude_m").alias("max_altitude_m")))
 
 
@@ -187,17 +187,10 @@ def congestion_alerts(metrics: DataFrame, bucket: timedelta = timedelta(days=1))
 def repeated_reports(messages: DataFrame) -> DataFrame:
     """The same position text and observation time under several sequence numbers.
 
-    Grouping on the full text would shuffle the whole feed. Instead rows are
-    grouped on a 64-bit hash of the text first (a few bytes per row); only
-    groups with two or more sequence numbers come back for an exact check on
-    the text itself, so hash collisions cannot merge different texts.
+    One pass, grouped on the text's SHA-256, so that the texts themselves are not shuffled.
     """
-    slim = messages.select("seq", "observed_at", "msg_key", F.xxhash64("value").alias("_h"))
-    cand = (slim.groupBy("observed_at", "_h").agg(F.count_distinct("seq").alias("_n"))
-            .where(F.col("_n") >= 2).select("observed_at", "_h"))
-    rows = (messages.withColumn("_h", F.xxhash64("value"))
-            .join(cand, ["observed_at", "_h"], "left_semi"))
-    g = (rows.groupBy("observed_at", "_h", "value")
+    text = F.sha2(F.col("value").cast("binary"), 256).alias("_text")
+    g = (messages.groupBy("observed_at", text)
          .agg(F.min(F.struct("seq", "msg_key")).alias("first"),
               F.count_distinct("seq").alias("n_seq"), F.count(F.lit(1)).alias("n_rows")))
     return (g.where(F.col("n_seq") >= 2)

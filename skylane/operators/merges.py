@@ -80,7 +80,7 @@ def upsert_holding_aircraft(stored: DataFrame, holding_reports: DataFrame,
     touched = new.select(*STATE_KEYS).distinct()
     old_touched = old.join(touched, STATE_KEYS, "left_semi")
     sessions = gap_sessions(old_touched.unionByName(new), STATE_KEYS, "_start", "_end", "seq",
-                            micros(cfg.holding_gap), micros(cfg.scan_bucket),
+                            micros(cfg.holding_gap),
                             {"callsign": ("last", "callsign"), "altitude_m": ("last", "altitude_m")})
     latest = (sessions.groupBy(*STATE_KEYS)
               .agg(F.max(F.struct("session_start", "session_end", "callsign", "altitude_m")).alias("r"))

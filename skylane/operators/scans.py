@@ -7,8 +7,8 @@ scan inside ``(key, bucket)`` partitions, and stitch the buckets together
 through small per-bucket summaries:
 
 * ``gap_sessions``   - sessions split where the gap between consecutive
-  items exceeds a limit (phase 1 builds partial sessions per bucket,
-  phase 2 merges partial sessions, which are few even for a hot key);
+  items exceeds a limit (one partial session for each bucket as long as the
+  limit, then merged; these are few even for a hot key);
 * ``with_previous``  - values of the previous row in order (the first
   row of a bucket takes the last row of the nearest earlier bucket);
 * ``trailing_range`` - a trailing time-range window, with the rows that
@@ -26,7 +26,7 @@ def bucket_of(ts: Column, width_us: int) -> Column:
 
 
 def gap_sessions(items: DataFrame, keys: list[str], start: str, end: str, order_tiebreak: str,
-                 gap_us: int, bucket_us: int, aggs: dict[str, tuple[str, str]]) -> DataFrame:
+                 gap_us: int, aggs: dict[str, tuple[str, str]]) -> DataFrame:
     """Merge items (points or intervals) into gap-separated sessions.
 
     ``items`` has ``keys``, an item ``start`` and ``end`` timestamp (equal
@@ -37,18 +37,14 @@ def gap_sessions(items: DataFrame, keys: list[str], start: str, end: str, order_
     ``bool_or``, ``sum`` or ``last`` (the value of the item with the
     greatest ``(end, order_tiebreak)``).
 
+    Items that start in the same bucket of ``gap_us`` always belong together, so
+    the first phase is a plain aggregate, which Spark begins before the shuffle.
+
     Returns ``keys``, ``session_start``, ``session_end`` and the aggregates.
     """
     k = list(keys)
-    s_us, e_us = F.unix_micros(F.col(start)), F.unix_micros(F.col(end))
-    df = items.withColumn("_b", bucket_of(F.col(start), bucket_us)) \
-              .withColumn("_s", s_us).withColumn("_e", e_us)
-    # phase 1: partial sessions inside (key, bucket)
-    w = Window.partitionBy(*k, "_b").orderBy("_s", "_e", order_tiebreak)
-    prev_end = F.max("_e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    df = df.withColumn("_new", F.when(prev_end.isNull() | (F.col("_s") - prev_end > F.lit(gap_us)), 1)
-                       .otherwise(0))
-    df = df.withColumn("_lsid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    df = (items.withColumn("_b", bucket_of(F.col(start), gap_us))
+          .withColumn("_s", F.unix_micros(F.col(start))).withColumn("_e", F.unix_micros(F.col(end))))
 
     def partial(kind: str, col: str, name: str):
         if kind == "count":
@@ -65,11 +61,11 @@ def gap_sessions(items: DataFrame, keys: list[str], start: str, end: str, order_
             return F.max(F.struct(F.col("_e"), F.col(order_tiebreak), F.col(col).alias("v"))).alias(name)
         raise ValueError(kind)
 
-    p = (df.groupBy(*k, "_b", "_lsid")
+    p = (df.groupBy(*k, "_b")
          .agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"),
               *[partial(kind, col, name) for name, (kind, col) in aggs.items()]))
-    # phase 2: merge partial sessions across buckets
-    w2 = Window.partitionBy(*k).orderBy("_s", "_e", "_b", "_lsid")
+    # merge partial sessions across buckets
+    w2 = Window.partitionBy(*k).orderBy("_s", "_e", "_b")
     prev2 = F.max("_e").over(w2.rowsBetween(Window.unboundedPreceding, -1))
     p = p.withColumn("_new", F.when(prev2.isNull() | (F.col("_s") - prev2 > F.lit(gap_us)), 1).otherwise(0))
     p = p.withColumn("_sid", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))

@@ -44,7 +44,7 @@ def holding_sessions(enriched: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG) -
     rows = enriched.where("is_holding").select("icao24", "airport_icao", "observed_at", "seq",
                                                "callsign", "altitude_m")
     s = gap_sessions(rows.withColumn("_end", F.col("observed_at")), ["icao24", "airport_icao"],
-                     "observed_at", "_end", "seq", micros(cfg.holding_gap), micros(cfg.scan_bucket),
+                     "observed_at", "_end", "seq", micros(cfg.holding_gap),
                      {"reports": ("count", "seq"), "callsign": ("last", "callsign"),
                       "altitude_m": ("last", "altitude_m")})
     return s.select("icao24", "airport_icao",
@@ -72,7 +72,7 @@ def airport_visits(enriched: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG) ->
     rows = enriched.select("icao24", "airport_icao", "observed_at", "seq", "altitude_m",
                            "on_ground", "is_holding")
     s = gap_sessions(rows.withColumn("_end", F.col("observed_at")), ["icao24", "airport_icao"],
-                     "observed_at", "_end", "seq", micros(cfg.visit_gap), micros(cfg.scan_bucket),
+                     "observed_at", "_end", "seq", micros(cfg.visit_gap),
                      {"reports": ("count", "seq"), "min_altitude_m": ("min", "altitude_m"),
                       "touched_ground": ("bool_or", "on_ground"), "held": ("bool_or", "is_holding")})
     return s.select("icao24", "airport_icao", F.col("session_start").alias("first_seen"),

@@ -174,7 +174,7 @@ def holding_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> Non
                      "seq", "callsign", "altitude_m"))
     items = prior.unionByName(new)
     from_ts = items.groupBy(*keys).agg(F.min("_start").alias("from_ts"))
-    ses = gap_sessions(items, keys, "_start", "_end", "seq", gap_us, micros(cfg.scan_bucket),
+    ses = gap_sessions(items, keys, "_start", "_end", "seq", gap_us,
                        {"callsign": ("last", "callsign"), "altitude_m": ("last", "altitude_m"), "seq": ("last", "seq")})
     out = (ses.select(*keys, F.col("session_start").alias("holding_since"), F.col("session_end").alias("last_seen"),
                       minutes_between(F.col("session_start"), F.col("session_end")).alias("holding_duration_min"),

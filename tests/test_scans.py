@@ -27,10 +27,10 @@ def points(spark):
     return rows, spark.createDataFrame(rows, "k string, ts timestamp, seq long, flag boolean, v double")
 
 
-def test_gap_sessions_small_buckets(points):
+def test_gap_sessions(points):
     rows, df = points
     got = {(r.k, r.session_start): (r.session_end, r.n, r.last_v) for r in gap_sessions(
-        df.withColumn("te", F.col("ts")), ["k"], "ts", "te", "seq", 3 * MIN, 2 * MIN,
+        df.withColumn("te", F.col("ts")), ["k"], "ts", "te", "seq", 3 * MIN,
         {"n": ("count", "seq"), "last_v": ("last", "v")}).collect()}
     exp = {}
     by = collections.defaultdict(list)
