@@ -28,24 +28,23 @@ def token_counts(spark: SparkSession, path: str, separator: int, width: int = 2,
     """
     if block % width:
         raise ValueError("a block must hold whole tokens")
-    last = F.greatest(F.ceil(F.length("content") / block) - 1, F.lit(0)).cast("int")
-    cut = F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(F.col("content"), i * block + 1, F.lit(block)))
-    parts = (spark.read.format("binaryFile").load(path).where("length > 0")
-             .select(F.col("path").alias("file"), F.posexplode(cut).alias("block", "data")))
+    # Nothing stands between the scan and the search: each step there would copy whole files.
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
     kind = np.dtype(f"<u{width}")
 
     def search(batches):
         for batch in batches:
             for i in range(batch.num_rows):
-                data = np.frombuffer(batch.column(2)[i].as_buffer(), np.uint8)
-                tokens = data[:len(data) // width * width].view(kind)
-                begin = batch.column(1)[i].as_py() * (block // width)
-                at = np.flatnonzero(tokens == separator) + begin
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, 1), batch.column(1).slice(i, 1), pa.array([begin + len(tokens)], pa.int64()),
-                     pa.array([at], pa.list_(pa.int64()))], ["file", "block", "upto", "ends"])
-
-    found = parts.mapInArrow(search, "file string, block int, upto long, ends array<long>")
+                data = batch.column(1)[i].as_buffer()
+                tokens = np.frombuffer(data, kind, data.size // width)
+                for n, begin in enumerate(range(0, len(tokens), block // width)):
+                    part = tokens[begin:begin + block // width]
+                    at = np.flatnonzero(part == separator) + begin
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(i, 1), pa.array([n], pa.int32()), pa.array([begin + len(part)], pa.int64()),
+                         pa.array([at], pa.list_(pa.int64()))], ["file", "block", "upto", "ends"])
+
+    found = files.mapInArrow(search, "file string, block int, upto long, ends array<long>")
     order = Window.partitionBy("file").orderBy("block")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     scanned = found.select(
