@@ -127,6 +127,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return _once(df, reason=F.expr(_reason_sql()))
 
 
+def without_usable_text(decoded: DataFrame) -> DataFrame:
+    """Decoded messages fit for caching: only corrupt ones keep their text."""
+    return decoded.select("seq", "observed_at", "m", "reason",
+                          F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
+
+
+def corrupt_messages(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("reason").isNotNull()).select("seq", "observed_at", "reason", "value")
+
+
 def _num(member: str) -> Column:
     return F.col(f"m.{member}")
 
@@ -179,9 +189,7 @@ def parse_position_messages(messages: DataFrame, dedupe: bool = True) -> DataFra
 
 def quarantine_corrupt_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Messages that cannot be read as a report, with the reason."""
-    out = (decode_messages(messages.select("seq", "observed_at", "value"))
-           .where(F.col("reason").isNotNull())
-           .select("seq", "observed_at", "reason", "value"))
+    out = corrupt_messages(decode_messages(messages.select("seq", "observed_at", "value")))
     return out.distinct() if dedupe else out
 
 

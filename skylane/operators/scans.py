@@ -150,11 +150,12 @@ def running_last(rows: DataFrame, keys: list[str], order: list[str], markers: di
     such row exists. Computed inside ``(key, bucket)`` partitions, with the
     value carried over from earlier buckets through a one-row-per-bucket
     summary, so a busy key is never scanned by one task. ``bucket`` must be
-    non-decreasing in ``order``.
+    non-decreasing in ``order``. Exact repeated rows are removed; as that needs
+    all columns, rows and summary share one shuffle.
     """
     k = list(keys)
     ts = order[0]
-    df = rows.withColumn("_b", bucket).repartition(*k, "_b")
+    df = rows.withColumn("_b", bucket).repartition(*k, "_b").distinct()
     for name, cond in markers.items():
         df = df.withColumn(f"_m_{name}", F.when(cond, F.col(ts)))
     w = Window.partitionBy(*k, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -245,8 +245,7 @@ def go_arounds(enriched: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG,
             & (F.col("climb_at").isNull() | (F.col("climb_at") < F.col("low_at"))))
     return (marked.where(cond)
             .select("seq", "icao24", "airport_icao", "low_at", F.col("observed_at").alias("climb_at"),
-                    "altitude_m")
-            .distinct())
+                    "altitude_m"))
 
 
 GO_AROUNDS_SQL = f"""

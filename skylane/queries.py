@@ -1,8 +1,9 @@
 """Entry points: one function per query, each taking (spark, data_dir).
 
 ``data_dir`` is a folder holding the tracker's tables as
-``<name>.parquet``. Every function returns a lazy DataFrame over those
-tables; nothing is collected.
+``<name>.parquet``. Every function returns a DataFrame over those tables or,
+where the job stores its results, over the tables it wrote. Only the tracked
+airports reach the driver, to be written into the plan.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from skylane.operators import (analytics, approx, catchments, enrich, feed, merg
                                tracking, windows)
 from skylane.plans import dashboard
 from skylane.session import fresh_work_dir
+from skylane.sinks.ingest import store_reports
 from skylane.sinks.store import TableStore
 from skylane.sources import schemas
 from skylane.sources.tables import Tables
@@ -39,14 +41,22 @@ def assign_nearest_airport(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_position_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest job: stores usable reports and corrupt messages, and returns the stored reports."""
     t = _t(spark, data_dir)
-    return enrich.enrich_position_reports(t.position_messages, t.airports)
+    store = TableStore(spark, fresh_work_dir(spark, "enrich_position_reports"))
+    return store_reports(t.position_messages, t.airports, store)[0]
 
 
 def _enriched(t: Tables, dedupe: bool = False) -> DataFrame:
     return enrich.enrich_position_reports(t.position_messages, t.airports, dedupe=dedupe)
 
 
+def _stored_once(store: TableStore, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written and read back, for results used several times: the feed is parsed once."""
+    store.write_version(df, name, 1)
+    return store.read(name, df.schema)
+
+
 # ---- windows ----------------------------------------------------------------
 
 def last_report_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +144,11 @@ def landings_and_takeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_inbound_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted/rejected inbound rows; rejected rows are also written to quarantine."""
     t = _t(spark, data_dir)
-    checked = tracking.validate_inbound_rows(_enriched(t, dedupe=True).where("is_inbound"), t.airports)
-    out = checked.select("seq", "icao24", "airport_icao", "accepted", "reason")
-    work = fresh_work_dir(spark, "validate_inbound_rows")
-    out.where(~F.col("accepted")).write.parquet(f"{work}/inbound_rejects")
+    store = TableStore(spark, fresh_work_dir(spark, "validate_inbound_rows"))
+    checked = tracking.validate_inbound_rows(_enriched(t).where("is_inbound"), t.airports)
+    out = _stored_once(store, checked.select("seq", "icao24", "airport_icao", "accepted", "reason").distinct(),
+                       "inbound_checks")
+    store.write_version(out.where("NOT accepted"), "inbound_rejects", 1)
     return out
 
 
@@ -242,10 +253,9 @@ def publish_state_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_airport_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    merged = merges.upsert_airport_metrics(t.airport_metrics,
-                                           windows.airport_window_metrics(_enriched(t)))
     store = TableStore(spark, fresh_work_dir(spark, "upsert_airport_metrics"))
-    store.write_version(merged, "airport_metrics", 1)
+    new = _stored_once(store, windows.airport_window_metrics(_enriched(t)), "new_windows")
+    store.write_version(merges.upsert_airport_metrics(t.airport_metrics, new), "airport_metrics", 1)
     return store.read("airport_metrics", schemas.AIRPORT_METRICS)
 
 
@@ -258,28 +268,24 @@ def append_congestion_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                 schemas.CONGESTION_HISTORY))
 
 
-def _accepted_inbound(t: Tables) -> DataFrame:
-    checked = tracking.validate_inbound_rows(_enriched(t).where("is_inbound"), t.airports)
-    return checked.where("accepted").drop("reason", "accepted", "_code")
-
-
 def upsert_inbound_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    work = fresh_work_dir(spark, "upsert_inbound_aircraft")
-    checked = tracking.validate_inbound_rows(_enriched(t, dedupe=True).where("is_inbound"), t.airports)
-    checked.where(~F.col("accepted")).select("seq", "icao24", "airport_icao", "reason") \
-        .write.parquet(f"{work}/inbound_rejects")
-    merged = merges.upsert_inbound_aircraft(t.inbound_aircraft, tracking.inbound_latest(_accepted_inbound(t)))
-    store = TableStore(spark, work)
-    store.write_version(merged, "inbound_aircraft", 1)
+    store = TableStore(spark, fresh_work_dir(spark, "upsert_inbound_aircraft"))
+    checked = _stored_once(store, tracking.validate_inbound_rows(_enriched(t).where("is_inbound"), t.airports),
+                           "inbound_checks")
+    store.write_version(checked.where("NOT accepted").select("seq", "icao24", "airport_icao", "reason").distinct(),
+                        "inbound_rejects", 1)
+    latest = tracking.inbound_latest(checked.where("accepted"))
+    store.write_version(merges.upsert_inbound_aircraft(t.inbound_aircraft, latest), "inbound_aircraft", 1)
     return store.read("inbound_aircraft", schemas.INBOUND_AIRCRAFT)
 
 
 def upsert_holding_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    merged = merges.upsert_holding_aircraft(t.holding_aircraft, _enriched(t).where("is_holding"))
     store = TableStore(spark, fresh_work_dir(spark, "upsert_holding_aircraft"))
-    store.write_version(merged, "holding_aircraft", 1)
+    new = _stored_once(store, _enriched(t).where("is_holding").select(
+        "icao24", "airport_icao", "observed_at", "seq", "callsign", "altitude_m"), "holding_reports")
+    store.write_version(merges.upsert_holding_aircraft(t.holding_aircraft, new), "holding_aircraft", 1)
     return store.read("holding_aircraft", schemas.HOLDING_AIRCRAFT)
 
 

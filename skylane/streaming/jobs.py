@@ -58,18 +58,15 @@ class BatchContext:
     """
 
     def __init__(self, batch: DataFrame, airports, airport_codes: DataFrame, cfg: TrackerConfig):
-        decoded = parse.decode_messages(batch.select("seq", "observed_at", "value"))
-        self.decoded = decoded.select(
-            "seq", "observed_at", "m", "reason",
-            F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")).persist()
+        self.decoded = parse.without_usable_text(
+            parse.decode_messages(batch.select("seq", "observed_at", "value"))).persist()
         self.airports = airports
         self.airport_codes = airport_codes
         self.cfg = cfg
         self._enriched = None
 
     def quarantine(self) -> DataFrame:
-        return (self.decoded.where(F.col("reason").isNotNull())
-                .select("seq", "observed_at", "reason", "value").distinct())
+        return parse.corrupt_messages(self.decoded).distinct()
 
     def enriched(self) -> DataFrame:
         if self._enriched is None:
@@ -119,7 +116,8 @@ def metrics_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> Non
                   .withColumn("wdate", F.to_date("window_start")).persist())
     try:
         touched = batch_last.select("airport_icao", "window_start").distinct()
-        dates = batch_last.select("wdate").distinct()
+        # As literals, the batch's few calendar days prune the snapshot's folders.
+        dates = [r.wdate for r in batch_last.select("wdate").distinct().collect()]
         keys = ["airport_icao", "window_start", "icao24"]
         prior = (state.last_reports(dates, before=batch_id)
                  .join(touched, ["airport_icao", "window_start"], "left_semi"))
@@ -207,14 +205,14 @@ def run_branches(ctx: BatchContext, state: TrackerState, batch_id: int, steps) -
 def run_tracker(messages: DataFrame, airports: DataFrame, state: TrackerState, run: StreamRun,
                 branches=("quarantine", "reports", "metrics", "inbound", "holding"),
                 cfg: TrackerConfig = DEFAULT_CONFIG, arrival_time: bool = False,
-                compact_every: int | None = None):
+                compact_every: int | None = 20):
     """Consume a message stream and keep the chosen result tables current.
 
     With ``arrival_time`` each message is stamped with the time it is
     processed (constant within a micro-batch), so windows follow the wall
     clock as a processing-time deployment does; replays then differ.
-    With ``compact_every`` the state is folded into snapshots after every
-    that many batches, so reads never scan an ever-growing log.
+    The state is folded into snapshots after every ``compact_every`` batches, so
+    reads never scan an ever-growing log; None keeps logs only.
     """
     if arrival_time:
         messages = messages.withColumn("observed_at", F.current_timestamp())

@@ -19,6 +19,8 @@ table is a merged view over the stored starting table and the log:
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType, StructField,
@@ -47,16 +49,20 @@ class TrackerState:
             w = w.partitionBy(*partition_by)
         w.parquet(self.store.batch_dir(name, batch_id))
 
-    def batches(self, name: str) -> list[int]:
-        """Batches written to the end; a folder without its completion marker is a write that stopped midway."""
+    def batches(self, name: str, after: int | None = None, before: int | None = None) -> list[int]:
+        """Batches in (after, before) written to the end.
+
+        A folder without its completion marker is a write that stopped midway. Markers of batches that a
+        snapshot covers aren't looked up.
+        """
         ids = [int(c[6:]) for c in self.store._children(self.log_dir(name)) if c.startswith("batch=")]
-        return sorted(b for b in ids if self.store.exists(f"{self.store.batch_dir(name, b)}/_SUCCESS"))
+        return sorted(b for b in ids if (after is None or b > after) and (before is None or b < before)
+                      and self.store.exists(f"{self.store.batch_dir(name, b)}/_SUCCESS"))
 
     def read_log(self, name: str, schema, after: int | None = None, before: int | None = None) -> DataFrame:
         """Logged rows with their ``batch`` id, for batches in (after, before)."""
         full = StructType(list(schema.fields) + [StructField("batch", LongType(), True)])
-        ids = [b for b in self.batches(name)
-               if (after is None or b > after) and (before is None or b < before)]
+        ids = self.batches(name, after, before)
         if not ids:
             return self.spark.createDataFrame([], full)
         paths = [self.store.batch_dir(name, b) for b in ids]
@@ -83,15 +89,20 @@ class TrackerState:
         Each table's snapshot is a new version folder; the snapshot counts
         only once its completion marker is written, so a crash mid-way
         leaves the previous snapshot in force. Log folders are left in place.
+        Last reports, the largest table, are kept by date: a version holds only
+        the dates that the folded batches touched.
         """
         if self.store.committed("snapshots/_complete", upto):
             return
         end = upto + 1
+        touched = [r.wdate for r in self.read_log("last_reports", _LAST_LOG, after=self.snapshot_version(), before=end)
+                   .select("wdate").distinct().collect()]
         views = {"airport_metrics": self.airport_metrics(end), "congestion_history": self._logged_history(end),
-                 "inbound_aircraft": self._inbound_with_seq(end), "holding_sessions": self.holding_sessions(end),
-                 "last_reports": self._merged_last_reports(self.last_reports(before=end))}
+                 "inbound_aircraft": self._inbound_with_seq(end), "holding_sessions": self.holding_sessions(end)}
         for name, df in views.items():
             self.store.write_version(df, f"snapshots/{name}", upto)
+        self.store.write_version(self._merged_last_reports(self.last_reports(touched, before=end)),
+                                 "snapshots/last_reports", upto, partition_by=["wdate"])
         self.store.write_version(self.spark.range(0).select(F.lit(upto).alias("upto")), "snapshots/_complete", upto)
 
     # -- current tables ----------------------------------------------------
@@ -187,16 +198,27 @@ class TrackerState:
                           "r.holding_duration_min", "r.last_seen"))
         return latest.select(*HOLDING_COLUMNS)
 
-    def last_reports(self, dates: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """Logged last reports (not yet merged) of the batches before ``before``."""
+    def last_reports(self, dates: list[date] | None = None, before: int | None = None) -> DataFrame:
+        """Logged last reports (not yet merged) of the given window dates, from the batches before ``before``."""
         v = self.snapshot_version()
         log = self.read_log("last_reports", _LAST_LOG, after=v, before=before).drop("batch")
-        if v is not None:
-            log = self._snapshot("last_reports", _LAST_LOG, v).unionByName(log)
         if dates is not None:
-            log = log.join(F.broadcast(dates), "wdate", "left_semi")
+            log = log.where(F.col("wdate").isin(dates))
+        if v is not None:
+            log = self._last_report_snapshot(v, dates).unionByName(log)
         return log
 
+    def _last_report_snapshot(self, version: int, dates: list[date] | None) -> DataFrame:
+        """Each date's rows from the newest snapshot, up to ``version``, that has the date."""
+        newest = self.store.newest_partitions("snapshots/last_reports", version)
+        if dates is not None:
+            wanted = {f"wdate={d}" for d in dates}
+            newest = {part: path for part, path in newest.items() if part in wanted}
+        if not newest:
+            return self.spark.createDataFrame([], _LAST_LOG)
+        return (self.spark.read.schema(_LAST_LOG).option("basePath", self.store.table_dir("snapshots/last_reports"))
+                .parquet(*newest.values()).select(*_LAST_LOG.fieldNames()))
+
     @staticmethod
     def _merged_last_reports(rows: DataFrame) -> DataFrame:
         keys = ["airport_icao", "window_start", "icao24"]
