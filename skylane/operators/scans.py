@@ -150,8 +150,7 @@ def running_last(rows: DataFrame, keys: list[str], order: list[str], markers: di
     such row exists. Computed inside ``(key, bucket)`` partitions, with the
     value carried over from earlier buckets through a one-row-per-bucket
     summary, so a busy key is never scanned by one task. ``bucket`` must be
-    non-decreasing in ``order``. Exact repeated rows are removed; as that needs
-    all columns, rows and summary share one shuffle.
+    non-decreasing in ``order``. Exact repeated rows are removed.
     """
     k = list(keys)
     ts = order[0]
@@ -161,7 +160,10 @@ def running_last(rows: DataFrame, keys: list[str], order: list[str], markers: di
     w = Window.partitionBy(*k, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     for name in markers:
         df = df.withColumn(f"_in_{name}", F.max(f"_m_{name}").over(w))
-    summary = df.groupBy(*k, "_b").agg(*[F.max(f"_m_{n}").alias(f"_bm_{n}") for n in markers])
+    # Counting distinct rows needs all their columns, so the summary reads the same shuffle as the rows
+    # instead of computing a narrower one from the start.
+    summary = (df.groupBy(*k, "_b").agg(F.count(F.lit(1)).alias("_n"), *[F.max(f"_m_{n}").alias(f"_bm_{n}") for n in markers])
+               .where("_n > 0"))
     wb = Window.partitionBy(*k).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*k, "_b", *[F.max(f"_bm_{n}").over(wb).alias(f"_carry_{n}") for n in markers])
     df = df.join(summary, [*k, "_b"], "left")

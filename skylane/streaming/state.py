@@ -38,12 +38,14 @@ class TrackerState:
         self.spark = spark
         self.store = TableStore(spark, root)
         self.stored = stored or {}
+        self._finished: dict[str, set[int]] = {}   # batches seen complete, so that each marker is looked up once
 
     # -- logs --------------------------------------------------------------
     def log_dir(self, name: str) -> str:
         return self.store.table_dir(name)
 
     def write_log(self, df: DataFrame, name: str, batch_id: int, partition_by=None) -> None:
+        self._finished.get(name, set()).discard(batch_id)
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -56,8 +58,10 @@ class TrackerState:
         snapshot covers aren't looked up.
         """
         ids = [int(c[6:]) for c in self.store._children(self.log_dir(name)) if c.startswith("batch=")]
-        return sorted(b for b in ids if (after is None or b > after) and (before is None or b < before)
-                      and self.store.exists(f"{self.store.batch_dir(name, b)}/_SUCCESS"))
+        ids = [b for b in ids if (after is None or b > after) and (before is None or b < before)]
+        done = self._finished.setdefault(name, set())
+        done |= {b for b in ids if b not in done and self.store.exists(f"{self.store.batch_dir(name, b)}/_SUCCESS")}
+        return sorted(done.intersection(ids))
 
     def read_log(self, name: str, schema, after: int | None = None, before: int | None = None) -> DataFrame:
         """Logged rows with their ``batch`` id, for batches in (after, before)."""
