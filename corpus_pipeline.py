@@ -34,8 +34,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    first = jaccard.similar_groups(docs).where("doc_id = component_id").select("doc_id")
+    """Keep the first document of each group of near-duplicates: 80 % of their five-word shingles are shared."""
+    first = jaccard.similar_groups(docs, percent=80, words=5).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi")
 
 

@@ -1,7 +1,7 @@
 """Exact Jaccard join of word n-gram sets, with the relations between sets used to skip work.
 
-Two documents link when their sets of three-word shingles share at least 90 % of
-their union. The join runs in four steps, none of which forms all pairs of a group:
+Two documents link when their sets of shingles share enough of their union: by default
+90 % of three-word shingles. The join runs in four steps, none of which forms all pairs of a group:
 
 1. Equal sets become one set.
 2. Linked sets share a shingle within their prefixes, the first tenth or so of each set
@@ -33,8 +33,7 @@ from skylane.session import checkpointed
 
 PERCENT = 90
 WORDS = 3
-COUNTED = 3 * (1 << T.HASH_BITS) // 20   # shingles with smaller hashes have their frequency counted
-UNIT = 512                               # sets in a block of a large group
+UNIT = 512   # sets in a block of a large group
 
 
 def set_of(b: T.Block, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +62,11 @@ def prefix_length(n: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return n - (percent * n + 99) // 100 + 1
 
 
+def counted_below(percent: int) -> int:
+    """Shingles with smaller hashes have their frequency counted: half as many again as a prefix has."""
+    return 3 * (100 - percent) * (1 << T.HASH_BITS) // 200
+
+
 def signatures(docs: DataFrame, id_col: str, text_col: str, percent: int, words: int) -> DataFrame:
     """Per document: the set's size, a 128-bit signature, and the part of it that prefixes are made from.
 
@@ -70,6 +74,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, percent: int, words:
     ``spare`` is the prefix length less the number of counted shingles.
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    limit = counted_below(percent)
 
     def run(batches):
         for batch in batches:
@@ -79,7 +84,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, percent: int, words:
                 mixed = T.mix(tokens.astype(np.uint64))
                 total = np.concatenate(([np.uint64(0)], np.cumsum(mixed)))
                 squares = np.concatenate(([np.uint64(0)], np.cumsum(T.mix(mixed ^ np.uint64(words)))))
-                counted = np.concatenate(([0], np.cumsum(tokens < COUNTED)))
+                counted = np.concatenate(([0], np.cumsum(tokens < limit)))
                 counted = counted[edge[1:]] - counted[edge[:-1]]
                 prefix = np.where(n > 0, prefix_length(n, percent), 0)
                 take = np.maximum(counted, prefix)
@@ -97,13 +102,14 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, percent: int, words:
     return slim.mapInArrow(run, f"id {kind}, n long, s1 long, s2 long, spare int, low array<long>")
 
 
-def candidates(sets: DataFrame) -> DataFrame:
+def candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Links from each set to the first one in every list of its prefix that another set shares."""
+    limit = counted_below(percent)
     rows = sets.select("id", "spare", F.explode("low").alias("token"))
     counts = rows.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     shared = (rows.join(counts, "token").groupBy("id", "spare")
-              .agg(F.sort_array(F.collect_list(F.when(F.col("token") < COUNTED, F.struct("df", "token")))).alias("counted"),
-                   F.collect_list(F.when(F.col("token") >= COUNTED, F.struct("df", "token"))).alias("others")))
+              .agg(F.sort_array(F.collect_list(F.when(F.col("token") < limit, F.struct("df", "token")))).alias("counted"),
+                   F.collect_list(F.when(F.col("token") >= limit, F.struct("df", "token"))).alias("others")))
     # Shingles that no other set has come first; those in ``counted`` get what is left of the prefix.
     left = F.greatest(F.col("spare") + F.size("counted"), F.lit(0))
     posted = checkpointed(shared.select("id", F.explode(F.concat(F.slice("counted", F.lit(1), left), "others")).alias("p"))
@@ -202,7 +208,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sets = checkpointed(signatures(docs, id_col, text_col, percent, words))
     distinct = checkpointed(sets.where("n > 0").groupBy("n", "s1", "s2")
                             .agg(F.min("id").alias("id"), F.any_value("spare").alias("spare"), F.any_value("low").alias("low")))
-    near = connected_components(candidates(distinct), "id", "head")
+    near = connected_components(candidates(distinct, percent), "id", "head")
     members = checkpointed(near.join(distinct.select("id", "n"), "id"))
     linked = connected_components(_verified(docs, members, id_col, text_col, percent, words))
     heads = (distinct.join(linked, "id", "left")

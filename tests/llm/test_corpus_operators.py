@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skylane.llm import (bpe, decontamination, jaccard, language, linededup, quality, sharding, textarrays, tokenfiles,
                          toolcalls, warc)
 
@@ -58,20 +59,21 @@ def texts(docs):
     return by_id(docs, "text")
 
 
-def shingles(text):
+def shingles(text, n):
     w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(w[i:i + 3]) for i in range(len(w) - 2)} if len(w) > 2 else {tuple(w)} if w else set()
+    return {tuple(w[i:i + n]) for i in range(len(w) - n + 1)} if len(w) >= n else {tuple(w)} if w else set()
 
 
-def test_similar_groups_equal_brute_force(docs):
-    sets = {i: shingles(t) for i, t in texts(docs).items()}
+@pytest.mark.parametrize("percent, n", [(90, 3), (80, 5)])
+def test_similar_groups_equal_brute_force(docs, percent, n):
+    sets = {i: shingles(t, n) for i, t in texts(docs).items()}
     label = {i: i for i in sets}
     for a, b in itertools.combinations(sorted(sets), 2):
         both = len(sets[a] & sets[b])
-        if both and 100 * both >= 90 * len(sets[a] | sets[b]) and label[a] != label[b]:
+        if both and 100 * both >= percent * len(sets[a] | sets[b]) and label[a] != label[b]:
             lo, hi = sorted((label[a], label[b]))
             label = {i: lo if x == hi else x for i, x in label.items()}
-    got = by_id(jaccard.similar_groups(docs), "n_shingles", "component_id")
+    got = by_id(jaccard.similar_groups(docs, percent=percent, words=n), "n_shingles", "component_id")
     assert got == {i: (len(s), label[i]) for i, s in sets.items()}
     assert len(set(label.values())) < len(label) - 5
 
@@ -82,6 +84,13 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert by_id(jaccard.similar_groups(docs), "component_id") == whole
 
 
+def test_corpus_keeps_one_of_documents_that_differ_in_a_phrase(spark):
+    phrase = BASE[:60] + ["v", "w", "x", "y", "z"] + BASE[65:]
+    rows = [(1, " ".join(BASE)), (2, " ".join(phrase)), (3, " ".join(words(120)))]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(by_id(kept, "text")) == [1, 3]
+
+
 def test_quality_counts_equal_brute_force(docs):
     got = by_id(quality.measure(docs), *quality.MEASURES[:6])
     for i, t in texts(docs).items():
