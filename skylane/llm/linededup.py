@@ -1,11 +1,11 @@
 """Line deduplication by pairwise alignment.
 
-Documents overlap when they share rare lines: a line's first document is paired with
-each later one that has it, if the line belongs to a run of shared lines long enough to
-count. Each pair is aligned with patience diff, and aligned blocks of common lines with at
-least ``MIN_WORDS`` words are deleted from the later document. A passage so stays in its
-first document only, however many share it, and pairs grow with the documents, not with
-the square of a group.
+Documents overlap when they share a run: consecutive lines, just enough of them to reach
+``MIN_WORDS`` words. A run's first document is paired with each later one that has it, so
+every line of a shared passage that long has a partner to be found in. Each pair is aligned
+with patience diff, and aligned blocks of common lines with at least ``MIN_WORDS`` words are
+deleted from the later document. A passage so stays in its first document only, however many
+share it, and pairs grow with the documents, not with the square of a group.
 
 "First" and "later" go by id. Null and empty texts have no lines to share. A text
 that loses all its lines becomes empty. Repeated rows are repeated texts if their ids
@@ -47,18 +47,37 @@ def line_hashes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return slim.mapInArrow(run, f"id {kind}, lines array<long>, words array<int>")
 
 
+def runs(lines: np.ndarray, words: np.ndarray, edge: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, end and hash of each shortest run with ``min_words`` words.
+
+    ``edge`` tells where each document's lines begin. One run starts at every line and one
+    ends there, if the document is long enough: together they cover each line of a longer passage.
+    """
+    before = np.concatenate(([0], np.cumsum(words, dtype=np.int64)))
+    doc = np.repeat(np.arange(len(edge) - 1), np.diff(edge))
+    at = np.flatnonzero(words > 0)
+    stop = np.searchsorted(before, before[at] + min_words)
+    start = np.searchsorted(before, before[at + 1] - min_words, side="right") - 1
+    down, up = stop <= edge[doc[at] + 1], start >= edge[doc[at]]
+    spans = np.unique(np.concatenate((np.stack((at[down], stop[down]), 1), np.stack((start[up], at[up] + 1), 1))), axis=0)
+    return spans[:, 0], spans[:, 1], T.span_hashes(lines.view(np.uint64), spans[:, 0], spans[:, 1]).view(np.int64)
+
+
 def overlapping(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Pairs (``first``, ``later``) of documents whose shared lines may hold a block of ``min_words`` words."""
-    rows = (lines.select("id", F.posexplode(F.arrays_zip("lines", "words")).alias("pos", "l"))
-            .select("id", "pos", F.col("l.lines").alias("line"), F.col("l.words").alias("words")))
-    # Blank lines join their neighbours' runs but are no evidence of their own.
-    heads = (rows.where("words > 0").groupBy("line").agg(F.min("id").alias("head"), F.max("id").alias("last"))
-             .where("head <> last").select("line", "head"))
-    shared = rows.join(heads, "line", "left").where("head IS NOT NULL OR words = 0")
-    place = Window.partitionBy("id").orderBy("pos")
-    runs = shared.withColumn("run", F.col("pos") - F.row_number().over(place))
-    long_enough = F.sum("words").over(Window.partitionBy("id", "run")) >= min_words
-    return (runs.withColumn("ok", long_enough).where("ok AND head < id")
+    """Pairs (``first``, ``later``): the first document with a run of ``min_words`` words, and each later one."""
+    def run(batches):
+        for batch in batches:
+            hashes, words = batch.column(1), batch.column(2)
+            edge = hashes.offsets.to_numpy().astype(np.int64)
+            start, _, key = runs(hashes.flatten().to_numpy(), words.flatten().to_numpy(), edge - edge[0], min_words)
+            doc = np.searchsorted(edge - edge[0], start, side="right") - 1
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc)), pa.array(key)], ["id", "run"])
+
+    kind = lines.schema["id"].dataType.simpleString()
+    rows = lines.select("id", "lines", "words").mapInArrow(run, f"id {kind}, run long")
+    heads = (rows.groupBy("run").agg(F.min("id").alias("head"), F.max("id").alias("last"))
+             .where("head <> last").select("run", "head"))
+    return (rows.join(heads, "run").where("head < id")
             .select(F.col("head").alias("first"), F.col("id").alias("later")).distinct())
 
 

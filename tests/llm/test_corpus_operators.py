@@ -152,6 +152,14 @@ def test_passages_stay_in_their_first_document_only(spark):
     assert got == expected
 
 
+def test_passages_are_found_whose_lines_stood_alone_before(spark):
+    lines = [" ".join(words(12)) for _ in range(3)]
+    own = [" ".join(words(40)) for _ in range(6)]
+    rows = [(i + 1, f"{own[i]}\n{x}") for i, x in enumerate(lines)] + [(i, "\n".join([own[i], *lines])) for i in (4, 5)]
+    got = by_id(linededup.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")), "text")
+    assert got == dict(rows) | {5: own[5]}
+
+
 def test_patience_diff_aligns_in_order():
     for _ in range(300):
         a, b = ([rng.randrange(8) for _ in range(rng.randrange(12))] for _ in range(2))
