@@ -117,6 +117,7 @@ def patience(a: list, b: list) -> list[tuple[int, int]]:
             out.append((a1, b1))
         if a0 == a1 or b0 == b1:
             continue
+        rest = None
         for i, j in _anchors(a, b, a0, a1, b0, b1):
             # Grow backwards into repeated lines; what lies between two anchors is aligned on its own.
             i0, j0 = i, j
@@ -130,11 +131,18 @@ def patience(a: list, b: list) -> list[tuple[int, int]]:
                 out.append((i0, j0))
                 i0, j0 = i0 + 1, j0 + 1
             a0, b0 = i0, j0
+            rest = (a0, a1, b0, b1)
+        if rest:
+            todo.append(rest)
     return sorted(out)
 
 
 def common_blocks(a: list, b: list, words: list[int], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """Ranges of b's lines that stand in a too, aligned, with ``min_words`` words or more."""
+    """Ranges of b's lines that stand in a too, with ``min_words`` words or more.
+
+    An alignment keeps the order of both and needs lines to hold on to, so passages that moved or
+    stand more than once can be missing from it. What it leaves of b is searched for runs of a.
+    """
     out, start, last = [], 0, (-2, -2)
     for i, j in [*patience(a, b), (-9, -9)]:
         if (i, j) != (last[0] + 1, last[1] + 1):
@@ -142,6 +150,13 @@ def common_blocks(a: list, b: list, words: list[int], min_words: int = MIN_WORDS
                 out.append((start, last[1] + 1))
             start = j
         last = (i, j)
+    if sum(words) - sum(sum(words[lo:hi]) for lo, hi in out) >= min_words:
+        known = dict(zip(b, words))   # lines that b lacks match nothing, whatever their length
+        mine = runs(np.array(b, np.int64), np.array(words), np.array([0, len(b)]), min_words)
+        theirs = runs(np.array(a, np.int64), np.array([known.get(x, 0) for x in a]), np.array([0, len(a)]), min_words)
+        found = np.isin(mine[2], theirs[2])
+        out += [(lo, hi) for lo, hi in zip(mine[0][found].tolist(), mine[1][found].tolist())
+                if not any(x <= lo and hi <= y for x, y in out)]
     return out
 
 

@@ -160,6 +160,26 @@ def test_passages_are_found_whose_lines_stood_alone_before(spark):
     assert got == dict(rows) | {5: own[5]}
 
 
+@pytest.mark.parametrize("first, later", [(2, 1), (1, 2), (2, 2)])
+def test_passages_are_found_that_stand_twice(spark, first, later):
+    passage = "\n".join(" ".join(words(12)) for _ in range(4))
+    own = [" ".join(words(40)) for _ in range(6)]
+    text = lambda o, n: "\n".join([o[0], *[f"{passage}\n{x}" for x in o[1:n + 1]]])
+    rows = [(1, text(own[:3], first)), (2, text(own[3:], later))]
+    got = by_id(linededup.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")), "text")
+    assert got == {1: rows[0][1], 2: "\n".join(own[3:4 + later])}
+
+
+def test_common_blocks_leave_no_shared_passage():
+    for _ in range(300):
+        a, b = ([rng.randrange(6) for _ in range(rng.randrange(1, 25))] for _ in range(2))
+        size = [0, 1, 2, 3, 4, 5]
+        cut = {j for lo, hi in linededup.common_blocks(a, b, [size[x] for x in b], 8) for j in range(lo, hi)}
+        shared = {j for lo, hi in itertools.combinations(range(len(b) + 1), 2) if sum(size[x] for x in b[lo:hi]) >= 8
+                  and any(a[i:i + hi - lo] == b[lo:hi] for i in range(len(a))) for j in range(lo, hi)}
+        assert cut <= shared and {j for j in shared - cut if b[j]} == set()
+
+
 def test_patience_diff_aligns_in_order():
     for _ in range(300):
         a, b = ([rng.randrange(8) for _ in range(rng.randrange(12))] for _ in range(2))
