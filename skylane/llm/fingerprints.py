@@ -61,7 +61,7 @@ def digests(block: T.Block) -> np.ndarray:
 def difference(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Distance of digests, row by row: 0 for equal ones, 1 or more for unrelated ones."""
     shifts = np.array([6, 4, 2, 0], np.uint8)
-    qa, qb = ((x[:, 1:, None] >> shifts & 3).reshape(len(x), -1).astype(np.int8) for x in (a, b))
+    qa, qb = ((x[:, 1:, None] >> shifts & 3).reshape(-1, BUCKETS).astype(np.int8) for x in (a, b))
     moved = np.abs(qa - qb).mean(axis=1)
     share_a, share_b = (np.stack([(q == i).mean(axis=1) for i in range(4)], axis=1) for q in (qa, qb))
     steps = np.abs(np.subtract.outer(np.arange(4), np.arange(4)))
