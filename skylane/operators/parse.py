@@ -9,8 +9,8 @@ both extracts the values and tells which messages are corrupt:
 * ``bad_type``   - a known member has the wrong JSON type (a JSON null never is).
 
 Unknown members are skipped by the reader without being materialised, so
-large ``remark`` or ``sensors`` members cost little; only the rare corrupt
-messages are parsed a second time.
+large ``remark`` or ``sensors`` members cost little, and may repeat keys. Only corrupt
+messages and those with an object inside are parsed a second time.
 """
 
 from __future__ import annotations
@@ -94,21 +94,20 @@ def _reason_sql() -> str:
     ws = "' \\t\\n\\r'"
     trimmed = f"btrim(value, {ws})"
     looks_object = f"(startswith({trimmed}, '{{') AND endswith({trimmed}, '}}'))"
-    # The reader stops after one value. Where the first closing brace isn't the last character, the text
-    # is read again as the items of an array, which must be exactly one.
-    items = "from_json(concat('[', value, ']'), 'variant', map('allowSingleQuotes', 'false'))"
-    more = (f"(locate('}}', {trimmed}) < length({trimmed}) AND {looks_object} AND "
-            f"({items} IS NULL OR variant_get({items}, '$[1]', 'variant') IS NOT NULL))")
+    # The reader stops after one value and says nothing of what follows. A text is one JSON value if it is the only
+    # item of an array as well as a member's value; unlike VARIANT, texts allow repeated keys.
+    items = "from_json(concat('[', value, ']'), 'array<string>', map('allowSingleQuotes', 'false'))"
+    member = (f"from_json(concat('{{\"v\":', value, '}}'), 'v string, {_CORRUPT} string', "
+              f"map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '{_CORRUPT}')).{_CORRUPT}")
+    valid = f"(coalesce(size({items}), 0) = 1 AND {member} IS NULL)"
+    more = f"(locate('}}', {trimmed}) < length({trimmed}) AND {looks_object} AND NOT {valid})"
     parsed_ok = f"coalesce(m IS NOT NULL AND m.{_CORRUPT} IS NULL AND {looks_object} AND NOT {more}, false)"
-    whole = "from_json(value, 'variant', map('allowSingleQuotes', 'false'))"
-    whole_obj = f"startswith(schema_of_variant({whole}), 'OBJECT')"
-    json_reason = (f"CASE WHEN {whole} IS NULL OR {more} THEN 'not_json' "
-                   f"WHEN {whole_obj} AND {looks_object} THEN 'bad_type' "
-                   f"WHEN {whole_obj} THEN 'not_json' ELSE 'not_object' END")
+    json_reason = (f"CASE WHEN value IS NULL OR NOT {valid} THEN 'not_json' WHEN {looks_object} THEN 'bad_type' "
+                   f"ELSE 'not_object' END")
     text_bad = " OR ".join(_type_check_sql(n, f"schema_of_variant(m.{n})") for n in STRING_MEMBERS)
-    strict_bad = " OR ".join(
-        _type_check_sql(n, f"schema_of_variant(variant_get({whole}, '$.{n}', 'variant'))")
-        for n in NUMBER_MEMBERS + BOOLEAN_MEMBERS)
+    typed = NUMBER_MEMBERS + BOOLEAN_MEMBERS
+    known = f"from_json(value, '{', '.join(f'{n} variant' for n in typed)}', map('allowSingleQuotes', 'false'))"
+    strict_bad = " OR ".join(_type_check_sql(n, f"schema_of_variant({known}.{n})") for n in typed)
     special = _QUOTED_SPECIAL.replace("\\", "\\\\")
     return (f"CASE WHEN NOT {parsed_ok} THEN {json_reason} "
             f"WHEN {text_bad} THEN 'bad_type' "
@@ -119,9 +118,9 @@ def _reason_sql() -> str:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``m`` (the known members) and ``reason`` (null if usable).
 
-    Messages that are not clean objects (and the rare ones with quoted
-    special numbers) are parsed a second time, as one VARIANT, which keeps
-    every member's JSON type.
+    Messages that are not clean objects, or hold an object within, are read a
+    second time as text, to tell whether they are valid JSON. The rare ones with
+    quoted special numbers have their known members read again as VARIANT.
     """
     df = _once(spread(messages), m=F.from_json(F.col("value"), MESSAGE_SCHEMA, JSON_OPTIONS))
     return _once(df, reason=F.expr(_reason_sql()))

@@ -1,252 +1,129 @@
-"""Log-structured result tables for streaming jobs.
-
-Each micro-batch writes only its own rows, into ``<table>/batch=<id>``,
-overwriting that folder if the batch is replayed; a batch therefore never
-changes twice and never rewrites older data. The current content of a
-table is a merged view over the stored starting table and the log:
-
-* airport_metrics   - per key, the row of the latest batch that wrote it;
-  ``created_at`` from the stored row if there was one, else the time the
-  key was first written;
-* congestion_history - stored rows plus, per window, the row of the latest batch
-  that computed it;
-* inbound_aircraft  - per key, the greatest ``(last_seen, source, seq)``;
-* holding_aircraft  - per key, the latest session of the latest batch that
-  touched the key, else the stored row;
-* last reports      - per (airport, window, aircraft), the latest report;
-  partitioned by window date so a batch reads only the dates it touches.
+"""The tracker's running state, kept by Spark's own state store.
+
+One streaming aggregation holds everything that the result tables need. A row of state is
+
+* for each airport, minute and aircraft, its last report (``window``);
+* for each aircraft and airport, its last inbound report (``inbound``);
+* for each aircraft, airport and stretch as long as the holding gap, the first and the last holding
+  report in it (``holding``). Reports of one stretch always belong to one session;
+* for each corrupt message or rejected row, the reason (``corrupt``, ``rejected``).
+
+All of it is a minimum or maximum over reports, so it doesn't matter in which order they arrive, how late, how often,
+or in which micro-batch. Spark commits the state with the stream's progress: a restart or a replayed batch
+changes nothing, and a batch costs what it touches, however many came before.
+
+``TrackerState`` reads the state as tables, merged into the stored tables that the tracker started from.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampType)
 
-from skylane.operators.merges import METRIC_KEYS, STATE_KEYS
-from skylane.operators.tracking import HOLDING_COLUMNS, INBOUND_COLUMNS
-from skylane.operators.windows import METRIC_COLUMNS
-from skylane.sinks.store import TableStore
+from skylane.config import DEFAULT_CONFIG, TrackerConfig
+from skylane.functions.time import floor_time, micros
+from skylane.operators import merges, tracking, windows
 from skylane.sources import schemas
 
+KEYS = ["kind", "airport_icao", "icao24", "slot", "id"]
+DETAILS = {
+    "flags": [*windows.FLAGS, "runway_load"],
+    "position": ["latitude", "longitude", "velocity_ms", "heading", "on_ground", "distance_km"],
+    "name": ["callsign", "altitude_m"],
+    "problem": ["reason", "value"],
+}
+# RocksDB keeps state on disk and saves only what a batch changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def state_rows(reports: DataFrame, kinds: tuple[str, ...], cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The rows that each report adds to the state, for the kinds wanted.
+
+    ``reports`` are enriched reports with the ``reason`` and ``value`` of corrupt messages and, as ``rejected``, why the
+    inbound table refuses a row.
+    """
+    usable = F.col("reason").isNull()
+    stretch = lambda us: floor_time(F.col("observed_at"), us)
+    held = F.col("is_holding") & tracking.fits_holding_table()
+    chosen = {
+        "window": (usable, stretch(cfg.window_seconds * 1_000_000), None, ["flags"]),
+        "inbound": (usable & F.col("is_inbound") & F.col("rejected").isNull(), None, None, ["position", "name"]),
+        "holding": (usable & held, stretch(micros(cfg.holding_gap)), None, ["name"]),
+        "corrupt": (~usable, None, F.col("seq"), ["problem"]),
+        "rejected": (usable & F.col("is_inbound") & F.col("rejected").isNotNull(), None, F.col("seq"), ["problem"]),
+    }
+
+    def row(kind: str):
+        _, slot, number, parts = chosen[kind]
+        detail = {p: F.struct(*[F.col("rejected").alias("reason") if c == "reason" and kind == "rejected" else F.col(c)
+                                for c in columns]) for p, columns in DETAILS.items()}
+        empty = {p: F.when(F.lit(False), d) for p, d in detail.items()}
+        return F.struct(
+            F.lit(kind).alias("kind"), F.col("airport_icao"), F.col("icao24"),
+            (F.lit(None).cast("timestamp") if slot is None else slot).alias("slot"),
+            (F.lit(None).cast("long") if number is None else number).alias("id"),
+            F.struct("observed_at", "seq", *[(detail if p in parts else empty)[p].alias(p) for p in DETAILS]).alias("last"))
+
+    added = F.array_compact(F.array(*[F.when(chosen[k][0], row(k)) for k in kinds]))
+    return reports.select("observed_at", F.current_timestamp().alias("now"), F.inline(added))
+
+
+def running_state(rows: DataFrame) -> DataFrame:
+    """The streaming aggregation: first and last report, and first processing time, for each key."""
+    return rows.groupBy(*KEYS).agg(F.min(F.struct("observed_at")).alias("first"), F.max("last").alias("last"), F.min("now").alias("since"))
+
 
 class TrackerState:
-    def __init__(self, spark: SparkSession, root: str, stored: dict[str, DataFrame] | None = None):
+    """The current result tables of a tracker run, read from its checkpoint folder."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str, stored: dict[str, DataFrame] | None = None,
+                 cfg: TrackerConfig = DEFAULT_CONFIG):
         self.spark = spark
-        self.store = TableStore(spark, root)
+        self.checkpoint = checkpoint
         self.stored = stored or {}
-        self._finished: dict[str, set[int]] = {}   # batches seen complete, so that each marker is looked up once
-
-    # -- logs --------------------------------------------------------------
-    def log_dir(self, name: str) -> str:
-        return self.store.table_dir(name)
-
-    def write_log(self, df: DataFrame, name: str, batch_id: int, partition_by=None) -> None:
-        self._finished.get(name, set()).discard(batch_id)
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.store.batch_dir(name, batch_id))
-
-    def batches(self, name: str, after: int | None = None, before: int | None = None) -> list[int]:
-        """Batches in (after, before) written to the end.
-
-        A folder without its completion marker is a write that stopped midway. Markers of batches that a
-        snapshot covers aren't looked up.
-        """
-        ids = [int(c[6:]) for c in self.store._children(self.log_dir(name)) if c.startswith("batch=")]
-        ids = [b for b in ids if (after is None or b > after) and (before is None or b < before)]
-        done = self._finished.setdefault(name, set())
-        done |= {b for b in ids if b not in done and self.store.exists(f"{self.store.batch_dir(name, b)}/_SUCCESS")}
-        return sorted(done.intersection(ids))
-
-    def read_log(self, name: str, schema, after: int | None = None, before: int | None = None) -> DataFrame:
-        """Logged rows with their ``batch`` id, for batches in (after, before)."""
-        full = StructType(list(schema.fields) + [StructField("batch", LongType(), True)])
-        ids = self.batches(name, after, before)
-        if not ids:
-            return self.spark.createDataFrame([], full)
-        paths = [self.store.batch_dir(name, b) for b in ids]
-        # An explicit schema also reads batches without a row, which leave no files to infer one from.
-        return (self.spark.read.schema(full).option("basePath", self.log_dir(name)).parquet(*paths)
-                .select(*[F.col(f.name).cast(f.dataType) for f in full.fields]))
-
-    def _stored(self, name: str, schema) -> DataFrame:
-        if name in self.stored:
-            return self.stored[name].select(*schema.fieldNames())
-        return self.spark.createDataFrame([], schema)
-
-    # -- snapshots ---------------------------------------------------------
-    def snapshot_version(self) -> int | None:
-        """The last batch folded into a complete snapshot of every table."""
-        return self.store.latest_version("snapshots/_complete")
-
-    def _snapshot(self, name: str, schema, version: int) -> DataFrame:
-        return self.store.read(f"snapshots/{name}", schema, version)
-
-    def compact(self, upto: int) -> None:
-        """Fold all batches up to ``upto`` into snapshots; later reads skip those logs.
-
-        Each table's snapshot is a new version folder; the snapshot counts
-        only once its completion marker is written, so a crash mid-way
-        leaves the previous snapshot in force. Log folders are left in place.
-        Last reports, the largest table, are kept by date: a version holds only
-        the dates that the folded batches touched.
-        """
-        if self.store.committed("snapshots/_complete", upto):
-            return
-        end = upto + 1
-        touched = [r.wdate for r in self.read_log("last_reports", _LAST_LOG, after=self.snapshot_version(), before=end)
-                   .select("wdate").distinct().collect()]
-        views = {"airport_metrics": self.airport_metrics(end), "congestion_history": self._logged_history(end),
-                 "inbound_aircraft": self._inbound_with_seq(end), "holding_sessions": self.holding_sessions(end)}
-        for name, df in views.items():
-            self.store.write_version(df, f"snapshots/{name}", upto)
-        self.store.write_version(self._merged_last_reports(self.last_reports(touched, before=end)),
-                                 "snapshots/last_reports", upto, partition_by=["wdate"])
-        self.store.write_version(self.spark.range(0).select(F.lit(upto).alias("upto")), "snapshots/_complete", upto)
-
-    # -- current tables ----------------------------------------------------
-    def airport_metrics(self, before: int | None = None) -> DataFrame:
-        v = self.snapshot_version()
-        old = (self._stored("airport_metrics", schemas.AIRPORT_METRICS) if v is None
-               else self._snapshot("airport_metrics", schemas.AIRPORT_METRICS, v))
-        log = self.read_log("airport_metrics", _METRIC_LOG, after=v, before=before)
-        latest = (log.groupBy(*METRIC_KEYS)
-                  .agg(F.max(F.struct("batch", *[c for c in METRIC_COLUMNS if c not in METRIC_KEYS])).alias("r"),
-                       F.min("written_at").alias("first_written")))
-        new = latest.select(*METRIC_KEYS, *[f"r.{c}" for c in METRIC_COLUMNS if c not in METRIC_KEYS],
-                            "first_written")
-        keys = new.select(*METRIC_KEYS)
-        untouched = old.join(keys, METRIC_KEYS, "left_anti")
-        old_created = (old.join(keys, METRIC_KEYS, "left_semi")
-                       .select(*METRIC_KEYS, F.col("created_at").alias("_created"), F.lit(True).alias("_s")))
-        replaced = (new.join(old_created, METRIC_KEYS, "left")
-                    .withColumn("created_at", F.when(F.col("_s"), F.col("_created")).otherwise(F.col("first_written")))
-                    .select(*METRIC_COLUMNS, "created_at"))
-        return untouched.select(*METRIC_COLUMNS, "created_at").unionByName(replaced)
-
-    def _logged_history(self, before: int | None = None) -> DataFrame:
-        """Per airport and window end, the row of the latest batch that computed the window."""
-        v = self.snapshot_version()
-        rows = self.read_log("congestion_history", schemas.CONGESTION_HISTORY, after=v, before=before)
-        if v is not None:
-            rows = self._snapshot("congestion_history", _HISTORY_LOG, v).unionByName(rows)
-        vals = [c for c in schemas.CONGESTION_HISTORY.fieldNames() if c not in ("airport_icao", "ts")]
-        return (rows.groupBy("airport_icao", "ts").agg(F.max(F.struct("batch", *vals)).alias("r"))
-                .select("airport_icao", "ts", *[f"r.{c}" for c in vals], "r.batch"))
+        self.cfg = cfg
+
+    def _rows(self, kind: str) -> DataFrame:
+        found = self.spark.read.format("statestore").load(self.checkpoint)
+        # The reader names aggregates by their function, so they are named anew by position.
+        last = found.schema["value"].dataType.fields[1].dataType.simpleString()
+        value = F.col("value").cast(f"struct<first:struct<observed_at:timestamp>,last:{last},since:timestamp>")
+        return found.where(F.col("key.kind") == kind).select("key.*", value.alias("v")).select(*KEYS, "v.*")
+
+    def _stored(self, name: str) -> DataFrame:
+        schema = schemas.TABLES[name]
+        return self.stored[name].select(*schema.fieldNames()) if name in self.stored else self.spark.createDataFrame([], schema)
+
+    def _metrics(self) -> tuple[DataFrame, DataFrame]:
+        """New window results, and when each window was first written."""
+        last = self._rows("window").withColumnRenamed("slot", "window_start")
+        rows = last.select("airport_icao", "window_start", "icao24", "last.flags.*")
+        written = last.groupBy("airport_icao", "window_start").agg(F.min("since").alias("created_at"))
+        return windows.window_metrics(rows, self.cfg), written
+
+    def airport_metrics(self) -> DataFrame:
+        new, written = self._metrics()
+        return merges.upsert_airport_metrics(self._stored("airport_metrics"), new.join(written, merges.METRIC_KEYS), F.col("created_at"))
 
     def congestion_history(self) -> DataFrame:
-        stored = self._stored("congestion_history", schemas.CONGESTION_HISTORY)
-        return stored.unionByName(self._logged_history().drop("batch"))
-
-    def _inbound_with_seq(self, before: int | None = None) -> DataFrame:
-        v = self.snapshot_version()
-        if v is None:
-            old = self._stored("inbound_aircraft", schemas.INBOUND_AIRCRAFT).withColumn("seq", F.lit(-1).cast("long"))
-        else:
-            old = self._snapshot("inbound_aircraft", _INBOUND_LOG, v)
-        log = self.read_log("inbound_aircraft", _INBOUND_LOG, after=v, before=before).drop("batch")
-        vals = [c for c in INBOUND_COLUMNS if c not in STATE_KEYS and c != "last_seen"]
-        best = F.max(F.struct("last_seen", "seq", *vals)).alias("r")
-        return (old.unionByName(log).groupBy(*STATE_KEYS).agg(best)
-                .select(*STATE_KEYS, *[f"r.{c}" for c in vals], "r.last_seen", "r.seq"))
+        return merges.append_congestion_history(self._stored("congestion_history"), self._metrics()[0])
 
     def inbound_aircraft(self) -> DataFrame:
-        return self._inbound_with_seq().select(*INBOUND_COLUMNS)
-
-    def _stored_sessions(self) -> DataFrame:
-        """The starting holding rows, as sessions (the bottom layer)."""
-        return (self._stored("holding_aircraft", schemas.HOLDING_AIRCRAFT).withColumn("seq", F.lit(-1).cast("long"))
-                .select(*_SESSION_LOG.fieldNames()))
-
-    def holding_sessions(self, before: int | None = None) -> DataFrame:
-        """Valid holding sessions as of the batches before ``before``.
-
-        A batch re-forms the sessions of a key from ``from_ts`` on and logs
-        them with that mark; a session (from the snapshot, the starting rows
-        or an earlier batch) stays valid unless a later batch of its key
-        re-formed from a time at or before its start.
-        """
-        v = self.snapshot_version()
-        base = (self._stored_sessions() if v is None
-                else self._snapshot("holding_sessions", _SESSION_LOG, v))
-        log = self.read_log("holding_sessions", _SESSION_LOG_FROM, after=v, before=before)
-        layers = log.groupBy(*STATE_KEYS, "batch").agg(F.min("from_ts").alias("from_ts"))
-        later = Window.partitionBy(*STATE_KEYS).orderBy(F.col("batch").desc()).rowsBetween(
-            Window.unboundedPreceding, -1)
-        layers = layers.withColumn("later_from", F.min("from_ts").over(later))
-        valid_log = (log.drop("from_ts").join(layers.select(*STATE_KEYS, "batch", "later_from"),
-                                              [*STATE_KEYS, "batch"])
-                     .where(F.col("later_from").isNull() | (F.col("holding_since") < F.col("later_from")))
-                     .select(*_SESSION_LOG.fieldNames()))
-        first = layers.groupBy(*STATE_KEYS).agg(F.min("from_ts").alias("any_from"))
-        valid_base = (base.join(first, STATE_KEYS, "left")
-                      .where(F.col("any_from").isNull() | (F.col("holding_since") < F.col("any_from")))
-                      .select(*_SESSION_LOG.fieldNames()))
-        return valid_base.unionByName(valid_log)
-
-    def holding_sessions_before(self, batch_id: int) -> DataFrame:
-        return self.holding_sessions(before=batch_id)
+        latest = self._rows("inbound").select("icao24", "airport_icao", "last.position.*", "last.name.*",
+                                              F.col("last.observed_at").alias("last_seen"))
+        return merges.upsert_inbound_aircraft(self._stored("inbound_aircraft"), latest)
 
     def holding_aircraft(self) -> DataFrame:
-        """Latest session per key; keys never touched keep their starting row as it was."""
-        ses = self.holding_sessions()
-        latest = (ses.groupBy(*STATE_KEYS)
-                  .agg(F.max(F.struct("holding_since", "last_seen", "callsign", "altitude_m",
-                                      "holding_duration_min")).alias("r"))
-                  .select(*STATE_KEYS, "r.callsign", "r.altitude_m", "r.holding_since",
-                          "r.holding_duration_min", "r.last_seen"))
-        return latest.select(*HOLDING_COLUMNS)
-
-    def last_reports(self, dates: list[date] | None = None, before: int | None = None) -> DataFrame:
-        """Logged last reports (not yet merged) of the given window dates, from the batches before ``before``."""
-        v = self.snapshot_version()
-        log = self.read_log("last_reports", _LAST_LOG, after=v, before=before).drop("batch")
-        if dates is not None:
-            log = log.where(F.col("wdate").isin(dates))
-        if v is not None:
-            log = self._last_report_snapshot(v, dates).unionByName(log)
-        return log
-
-    def _last_report_snapshot(self, version: int, dates: list[date] | None) -> DataFrame:
-        """Each date's rows from the newest snapshot, up to ``version``, that has the date."""
-        newest = self.store.newest_partitions("snapshots/last_reports", version)
-        if dates is not None:
-            wanted = {f"wdate={d}" for d in dates}
-            newest = {part: path for part, path in newest.items() if part in wanted}
-        if not newest:
-            return self.spark.createDataFrame([], _LAST_LOG)
-        return (self.spark.read.schema(_LAST_LOG).option("basePath", self.store.table_dir("snapshots/last_reports"))
-                .parquet(*newest.values()).select(*_LAST_LOG.fieldNames()))
-
-    @staticmethod
-    def _merged_last_reports(rows: DataFrame) -> DataFrame:
-        keys = ["airport_icao", "window_start", "icao24"]
-        flags = ["is_inbound", "is_outbound", "is_arrival", "is_departure", "is_holding"]
-        return (rows.groupBy(*keys)
-                .agg(F.max(F.struct("observed_at", "seq", *flags, "runway_load", "wdate")).alias("r"))
-                .select(*keys, "r.seq", "r.observed_at", *[f"r.{f}" for f in flags], "r.runway_load", "r.wdate"))
-
-
-def _with(schema, *fields):
-    return StructType(list(schema.fields) + [StructField(n, t, True) for n, t in fields])
-
-
-_METRIC_LOG = _with(StructType([f for f in schemas.AIRPORT_METRICS.fields if f.name != "created_at"]),
-                    ("written_at", TimestampType()))
-_HISTORY_LOG = _with(schemas.CONGESTION_HISTORY, ("batch", LongType()))
-_INBOUND_LOG = _with(schemas.INBOUND_AIRCRAFT, ("seq", LongType()))
-_SESSION_LOG = StructType([StructField(n, t, True) for n, t in [
-    ("icao24", StringType()), ("airport_icao", StringType()), ("holding_since", TimestampType()),
-    ("last_seen", TimestampType()), ("holding_duration_min", schemas.D), ("callsign", StringType()),
-    ("altitude_m", schemas.D), ("seq", LongType())]])  # seq: of the session's last report
-_SESSION_LOG_FROM = _with(_SESSION_LOG, ("from_ts", TimestampType()))
-_LAST_LOG = StructType([StructField(n, t, True) for n, t in [
-    ("airport_icao", StringType()), ("window_start", TimestampType()), ("icao24", StringType()),
-    ("seq", LongType()), ("observed_at", TimestampType()), ("is_inbound", BooleanType()),
-    ("is_outbound", BooleanType()), ("is_arrival", BooleanType()), ("is_departure", BooleanType()),
-    ("is_holding", BooleanType()), ("runway_load", IntegerType()), ("wdate", DateType())]])
+        stretches = self._rows("holding").select("icao24", "airport_icao", F.col("first.observed_at").alias("_start"),
+                                                 F.col("last.observed_at").alias("_end"), "last.seq", "last.name.*")
+        return merges.continue_holdings(self._stored("holding_aircraft"), stretches, self.cfg)
+
+    def quarantine(self) -> DataFrame:
+        return self._rows("corrupt").select(F.col("id").alias("seq"), "last.observed_at", "last.problem.*")
+
+    def rejected_inbound_rows(self) -> DataFrame:
+        return self._rows("rejected").select(F.col("id").alias("seq"), "icao24", "airport_icao", "last.problem.reason")

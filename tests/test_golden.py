@@ -101,6 +101,18 @@ def test_text_after_the_object_is_not_json(spark):
     assert {r.seq for r in parse.parse_position_messages(msgs).collect()} == {4, 5}
 
 
+def test_valid_json_is_judged_by_its_known_members_only(spark):
+    # made-up messages: keys repeated at each depth, wrong types beside them, and texts that only look like one object
+    near = '"id": "a", "latitude": 1, "longitude": 2'
+    usable = ['{%s, "x": 1, "x": 2}' % near, '{%s, "sensors": {"x": 1, "x": 2}}' % near, '{%s, "remark": [{"x": {}, "x": {}}, "}"]}' % near,
+              ' {%s, "latitude": 3, "velocity": NaN} ' % near]
+    wrong = ['{"onGround": "false", "x": 1, "x": 2}', '{"id": {"x": 1, "x": 2}}', '{"velocity": "NaN", "x": {"a": 1, "a": 2}}',
+             '{"id": 7, "x": {"a": 1}}']
+    junk = ['{"a": 1}],[{"a": 1}', '{"a": 1}, {"b": 2}', '{"a": 1}, "b": {"c": 2}', '{"a": {"x": 1, "x": }}', "1],[1", "", "  "]
+    got = parse.quarantine_corrupt_messages(_msgs(spark, usable + wrong + junk)).collect()
+    assert {r.value: r.reason for r in got} == {**dict.fromkeys(wrong, "bad_type"), **dict.fromkeys(junk, "not_json")}
+
+
 def test_corrupt_messages(spark):
     # made-up corrupt feed messages
     vals = ['{bad', '{"latitude": 1.0}', 'null', '[1]', '"state"', '{"id": 15771075, "latitude": 1, "longitude": 1}',
