@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from skylane.config import DEFAULT_CONFIG, TrackerConfig
 from skylane.functions.geo import Airport, haversine_term, nearest_airport, term_to_km
 from skylane.functions.rounding import round_half_even, round_half_even_sql
-from skylane.operators.parse import PARSE_POSITION_MESSAGES_SQL, parse_position_messages
+from skylane.operators.parse import (PARSE_POSITION_MESSAGES_SQL, decode_messages, parse_position_messages,
+                                     typed_reports, without_usable_text)
 
 ENRICHED_COLUMNS = ["seq", "observed_at", "icao24", "callsign", "airport_icao", "distance_km",
                     "latitude", "longitude", "altitude_m", "velocity_ms", "heading", "on_ground",
@@ -143,8 +144,8 @@ def traffic_flags(cfg: TrackerConfig = DEFAULT_CONFIG) -> dict[str, Column]:
     }
 
 
-def classify(assigned: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Rounded distance, traffic flags, then 1-decimal rounding of telemetry."""
+def classify(assigned: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rounded distance, traffic flags, then 1-decimal rounding of telemetry; ``keep`` names further columns to pass on."""
     df = assigned.withColumn("distance_km", round_half_even("distance_raw", 2))
     flags = traffic_flags(cfg)
     return df.select(
@@ -155,7 +156,15 @@ def classify(assigned: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFr
         round_half_even("heading", 1).alias("heading"),
         "on_ground", "vert_rate",
         *[flags[k].alias(k) for k in ("is_inbound", "is_outbound", "is_arrival",
-                                      "is_departure", "is_holding", "runway_load")])
+                                      "is_departure", "is_holding", "runway_load")], *keep)
+
+
+def reports_and_corrupt_messages(messages: DataFrame, airports: list[Airport], cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Enriched reports and, beside them, corrupt messages with their ``reason`` and ``value``, from one pass over the feed."""
+    decoded = without_usable_text(decode_messages(messages.select("seq", "observed_at", "value")))
+    placed = with_nearest_distance(typed_reports(decoded, keep_corrupt=True), airports, cfg)
+    return classify(placed.where((F.col("distance_raw") <= F.lit(cfg.radius_km)) | F.col("reason").isNotNull()), cfg,
+                    keep=("reason", "value"))
 
 
 def enrich_reports(parsed: DataFrame, airports: list[Airport],

@@ -23,19 +23,19 @@ def upsert_airport_metrics(stored: DataFrame, new: DataFrame, now=None) -> DataF
     """Replace stored rows by new rows with the same (airport, window start).
 
     ``created_at`` keeps its stored value, null included; new keys get
-    ``now`` (default: the query's current timestamp). The stored table is
+    ``now`` (default: the query's current timestamp; a column of ``new`` may be given). The stored table is
     never shuffled: untouched rows pass a left anti join against the new keys
     and the touched rows are found with a left semi join, both against the
     small new side, which Spark broadcasts when its measured size allows.
     """
     now_col = F.current_timestamp() if now is None else F.lit(now)
-    n = new.select(*METRIC_COLUMNS)
+    n = new.select(*METRIC_COLUMNS, now_col.alias("_now"))
     keys = n.select(*METRIC_KEYS)
     untouched = stored.select(*METRIC_COLUMNS, "created_at").join(keys, METRIC_KEYS, "left_anti")
     old_created = (stored.join(keys, METRIC_KEYS, "left_semi")
                    .select(*METRIC_KEYS, F.col("created_at").alias("_created"), F.lit(True).alias("_s")))
     replaced = (n.join(old_created, METRIC_KEYS, "left")
-                .withColumn("created_at", F.when(F.col("_s"), F.col("_created")).otherwise(now_col))
+                .withColumn("created_at", F.when(F.col("_s"), F.col("_created")).otherwise(F.col("_now")))
                 .select(*METRIC_COLUMNS, "created_at"))
     return untouched.unionByName(replaced)
 
@@ -64,16 +64,19 @@ def upsert_inbound_aircraft(stored: DataFrame, latest: DataFrame) -> DataFrame:
 
 def upsert_holding_aircraft(stored: DataFrame, holding_reports: DataFrame,
                             cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Continue stored holding sessions with new holding reports.
+    """Continue stored holding sessions with new holding reports."""
+    return continue_holdings(stored, holding_rows_accepted(holding_reports).select(
+        *STATE_KEYS, F.col("observed_at").alias("_start"), F.col("observed_at").alias("_end"),
+        "seq", "callsign", "altitude_m"), cfg)
+
 
-    A stored row is an interval ``[holding_since, last_seen]``; new reports
-    are points. Items of a key merge into sessions separated by gaps over
-    the holding gap, and the latest session becomes the key's row. Keys
-    without new reports keep their stored row unchanged.
+def continue_holdings(stored: DataFrame, new: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Continue stored holding sessions with new intervals ``_start`` to ``_end``, or points.
+
+    A stored row is an interval ``[holding_since, last_seen]``. Items of a key merge into
+    sessions separated by gaps over the holding gap, and the latest session becomes the
+    key's row. Keys without new items keep their stored row unchanged.
     """
-    new = holding_rows_accepted(holding_reports).select(
-        *STATE_KEYS, F.col("observed_at").alias("_start"), F.col("observed_at").alias("_end"),
-        "seq", "callsign", "altitude_m")
     old = stored.select(*STATE_KEYS, F.col("holding_since").alias("_start"),
                         F.col("last_seen").alias("_end"), F.lit(-1).cast("long").alias("seq"),
                         "callsign", "altitude_m")

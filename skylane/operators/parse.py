@@ -66,8 +66,11 @@ def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that has fewer splits than the cluster has cores.
 
     Large inputs arrive in many splits and pass through untouched; a small
-    file with one row group would otherwise parse in a single task.
+    file with one row group would otherwise parse in a single task. A stream's
+    splits are known only once it runs, so it is left as it is.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -145,11 +148,11 @@ def _zero_default(c: Column) -> Column:
     return F.when(c.isNull() | (c == 0.0), F.lit(0.0)).otherwise(c)
 
 
-def typed_reports(decoded: DataFrame) -> DataFrame:
+def typed_reports(decoded: DataFrame, keep_corrupt: bool = False) -> DataFrame:
     """Project decoded, usable messages onto the report columns.
 
     Messages without a latitude or longitude are dropped; 0 is a valid
-    coordinate.
+    coordinate. With ``keep_corrupt`` corrupt messages stay, and all rows have ``reason`` and ``value``.
     """
     lat, lon = _num("latitude"), _num("longitude")
     ident = F.expr("try_cast(m.id AS STRING)")
@@ -159,8 +162,9 @@ def typed_reports(decoded: DataFrame) -> DataFrame:
                 .when(geo.isNotNull() & (geo != 0.0), geo)
                 .otherwise(F.lit(0.0)))
     ground = F.col("m.onGround")
+    corrupt = F.col("reason").isNotNull() if keep_corrupt else F.lit(False)
     return (decoded
-            .where(F.col("reason").isNull())
+            .where(F.col("reason").isNull() | corrupt)
             .select(
                 "seq", "observed_at",
                 F.lower(strip_ws(F.coalesce(F.when(ident != "", ident), F.lit("unknown")))).alias("icao24"),
@@ -170,8 +174,8 @@ def typed_reports(decoded: DataFrame) -> DataFrame:
                 _zero_default(_num("velocity")).alias("velocity_ms"),
                 _zero_default(_num("heading")).alias("heading"),
                 _zero_default(_num("verticalRate")).alias("vert_rate"),
-                F.coalesce(ground, F.lit(False)).alias("on_ground"))
-            .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
+                F.coalesce(ground, F.lit(False)).alias("on_ground"), *(["reason", "value"] if keep_corrupt else []))
+            .where((F.col("latitude").isNotNull() & F.col("longitude").isNotNull()) | corrupt))
 
 
 def parse_position_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylane.config import DEFAULT_CONFIG, TrackerConfig
@@ -92,6 +92,15 @@ def landings_and_takeoffs(enriched: DataFrame, cfg: TrackerConfig = DEFAULT_CONF
             .where(F.col("event").isNotNull()))
 
 
+def inbound_row_fault(known_airport: Column) -> Column:
+    """Why the inbound table refuses a report; null if it takes it."""
+    return (F.when(F.col("icao24").isNull() | F.col("airport_icao").isNull(), F.lit("null_key"))
+            .when(F.char_length("icao24") > 10, F.lit("icao24_length"))
+            .when(F.char_length("callsign") > 20, F.lit("callsign_length"))
+            .when(F.char_length("airport_icao") > 4, F.lit("airport_length"))
+            .when(~known_airport, F.lit("unknown_airport")))
+
+
 def validate_inbound_rows(inbound_reports: DataFrame, airports: DataFrame) -> DataFrame:
     """Accept or reject inbound report rows against the inbound table's constraints.
 
@@ -100,18 +109,17 @@ def validate_inbound_rows(inbound_reports: DataFrame, airports: DataFrame) -> Da
     """
     codes = airports.select(F.col("icao_code").alias("_code")).distinct()
     df = inbound_reports.join(codes, F.col("airport_icao") == F.col("_code"), "left")
-    reason = (F.when(F.col("icao24").isNull() | F.col("airport_icao").isNull(), F.lit("null_key"))
-              .when(F.char_length("icao24") > 10, F.lit("icao24_length"))
-              .when(F.char_length("callsign") > 20, F.lit("callsign_length"))
-              .when(F.char_length("airport_icao") > 4, F.lit("airport_length"))
-              .when(F.col("_code").isNull(), F.lit("unknown_airport")))
+    reason = inbound_row_fault(F.col("_code").isNotNull())
     return df.select("*", reason.alias("reason")).withColumn("accepted", F.col("reason").isNull())
 
 
+def fits_holding_table() -> Column:
+    """Whether the holding table accepts a report (icao24 <= 10, callsign <= 20 characters)."""
+    return (F.char_length("icao24") <= 10) & (F.col("callsign").isNull() | (F.char_length("callsign") <= 20))
+
+
 def holding_rows_accepted(holding_reports: DataFrame) -> DataFrame:
-    """Holding reports the holding table accepts (icao24 <= 10, callsign <= 20 characters)."""
-    return holding_reports.where((F.char_length("icao24") <= 10)
-                                 & (F.col("callsign").isNull() | (F.char_length("callsign") <= 20)))
+    return holding_reports.where(fits_holding_table())
 
 
 # ---- the same results in plain SQL, over tables registered under their own names ----

@@ -72,14 +72,6 @@ class TableStore:
         w.parquet(self.version_dir(name, version))
         return True
 
-    def newest_partitions(self, name: str, version: int) -> dict[str, str]:
-        """For tables whose versions hold changed partitions only: each partition's newest folder up to ``version``."""
-        found = {}
-        for v in sorted(int(c[2:]) for c in self._children(self.table_dir(name)) if c.startswith("v=")):
-            if v <= version and self.committed(name, v):
-                found |= {c: f"{self.version_dir(name, v)}/{c}" for c in self._children(self.version_dir(name, v)) if "=" in c}
-        return found
-
     # -- append-only tables ------------------------------------------------
     def batch_dir(self, name: str, batch_id: int) -> str:
         return f"{self.table_dir(name)}/batch={batch_id:012d}"

@@ -1,35 +1,33 @@
 """The tracker's streaming jobs.
 
-Every job reads its source with an explicit schema, keeps progress in a
-checkpoint folder and handles each micro-batch in ``foreachBatch``:
-
-* the enriched batch is computed once and persisted for all branches;
-* writes are keyed by batch id (see ``TrackerState``), so Spark's replay of
-  an unfinished batch after a restart rewrites the same rows;
-* nothing is dropped for lateness: a late report re-opens its window (the
-  window's last-report state is merged and the window recomputed), merges
-  into the inbound state by its own timestamp, and re-forms holding
-  sessions, bridging gaps if it falls between two of them.
-
-``trigger_once`` runs the job over everything available and stops, which
-is how tests and back-fills run it; a deployment uses a processing-time
-trigger instead.
+Every job reads its source with an explicit schema, is one streaming query, and keeps progress and state in a
+checkpoint folder. After a stop it resumes there, and a replayed micro-batch changes nothing:
+
+* ``run_tracker`` keeps the result tables as running state (``streaming.state``);
+* ``run_ingest`` stores each report and each corrupt message once, ``run_archive`` each raw message once, in
+  Spark's exactly-once file sink. Messages delivered again are known by their ``seq``, which the state store keeps;
+* ``run_publish_states`` publishes feed states as messages.
+
+Nothing is dropped for lateness. ``trigger_once`` runs a job over everything available and stops, which is how tests
+and back-fills run it; a deployment uses a processing-time trigger instead.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from skylane.config import DEFAULT_CONFIG, TrackerConfig
-from skylane.functions.time import micros, minutes_between
-from skylane.operators import enrich, feed, merges, parse, tracking, windows
-from skylane.operators.scans import gap_sessions
-from skylane.sources.schemas import ENRICHED_REPORTS, QUARANTINE
-from skylane.streaming.state import TrackerState
+from skylane.functions.time import hour_start
+from skylane.operators import enrich, feed, tracking
+from skylane.sources.schemas import ENRICHED_REPORTS, POSITION_MESSAGES, QUARANTINE
+from skylane.streaming.state import STATE_STORE, running_state, state_rows
+
+TABLE_KINDS = {"airport_metrics": "window", "inbound_aircraft": "inbound", "holding_aircraft": "holding"}
 
 
 @dataclass
@@ -39,211 +37,109 @@ class StreamRun:
     processing_time: str = "15 seconds"
 
 
-def _start(stream: DataFrame, fn, run: StreamRun):
-    w = stream.writeStream.foreachBatch(fn).option("checkpointLocation", run.checkpoint)
-    w = w.trigger(availableNow=True) if run.trigger_once else w.trigger(processingTime=run.processing_time)
-    q = w.start()
+def _start(writer, run: StreamRun):
+    """Start a query with its state in RocksDB; the session's own settings stay as they were."""
+    spark = SparkSession.active()
+    before = {k: spark.conf.get(k, None) for k in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
+    try:
+        writer = writer.option("checkpointLocation", run.checkpoint)
+        writer = writer.trigger(availableNow=True) if run.trigger_once else writer.trigger(processingTime=run.processing_time)
+        query = writer.start()
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     if run.trigger_once:
-        q.awaitTermination()
-    return q
+        query.awaitTermination()
+    return query
 
 
-class BatchContext:
-    """Per-batch shared work: decode once, enrich once.
+def run_tracker(messages: DataFrame, airports: DataFrame, run: StreamRun, tables: tuple[str, ...] = tuple(TABLE_KINDS),
+                cfg: TrackerConfig = DEFAULT_CONFIG, arrival_time: bool = False):
+    """Consume a message stream and keep the chosen result tables current; ``TrackerState`` reads them.
 
-    The cached decode keeps the raw text only for corrupt messages. The
-    cached enriched reports keep redelivered copies: every branch but the
-    report table is insensitive to them, so only that branch pays for
-    removing them.
+    ``airport_metrics`` includes the congestion history. The stream is read, parsed and enriched once for all tables;
+    corrupt messages and rejected inbound rows are set aside. With ``arrival_time`` each message is stamped with the time it
+    is processed (constant within a micro-batch), so windows follow the wall clock; replays then differ.
     """
+    if arrival_time:
+        messages = messages.withColumn("observed_at", F.current_timestamp())
+    reports = enrich.reports_and_corrupt_messages(messages, enrich.tracked_airports(airports, cfg), cfg)
+    codes = airports.select(F.col("icao_code").alias("_code")).distinct()
+    checked = (reports.join(codes, F.col("airport_icao") == F.col("_code"), "left")
+               .withColumn("rejected", tracking.inbound_row_fault(F.col("_code").isNotNull())))
+    kinds = tuple(TABLE_KINDS[t] for t in tables) + ("corrupt",) + (("rejected",) if "inbound_aircraft" in tables else ())
+    rows = running_state(state_rows(checked, kinds, cfg))
+    return _start(rows.writeStream.format("noop").outputMode("update"), run)      # the state is the result
 
-    def __init__(self, batch: DataFrame, airports, airport_codes: DataFrame, cfg: TrackerConfig):
-        self.decoded = parse.without_usable_text(
-            parse.decode_messages(batch.select("seq", "observed_at", "value"))).persist()
-        self.airports = airports
-        self.airport_codes = airport_codes
-        self.cfg = cfg
-        self._enriched = None
 
-    def quarantine(self) -> DataFrame:
-        return parse.corrupt_messages(self.decoded).distinct()
+# ---- tables of single messages ------------------------------------------------------------------
 
-    def enriched(self) -> DataFrame:
-        if self._enriched is None:
-            parsed = parse.typed_reports(self.decoded)
-            self._enriched = enrich.enrich_reports(parsed, self.airports, self.cfg).persist()
-        return self._enriched
+def _once(rows: DataFrame, copies_within: str | None) -> DataFrame:
+    """Rows without later copies of a ``seq``. With ``copies_within`` a ``seq`` is forgotten that long after its arrival."""
+    if copies_within is None:
+        return rows.dropDuplicates(["seq"])
+    return rows.withWatermark("received_at", copies_within).dropDuplicatesWithinWatermark(["seq"])
 
-    def release(self):
-        if self._enriched is not None:
-            self._enriched.unpersist()
-        self.decoded.unpersist()
 
+_INGESTED = StructType([*ENRICHED_REPORTS.fields, *[f for f in QUARANTINE.fields if f.name in ("reason", "value")],
+                        StructField("kind", StringType()), StructField("day", DateType())])
 
-# ---- branches -----------------------------------------------------------------
 
-SEQ_RANGE = 1 << 20
-SEQ_LOG = StructType([StructField("seq", LongType()), StructField("odate", DateType()), StructField("srange", LongType())])
+def run_ingest(messages: DataFrame, airports: DataFrame, folder: str, run: StreamRun, cfg: TrackerConfig = DEFAULT_CONFIG):
+    """Store every enriched report, and every corrupt message with its reason, by kind and day of observation."""
+    reports = enrich.reports_and_corrupt_messages(messages, enrich.tracked_airports(airports, cfg), cfg)
+    rows = _once(reports, None).withColumns({"kind": F.when(F.col("reason").isNull(), "report").otherwise("corrupt"),
+                                             "day": F.to_date("observed_at")})
+    return _start(rows.writeStream.format("parquet").partitionBy("kind", "day").option("path", folder), run)
 
 
-def _append_new_by_seq(state: TrackerState, rows: DataFrame, name: str, batch_id: int) -> None:
-    """Log rows whose ``seq`` no earlier batch logged (redeliveries arrive later).
+def stored_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_INGESTED).parquet(folder).where("kind = 'report'").select(*ENRICHED_REPORTS.fieldNames())
 
-    The log is partitioned by observation date and ``seq`` range. A copy has
-    the same ``seq`` and ``observed_at`` as its original, so only the
-    (date, range) partitions present in the batch are read back, and only
-    their ``seq`` column.
-    """
-    rows = (rows.withColumn("odate", F.to_date(F.col("observed_at")))
-            .withColumn("srange", F.floor(F.col("seq") / F.lit(SEQ_RANGE)).cast("long")))
-    parts = rows.select("odate", "srange").distinct()
-    logged = state.read_log(name, SEQ_LOG).where(F.col("batch") != F.lit(batch_id))
-    rows = rows.join(logged.join(parts, ["odate", "srange"], "left_semi").select("seq"), "seq", "left_anti")
-    state.write_log(rows, name, batch_id, partition_by=["odate", "srange"])
 
+def stored_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_INGESTED).parquet(folder).where("kind = 'corrupt'").select(*QUARANTINE.fieldNames())
 
-def enrich_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> None:
-    _append_new_by_seq(state, ctx.enriched().distinct(), "reports", batch_id)
 
+_ARCHIVED = StructType([*POSITION_MESSAGES.fields, StructField("observed_hour", TimestampType()), StructField("hour", StringType())])
 
-def quarantine_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> None:
-    _append_new_by_seq(state, ctx.quarantine(), "quarantine", batch_id)
 
+def _hour_name(ts):
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd-HH")
 
-def metrics_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> None:
-    """Merge the batch's last reports and recompute every window it touched."""
-    batch_last = (windows.last_report_per_window(ctx.enriched(), ctx.cfg)
-                  .withColumn("wdate", F.to_date("window_start")).persist())
-    try:
-        touched = batch_last.select("airport_icao", "window_start").distinct()
-        # As literals, the batch's few calendar days prune the snapshot's folders.
-        dates = [r.wdate for r in batch_last.select("wdate").distinct().collect()]
-        keys = ["airport_icao", "window_start", "icao24"]
-        prior = (state.last_reports(dates, before=batch_id)
-                 .join(touched, ["airport_icao", "window_start"], "left_semi"))
-        merged = (prior.unionByName(batch_last.select(*prior.columns))
-                  .groupBy(*keys).agg(F.max(F.struct("observed_at", "seq", *windows.FLAGS, "runway_load")).alias("r"))
-                  .select(*keys, "r.seq", "r.observed_at", *[f"r.{f}" for f in windows.FLAGS], "r.runway_load"))
-        metrics = (windows.window_metrics(merged, ctx.cfg)
-                   .withColumn("written_at", F.current_timestamp()).persist())
-        try:
-            state.write_log(metrics, "airport_metrics", batch_id)
-            state.write_log(merges.history_rows(metrics), "congestion_history", batch_id)
-        finally:
-            metrics.unpersist()
-        state.write_log(batch_last, "last_reports", batch_id, partition_by=["wdate"])
-    finally:
-        batch_last.unpersist()
-
-
-def inbound_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> None:
-    checked = tracking.validate_inbound_rows(ctx.enriched().where("is_inbound"), ctx.airport_codes)
-    state.write_log(checked.where(~F.col("accepted")).select("seq", "icao24", "airport_icao", "reason").distinct(),
-                    "inbound_rejects", batch_id)
-    accepted = checked.where("accepted")
-    last = F.max(F.struct("observed_at", "seq", "callsign", "latitude", "longitude", "altitude_m",
-                          "velocity_ms", "heading", "on_ground", "distance_km")).alias("r")
-    latest = (accepted.groupBy("icao24", "airport_icao").agg(last)
-              .select("icao24", "airport_icao", "r.callsign", "r.latitude", "r.longitude", "r.altitude_m",
-                      "r.velocity_ms", "r.heading", "r.on_ground", "r.distance_km",
-                      F.col("r.observed_at").alias("last_seen"), "r.seq"))
-    state.write_log(latest, "inbound_aircraft", batch_id)
-
-
-def holding_branch(ctx: BatchContext, state: TrackerState, batch_id: int) -> None:
-    """Re-form the holding sessions within reach of the batch's new reports.
-
-    Per touched key, sessions ending earlier than the first new report minus
-    the gap cannot merge with anything new and stay as they are; the others
-    and the new reports are merged again (a late report may bridge two
-    sessions) and logged as replacing the key's sessions from the earliest
-    start involved.
-    """
-    cfg = ctx.cfg
-    keys = ["icao24", "airport_icao"]
-    gap_us = micros(cfg.holding_gap)
-    new = tracking.holding_rows_accepted(ctx.enriched().where("is_holding")).select(
-        *keys, F.col("observed_at").alias("_start"), F.col("observed_at").alias("_end"), "seq",
-        "callsign", "altitude_m")
-    reach = new.groupBy(*keys).agg(F.min("_start").alias("_first"))
-    prior = (state.holding_sessions(before=batch_id).join(reach, keys)
-             .where(F.unix_micros("last_seen") >= F.unix_micros("_first") - F.lit(gap_us))
-             .select(*keys, F.col("holding_since").alias("_start"), F.col("last_seen").alias("_end"),
-                     "seq", "callsign", "altitude_m"))
-    items = prior.unionByName(new)
-    from_ts = items.groupBy(*keys).agg(F.min("_start").alias("from_ts"))
-    ses = gap_sessions(items, keys, "_start", "_end", "seq", gap_us,
-                       {"callsign": ("last", "callsign"), "altitude_m": ("last", "altitude_m"), "seq": ("last", "seq")})
-    out = (ses.select(*keys, F.col("session_start").alias("holding_since"), F.col("session_end").alias("last_seen"),
-                      minutes_between(F.col("session_start"), F.col("session_end")).alias("holding_duration_min"),
-                      "callsign", "altitude_m", "seq")
-           .join(from_ts, keys))
-    state.write_log(out, "holding_sessions", batch_id)
-
-
-# ---- jobs -----------------------------------------------------------------------
-
-def run_branches(ctx: BatchContext, state: TrackerState, batch_id: int, steps) -> None:
-    """Run the branches of one micro-batch as concurrent Spark jobs.
-
-    The shared cached inputs are built first, so the branches only read
-    them; each branch writes its own tables, and the first failure is
-    raised after all branches have finished (the batch is then retried).
-    """
-    from concurrent.futures import ThreadPoolExecutor
-    ctx.decoded.count()
-    ctx.enriched().count()
-    if len(steps) == 1:
-        steps[0](ctx, state, batch_id)
-        return
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(step, ctx, state, batch_id) for step in steps]
-    errors = [f.exception() for f in futures if f.exception() is not None]
-    if errors:
-        raise errors[0]
-
-def run_tracker(messages: DataFrame, airports: DataFrame, state: TrackerState, run: StreamRun,
-                branches=("quarantine", "reports", "metrics", "inbound", "holding"),
-                cfg: TrackerConfig = DEFAULT_CONFIG, arrival_time: bool = False,
-                compact_every: int | None = 20):
-    """Consume a message stream and keep the chosen result tables current.
-
-    With ``arrival_time`` each message is stamped with the time it is
-    processed (constant within a micro-batch), so windows follow the wall
-    clock as a processing-time deployment does; replays then differ.
-    The state is folded into snapshots after every ``compact_every`` batches, so
-    reads never scan an ever-growing log; None keeps logs only.
+
+def run_archive(messages: DataFrame, folder: str, run: StreamRun, copies_within: str | None = None):
+    """Store every raw message once and unchanged, by hour of observation, before the feed's retention deletes it.
+
+    ``copies_within`` (such as ``"2 hours"``) bounds the state where the feed never repeats a message later than that.
     """
-    if arrival_time:
-        messages = messages.withColumn("observed_at", F.current_timestamp())
-    tracked = enrich.tracked_airports(airports, cfg)
-    airport_codes = airports.select("icao_code").distinct()
-    steps = {"quarantine": quarantine_branch, "reports": enrich_branch, "metrics": metrics_branch,
-             "inbound": inbound_branch, "holding": holding_branch}
+    rows = _once(messages.select(*POSITION_MESSAGES.fieldNames()), copies_within)
+    rows = rows.withColumns({"observed_hour": hour_start(F.col("observed_at")), "hour": _hour_name(F.col("observed_at"))})
+    return _start(rows.writeStream.format("parquet").partitionBy("hour").option("path", folder), run)
 
-    def per_batch(batch: DataFrame, batch_id: int):
-        ctx = BatchContext(batch, tracked, airport_codes, cfg)
-        try:
-            run_branches(ctx, state, batch_id, [steps[b] for b in branches])
-        finally:
-            ctx.release()
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            state.compact(batch_id)
 
-    return _start(messages, per_batch, run)
+def read_archive(spark: SparkSession, folder: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """Archived messages observed in [start, end); only the folders of those hours are read."""
+    rows = spark.read.schema(_ARCHIVED).parquet(folder)
+    if start is not None:
+        rows = rows.where((F.col("hour") >= _hour_name(F.lit(start))) & (F.col("observed_at") >= F.lit(start)))
+    if end is not None:
+        rows = rows.where((F.col("hour") <= _hour_name(F.lit(end - timedelta(microseconds=1)))) & (F.col("observed_at") < F.lit(end)))
+    return rows.drop("hour")
 
 
+# ---- publishing ---------------------------------------------------------------------------------
+
 def run_publish_states(states: DataFrame, out_folder: str, run: StreamRun, boxes=None,
                        cfg: TrackerConfig = DEFAULT_CONFIG):
     """Publish polled feed states as gzip JSON text with Spark's exactly-once file sink."""
     msgs = feed.publish_state_messages(states, boxes, cfg)
-    w = (msgs.writeStream.format("text").option("compression", "gzip")
-         .option("checkpointLocation", run.checkpoint).option("path", out_folder))
-    w = w.trigger(availableNow=True) if run.trigger_once else w.trigger(processingTime=run.processing_time)
-    q = w.start()
-    if run.trigger_once:
-        q.awaitTermination()
-    return q
+    return _start(msgs.writeStream.format("text").option("compression", "gzip").option("path", out_folder), run)
 
 
 def run_publish_states_kafka(states: DataFrame, servers: str, topic: str, run: StreamRun, boxes=None,
@@ -254,24 +150,6 @@ def run_publish_states_kafka(states: DataFrame, servers: str, topic: str, run: S
     holds the same messages as ``run_publish_states`` writes to files.
     """
     flat = feed.coverage_box_filter(feed.flatten_feed_states(states), boxes, cfg)
-    w = (feed.keyed_state_messages(flat).writeStream.format("kafka")
-         .option("kafka.bootstrap.servers", servers).option("topic", topic)
-         .option("kafka.compression.type", "gzip").option("checkpointLocation", run.checkpoint))
-    w = w.trigger(availableNow=True) if run.trigger_once else w.trigger(processingTime=run.processing_time)
-    q = w.start()
-    if run.trigger_once:
-        q.awaitTermination()
-    return q
-
-
-def report_table(state: TrackerState) -> DataFrame:
-    """The written report table (partitioned by observation date on disk)."""
-    return state.read_log("reports", ENRICHED_REPORTS).select(*ENRICHED_REPORTS.fieldNames())
-
-
-def quarantine_table(state: TrackerState) -> DataFrame:
-    return state.read_log("quarantine", QUARANTINE).select(*QUARANTINE.fieldNames())
-
-
-__all__ = ["StreamRun", "TrackerState", "run_tracker", "run_publish_states", "report_table",
-           "quarantine_table"]
+    return _start(feed.keyed_state_messages(flat).writeStream.format("kafka")
+                  .option("kafka.bootstrap.servers", servers).option("topic", topic)
+                  .option("kafka.compression.type", "gzip"), run)

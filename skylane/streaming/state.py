@@ -63,7 +63,7 @@ def state_rows(reports: DataFrame, kinds: tuple[str, ...], cfg: TrackerConfig =
                                 for c in columns]) for p, columns in DETAILS.items()}
         empty = {p: F.when(F.lit(False), d) for p, d in detail.items()}
         return F.struct(
-            F.lit(kind).alias("kind"), F.col("airport_icao"), F.col("icao24"),
+            F.lit(kind).alias("kind"), *[F.when(F.lit(kind != "corrupt"), F.col(c)).alias(c) for c in ("airport_icao", "icao24")],
             (F.lit(None).cast("timestamp") if slot is None else slot).alias("slot"),
             (F.lit(None).cast("long") if number is None else number).alias("id"),
             F.struct("observed_at", "seq", *[(detail if p in parts else empty)[p].alias(p) for p in DETAILS]).alias("last"))
@@ -74,7 +74,7 @@ def state_rows(reports: DataFrame, kinds: tuple[str, ...], cfg: TrackerConfig =
 
 def running_state(rows: DataFrame) -> DataFrame:
     """The streaming aggregation: first and last report, and first processing time, for each key."""
-    return rows.groupBy(*KEYS).agg(F.min(F.struct("observed_at")).alias("first"), F.max("last").alias("last"), F.min("now").alias("since"))
+    return rows.groupBy(*KEYS).agg(F.min("observed_at").alias("first"), F.max("last").alias("last"), F.min("now").alias("since"))
 
 
 class TrackerState:
@@ -91,7 +91,7 @@ class TrackerState:
         found = self.spark.read.format("statestore").load(self.checkpoint)
         # The reader names aggregates by their function, so they are named anew by position.
         last = found.schema["value"].dataType.fields[1].dataType.simpleString()
-        value = F.col("value").cast(f"struct<first:struct<observed_at:timestamp>,last:{last},since:timestamp>")
+        value = F.col("value").cast(f"struct<first:timestamp,last:{last},since:timestamp>")
         return found.where(F.col("key.kind") == kind).select("key.*", value.alias("v")).select(*KEYS, "v.*")
 
     def _stored(self, name: str) -> DataFrame:
@@ -118,7 +118,7 @@ class TrackerState:
         return merges.upsert_inbound_aircraft(self._stored("inbound_aircraft"), latest)
 
     def holding_aircraft(self) -> DataFrame:
-        stretches = self._rows("holding").select("icao24", "airport_icao", F.col("first.observed_at").alias("_start"),
+        stretches = self._rows("holding").select("icao24", "airport_icao", F.col("first").alias("_start"),
                                                  F.col("last.observed_at").alias("_end"), "last.seq", "last.name.*")
         return merges.continue_holdings(self._stored("holding_aircraft"), stretches, self.cfg)
 

@@ -1,20 +1,26 @@
 """Streaming jobs equal their batch counterparts, across restarts and replays."""
 
+import os
 import uuid
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from skylane import queries as Q
 from skylane.session import checkpoint_dir
+from skylane.sources import schemas
 from skylane.sources.tables import Tables
 from skylane.streaming import jobs
 from skylane.streaming.sources import message_file_stream
 from skylane.streaming.state import TrackerState
 
 
-def _land(df, folder, lo_hi_parts):
-    for i, (lo, hi) in enumerate(lo_hi_parts):
+T0 = datetime(2026, 5, 18, 6)
+
+
+def _land(df, folder, lo_hi_parts, first=0):
+    for i, (lo, hi) in enumerate(lo_hi_parts, first):
         df.where((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1).write.parquet(f"{folder}/chunk={i:04d}")
 
 
@@ -29,11 +35,7 @@ def _rows(df, cols=None):
 
 @pytest.fixture(scope="module")
 def streamed(spark, odd):
-    """Run the whole tracker over the odd table in 5 batches, stopping after the third.
-
-    State is compacted into snapshots every two batches, so reads mix
-    snapshots and later logs.
-    """
+    """All jobs over the odd table in 5 batches, stopped after the third and started again."""
     t = Tables(spark, odd)
     work = f"{checkpoint_dir(spark)}/test-stream-{uuid.uuid4().hex}"
     n = t.position_messages.agg(F.max("seq")).first()[0] + 1
@@ -41,22 +43,31 @@ def streamed(spark, odd):
     parts = list(zip(cuts, cuts[1:]))
     stored = {k: getattr(t, k) for k in ("airport_metrics", "congestion_history", "inbound_aircraft",
                                          "holding_aircraft")}
-    state = TrackerState(spark, f"{work}/tables", stored)
-    run = jobs.StreamRun(checkpoint=f"{work}/checkpoint")
-    # first run sees three files, the restart picks up the rest from the checkpoint
-    _land(t.position_messages, f"{work}/landing", parts[:3])
-    jobs.run_tracker(message_file_stream(spark, f"{work}/landing/*", 1), t.airports, state, run, compact_every=2)
-    for i, p in enumerate(parts[3:]):
-        t.position_messages.where((F.col("seq") >= p[0]) & (F.col("seq") < p[1])).coalesce(1) \
-            .write.parquet(f"{work}/landing/chunk={i + 3:04d}")
-    jobs.run_tracker(message_file_stream(spark, f"{work}/landing/*", 1), t.airports, state, run, compact_every=2)
-    assert state.snapshot_version() == 3
-    return t, state, work
+    for first, some in ((0, parts[:3]), (3, parts[3:])):
+        _land(t.position_messages, f"{work}/landing", some, first)
+        _run_all(spark, t, work)
+    return t, TrackerState(spark, f"{work}/tracker", stored), work
+
+
+def _run_all(spark, t, work):
+    stream = message_file_stream(spark, f"{work}/landing/*", 1)
+    jobs.run_tracker(stream, t.airports, jobs.StreamRun(f"{work}/tracker"))
+    jobs.run_ingest(stream, t.airports, f"{work}/reports", jobs.StreamRun(f"{work}/ingest"))
+    jobs.run_archive(stream, f"{work}/archive", jobs.StreamRun(f"{work}/archiving"))
+
+
+TABLES = ("airport_metrics", "congestion_history", "inbound_aircraft", "holding_aircraft", "quarantine")
+
+
+def _contents(spark, state, work):
+    return [*[_rows(getattr(state, k)()) for k in TABLES], _rows(jobs.stored_reports(spark, f"{work}/reports")),
+            _rows(jobs.read_archive(spark, f"{work}/archive"))]
 
 
 def test_stream_metrics_equal_batch_upsert(spark, odd, streamed):
     t, state, _ = streamed
     assert _rows(state.airport_metrics()) == _rows(Q.upsert_airport_metrics(spark, odd))
+    assert state.airport_metrics().where("created_at IS NULL").count() == t.airport_metrics.where("created_at IS NULL").count()
 
 
 def test_stream_history_equals_batch_append(spark, odd, streamed):
@@ -64,106 +75,103 @@ def test_stream_history_equals_batch_append(spark, odd, streamed):
     assert _rows(state.congestion_history()) == _rows(Q.append_congestion_history(spark, odd))
 
 
-def test_batches_without_rows_and_unfinished_writes_do_not_stop_the_stream(spark, odd):
+def test_batches_without_rows_do_not_stop_the_stream(spark, odd):
     t = Tables(spark, odd)
     work = f"{checkpoint_dir(spark)}/test-empty-{uuid.uuid4().hex}"
     # made-up first batch: one clean report far from every airport
     clean = t.position_messages.limit(1).withColumn("value", F.lit('{"id": "a", "latitude": 0, "longitude": 0}')).withColumn(
         "seq", F.lit(-5).cast("long"))
     clean.coalesce(1).write.parquet(f"{work}/landing/chunk=0000")
-    state, run = TrackerState(spark, f"{work}/tables"), jobs.StreamRun(checkpoint=f"{work}/checkpoint")
-    jobs.run_tracker(message_file_stream(spark, f"{work}/landing/*", 1), t.airports, state, run)
-    # a write of the second batch that was cut off: a folder without a completion marker
-    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{state.store.batch_dir('quarantine', 1)}/odate=2026-05-18/srange=0")
+    _run_all(spark, t, work)
+    state = TrackerState(spark, f"{work}/tracker")
+    assert state.airport_metrics().count() == jobs.stored_reports(spark, f"{work}/reports").count() == 0
     t.position_messages.coalesce(1).write.parquet(f"{work}/landing/chunk=0001")
-    jobs.run_tracker(message_file_stream(spark, f"{work}/landing/*", 1), t.airports, state, run)
-    assert _rows(jobs.report_table(state)) == _rows(Q.enrich_position_reports(spark, odd))
-    assert _rows(jobs.quarantine_table(state)) == _rows(Q.quarantine_corrupt_messages(spark, odd))
+    _run_all(spark, t, work)
+    assert _rows(jobs.stored_reports(spark, f"{work}/reports")) == _rows(Q.enrich_position_reports(spark, odd))
+    assert _rows(state.quarantine()) == _rows(Q.quarantine_corrupt_messages(spark, odd))
 
 
 def test_stream_inbound_and_holding_equal_batch(spark, odd, streamed):
     t, state, _ = streamed
     assert _rows(state.inbound_aircraft()) == _rows(Q.upsert_inbound_aircraft(spark, odd))
     assert _rows(state.holding_aircraft()) == _rows(Q.upsert_holding_aircraft(spark, odd))
+    assert _rows(state.rejected_inbound_rows()) == _rows(
+        Q.validate_inbound_rows(spark, odd).where("NOT accepted").select("seq", "icao24", "airport_icao", "reason"))
 
 
 def test_stream_reports_and_quarantine_equal_batch(spark, odd, streamed):
-    t, state, _ = streamed
-    reports = jobs.report_table(state)
+    t, state, work = streamed
+    reports = jobs.stored_reports(spark, f"{work}/reports")
     assert reports.columns == Q.enrich_position_reports(spark, odd).columns
     assert _rows(reports) == _rows(Q.enrich_position_reports(spark, odd))
-    assert _rows(jobs.quarantine_table(state)) == _rows(Q.quarantine_corrupt_messages(spark, odd))
+    corrupt = _rows(Q.quarantine_corrupt_messages(spark, odd))
+    assert _rows(jobs.stored_quarantine(spark, f"{work}/reports")) == _rows(state.quarantine()) == corrupt
 
 
-def test_replayed_batch_changes_nothing(spark, odd, streamed):
-    t, state, work = streamed
-    before = {k: _rows(getattr(state, k)()) for k in ("airport_metrics", "inbound_aircraft", "holding_aircraft",
-                                                      "congestion_history")}
-    batch = spark.read.parquet(f"{work}/landing/chunk=0004")
-    airports = t.airports
-    ctx = jobs.BatchContext(batch, jobs.enrich.tracked_airports(airports), airports.select("icao_code"),
-                            jobs.DEFAULT_CONFIG)
-    try:
-        for step in (jobs.quarantine_branch, jobs.enrich_branch, jobs.metrics_branch, jobs.inbound_branch,
-                     jobs.holding_branch):
-            step(ctx, state, 4)
-    finally:
-        ctx.release()
-    after = {k: _rows(getattr(state, k)()) for k in before}
-    assert after == before
+def test_archive_has_each_message_once_and_reads_one_hour_alone(spark, streamed, capsys):
+    t, _, work = streamed
+    archive = jobs.read_archive(spark, f"{work}/archive")
+    assert _rows(archive.drop("observed_hour")) == _rows(t.position_messages.distinct())
+    assert archive.where(F.col("observed_hour") != F.date_trunc("hour", "observed_at")).count() == 0
+    start = datetime(2026, 5, 18, 6, tzinfo=timezone.utc)
+    hour = jobs.read_archive(spark, f"{work}/archive", start, start + timedelta(hours=1))
+    assert _rows(hour) == _rows(archive.where(F.col("observed_hour") == F.lit(start)))
+    hour.explain()
+    assert "PartitionFilters: [isnotnull(hour" in capsys.readouterr().out     # other hours' folders aren't read
 
 
-class _Ctx:
-    """Stands in for a micro-batch context with given enriched reports."""
+def test_bounded_archive_state_still_removes_near_copies(spark, odd):
+    t = Tables(spark, odd)
+    work = f"{checkpoint_dir(spark)}/test-archive-{uuid.uuid4().hex}"
+    rows = t.position_messages.distinct().limit(50)
+    for i in range(2):
+        rows.coalesce(1).write.parquet(f"{work}/landing/chunk={i:04d}")
+    jobs.run_archive(message_file_stream(spark, f"{work}/landing/*", 1), f"{work}/archive", jobs.StreamRun(f"{work}/c"), "6 hours")
+    assert jobs.read_archive(spark, f"{work}/archive").count() == 50
 
-    def __init__(self, enriched):
-        self._e = enriched
-        self.cfg = jobs.DEFAULT_CONFIG
 
-    def enriched(self):
-        return self._e
+def test_replayed_batch_changes_nothing(spark, odd, streamed):
+    """A stop before the last batch was marked as done: its commit is gone and it runs again."""
+    t, state, work = streamed
+    before = _contents(spark, state, work)
+    for job in ("tracker", "ingest", "archiving"):
+        commits = sorted(f for f in os.listdir(f"{work.removeprefix('file:')}/{job}/commits") if f.isdigit())
+        for name in (commits[-1], f".{commits[-1]}.crc"):
+            path = f"{work.removeprefix('file:')}/{job}/commits/{name}"
+            if os.path.exists(path):
+                os.remove(path)
+    _run_all(spark, t, work)
+    assert _contents(spark, state, work) == before
+
+
+def _tracked(spark, work, batches, stored=None):
+    """Made-up holding reports near one airport, streamed in the given batches of (seq, seconds, id, callsign)."""
+    airports = spark.createDataFrame([("XQAA", "A", None, None, 48.0, 16.0, 50.0, 0)], schemas.AIRPORTS)
+    for i, batch in enumerate(batches):
+        value = '{"id": "%s", "callsign": "%s", "latitude": 48.1, "longitude": 16.1, "barometricAltitude": 2000, "onGround": false}'
+        spark.createDataFrame([(s, T0 + timedelta(seconds=at), T0, 0, None, value % (who, call)) for s, at, who, call in batch],
+                              schemas.POSITION_MESSAGES).coalesce(1).write.parquet(f"{work}/landing/chunk={i:04d}")
+    jobs.run_tracker(message_file_stream(spark, f"{work}/landing/*", 1), airports, jobs.StreamRun(f"{work}/checkpoint"))
+    return TrackerState(spark, f"{work}/checkpoint", stored)
 
 
 def test_late_report_bridges_holding_sessions(spark):
-    from datetime import datetime, timedelta
-
-    from skylane.sources import schemas
-    t0 = datetime(2026, 5, 18, 6, 0, 0)
-
-    def rows(items):
-        return spark.createDataFrame(
-            [(s, t0 + timedelta(seconds=sec), "abc", "CS1", "LOWW", 10.0, 48.1, 16.5, 2000.0, 100.0, 0.0, False,
-              0.0, False, False, False, False, True, 0) for s, sec in items], schemas.ENRICHED_REPORTS)
-
     # made-up starting row for another aircraft, untouched by the stream
-    stored = spark.createDataFrame([("zzz", "LOWW", "OLD1", 1500.0, t0, 7.5, t0 + timedelta(minutes=7))],
+    stored = spark.createDataFrame([("zzz", "XQAA", "OLD1", 1500.0, T0, 7.5, T0 + timedelta(minutes=7))],
                                    schemas.HOLDING_AIRCRAFT)
-    state = TrackerState(spark, f"{checkpoint_dir(spark)}/test-bridge-{uuid.uuid4().hex}",
-                         {"holding_aircraft": stored})
-    jobs.holding_branch(_Ctx(rows([(1, 0), (2, 60), (3, 400), (4, 460)])), state, 0)
-    before = {(r.icao24, r.holding_since) for r in state.holding_sessions().collect()}
-    assert ("abc", t0) in before and ("abc", t0 + timedelta(seconds=400)) in before
-    jobs.holding_branch(_Ctx(rows([(5, 230)])), state, 1)
-    got = {r.icao24: (r.holding_since, r.last_seen, r.holding_duration_min) for r in state.holding_aircraft().collect()}
-    assert got["abc"] == (t0, t0 + timedelta(seconds=460), 460 / 60)
-    assert got["zzz"] == (t0, t0 + timedelta(minutes=7), 7.5)
+    work = f"{checkpoint_dir(spark)}/test-bridge-{uuid.uuid4().hex}"
+    first = [(1, 0, "abc", "CS1"), (2, 60, "abc", "CS1"), (3, 400, "abc", "CS1"), (4, 460, "abc", "CS1")]
+    held = {r.icao24: r for r in _tracked(spark, f"{work}/a", [first], {"holding_aircraft": stored}).holding_aircraft().collect()}
+    assert held["abc"].holding_since == T0 + timedelta(seconds=400)
+    held = _tracked(spark, f"{work}/b", [first, [(5, 230, "abc", "CS1")]], {"holding_aircraft": stored}).holding_aircraft()
+    got = {r.icao24: (r.holding_since, r.last_seen, r.holding_duration_min) for r in held.collect()}
+    assert got["abc"] == (T0, T0 + timedelta(seconds=460), 460 / 60)
+    assert got["zzz"] == (T0, T0 + timedelta(minutes=7), 7.5)
 
 
 def test_equal_times_keep_the_higher_sequence_number(spark):
-    from datetime import datetime
-
-    from skylane.sources import schemas
-    at = datetime(2026, 5, 18, 6)
-
-    def report(seq, callsign):   # made-up reports of one moment
-        return _Ctx(spark.createDataFrame(
-            [(seq, at, "unknown", callsign, "XQAA", 10.0, 48.1, 16.5, 2000.0, 100.0, 0.0, False, 0.0, False, False, False,
-              False, True, 0)], schemas.ENRICHED_REPORTS))
-
-    state = TrackerState(spark, f"{checkpoint_dir(spark)}/test-tie-{uuid.uuid4().hex}")
-    jobs.holding_branch(report(9, "RIGHT"), state, 0)
-    jobs.holding_branch(report(3, "LATE"), state, 1)
+    work = f"{checkpoint_dir(spark)}/test-tie-{uuid.uuid4().hex}"
+    state = _tracked(spark, work, [[(9, 0, "", "RIGHT")], [(3, 0, "", "LATE")]])
     assert [r.callsign for r in state.holding_aircraft().collect()] == ["RIGHT"]
 
 
@@ -191,15 +199,13 @@ def test_publish_stream_equals_batch_and_replays_once(spark, odd):
 
 
 def test_arrival_time_mode_uses_the_processing_clock(spark, odd):
-    from datetime import datetime
     t = Tables(spark, odd)
     work = f"{checkpoint_dir(spark)}/test-arrival-{uuid.uuid4().hex}"
     t.position_messages.coalesce(1).write.parquet(f"{work}/landing/chunk=0000")
-    state = TrackerState(spark, f"{work}/tables")
     before = datetime.now()
-    jobs.run_tracker(message_file_stream(spark, f"{work}/landing/*", 1), t.airports, state,
-                     jobs.StreamRun(checkpoint=f"{work}/checkpoint"), branches=("metrics",), arrival_time=True)
-    rows = state.airport_metrics().collect()
+    jobs.run_tracker(message_file_stream(spark, f"{work}/landing/*", 1), t.airports,
+                     jobs.StreamRun(checkpoint=f"{work}/checkpoint"), ("airport_metrics",), arrival_time=True)
+    rows = TrackerState(spark, f"{work}/checkpoint").airport_metrics().collect()
     # every report lands in the window of the moment its micro-batch ran
     assert rows and len({r.window_start for r in rows}) <= 2
     assert all(r.window_end >= before.replace(second=0, microsecond=0) for r in rows)
