@@ -66,6 +66,11 @@ DEFAULT_RANGE = (
     datetime(2026, 5, 18, 4, 20, 0, tzinfo=timezone.utc),
     datetime(2026, 5, 18, 5, 20, 0, tzinfo=timezone.utc),
 )
+# The time range that a repair of the stored window results covers by default.
+DEFAULT_REPAIR = (
+    datetime(2026, 5, 18, 5, 0, 0, tzinfo=timezone.utc),
+    datetime(2026, 5, 18, 9, 0, 0, tzinfo=timezone.utc),
+)
 
 # Dashboard colour bands: (lower bound inclusive, label), ascending.
 SCORE_BANDS = ((None, "green"), (30.0, "yellow"), (50.0, "orange"), (70.0, "red"))

@@ -159,12 +159,22 @@ def classify(assigned: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG, keep: tup
                                       "is_departure", "is_holding", "runway_load")], *keep)
 
 
-def reports_and_corrupt_messages(messages: DataFrame, airports: list[Airport], cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Enriched reports and, beside them, corrupt messages with their ``reason`` and ``value``, from one pass over the feed."""
-    decoded = without_usable_text(decode_messages(messages.select("seq", "observed_at", "value")))
-    placed = with_nearest_distance(typed_reports(decoded, keep_corrupt=True), airports, cfg)
+def reports_and_corrupt_messages(messages: DataFrame, airports: list[Airport], cfg: TrackerConfig = DEFAULT_CONFIG,
+                                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Enriched reports and, beside them, corrupt messages with their ``reason`` and ``value``, from one pass over the feed.
+
+    ``keep`` names further columns of the messages to pass on.
+    """
+    decoded = without_usable_text(decode_messages(messages.select("seq", "observed_at", "value", *keep)), keep)
+    placed = with_nearest_distance(typed_reports(decoded, keep_corrupt=True, keep=keep), airports, cfg)
     return classify(placed.where((F.col("distance_raw") <= F.lit(cfg.radius_km)) | F.col("reason").isNotNull()), cfg,
-                    keep=("reason", "value"))
+                    keep=("reason", "value", *keep))
+
+
+def reports_with_headings(messages: DataFrame, airports: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Enriched reports with ``heading_deg``, the heading as the aircraft sent it; redelivered copies stay."""
+    parsed = typed_reports(decode_messages(messages.select("seq", "observed_at", "value")), keep=(F.col("m.heading").alias("heading_deg"),))
+    return classify(with_nearest_airport(parsed, tracked_airports(airports, cfg), cfg), cfg, keep=("heading_deg",))
 
 
 def enrich_reports(parsed: DataFrame, airports: list[Airport],

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skylane.functions.time import micros, plus_micros
+from skylane.functions.time import micros
 
 MINUTE_US = 60_000_000
 
@@ -15,8 +15,8 @@ MINUTE_US = 60_000_000
 def learn(history: DataFrame) -> DataFrame:
     """Each airport's mean score, last score, and ``persistence``: how much of a deviation is left a minute later.
 
-    Scores return to their mean: that share is the slope of a score over the one a minute before, held between 0 and 1.
-    Persistence 0 is used where no two rows lie a minute apart or all scores are equal.
+    Scores return to their mean: that share is the slope of a score over the one a minute before, held between 0 and 0.98,
+    as a deviation that never faded would be carried into the whole forecast. Persistence 0 is used where no two rows lie a minute apart or all scores are equal.
     """
     order = Window.partitionBy("airport_icao").orderBy("ts")
     before = F.lag(F.struct("ts", "score")).over(order)
@@ -25,7 +25,7 @@ def learn(history: DataFrame) -> DataFrame:
     slope = F.try_divide(F.covar_pop("before", F.when(F.col("before").isNotNull(), F.col("score"))), F.var_pop("before"))
     return pairs.groupBy("airport_icao").agg(
         F.avg("score").alias("mean"), F.max(F.struct("ts", "score")).alias("last"),
-        F.least(F.greatest(F.coalesce(slope, F.lit(0.0)), F.lit(0.0)), F.lit(1.0)).alias("persistence"))
+        F.least(F.greatest(F.coalesce(slope, F.lit(0.0)), F.lit(0.0)), F.lit(0.98)).alias("persistence"))
 
 
 def expected_score(ts: Column) -> Column:
@@ -44,16 +44,14 @@ def forecast_congestion(history: DataFrame, held_out: timedelta = timedelta(hour
     """
     rows = history.select("airport_icao", "ts", "congestion_score").distinct().groupBy("airport_icao", "ts").agg(
         F.avg("congestion_score").alias("score"))
-    end = rows.agg(F.max("ts").alias("end"))
-    dated = rows.join(F.broadcast(end))                                    # one row
-    early = F.col("ts") <= plus_micros(F.col("end"), -micros(held_out))
-    past = dated.where(early).select("airport_icao", "ts", "score")
-    usual = past.agg(F.coalesce(F.avg("score"), F.lit(0.0)).alias("usual"))
-    tested = (dated.where(~early).select("airport_icao", "ts", "score").join(learn(past), "airport_icao", "left").join(F.broadcast(usual))
+    end = F.lit(rows.agg(F.max(F.unix_micros("ts"))).first()[0]).cast("long")
+    early = F.unix_micros("ts") <= end - micros(held_out)
+    past = rows.where(early)
+    usual = F.lit(past.agg(F.avg("score")).first()[0] or 0.0)
+    tested = (rows.where(~early).join(learn(past), "airport_icao", "left")
               .select("airport_icao", "ts", F.lit("test").alias("kind"), F.col("score").alias("actual"),
-                      F.coalesce(expected_score(F.col("ts")), "usual").alias("predicted")))
-    minutes = F.explode(F.sequence(F.lit(1), F.lit(micros(ahead) // MINUTE_US))).alias("minute")
-    coming = (learn(rows).join(F.broadcast(end)).select("*", minutes)
-              .withColumn("ts", F.timestamp_micros(F.unix_micros("end") + F.col("minute") * MINUTE_US)))
+                      F.when(F.col("mean").isNull(), usual).otherwise(expected_score(F.col("ts"))).alias("predicted")))
+    minutes = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(micros(ahead) // MINUTE_US).cast("long"))).alias("minute")
+    coming = learn(rows).select("*", minutes).withColumn("ts", F.timestamp_micros(end + F.col("minute") * MINUTE_US))
     return tested.unionByName(coming.select("airport_icao", "ts", F.lit("forecast").alias("kind"), F.lit(None).cast("double").alias("actual"),
                                             expected_score(F.col("ts")).alias("predicted")))

@@ -6,7 +6,9 @@ logic here lets batch jobs, streaming micro-batches and tests share it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylane.config import DEFAULT_CONFIG, TrackerConfig
@@ -51,6 +53,11 @@ def append_congestion_history(stored: DataFrame, metrics: DataFrame) -> DataFram
                          "holding_count").unionByName(history_rows(metrics))
 
 
+def without_range(stored: DataFrame, window_start: Column, start: datetime, end: datetime) -> DataFrame:
+    """Stored rows whose window doesn't start in [start, end)."""
+    return stored.where((window_start < F.lit(start)) | (window_start >= F.lit(end)))
+
+
 def upsert_inbound_aircraft(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """Per key, the new row unless the stored row was seen later; nothing deleted."""
     s = stored.select(*INBOUND_COLUMNS).withColumn("_new", F.lit(False))

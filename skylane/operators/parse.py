@@ -129,9 +129,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return _once(df, reason=F.expr(_reason_sql()))
 
 
-def without_usable_text(decoded: DataFrame) -> DataFrame:
+def without_usable_text(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decoded messages fit for caching: only corrupt ones keep their text."""
-    return decoded.select("seq", "observed_at", "m", "reason",
+    return decoded.select("seq", "observed_at", "m", "reason", *keep,
                           F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
 
 
@@ -148,11 +148,12 @@ def _zero_default(c: Column) -> Column:
     return F.when(c.isNull() | (c == 0.0), F.lit(0.0)).otherwise(c)
 
 
-def typed_reports(decoded: DataFrame, keep_corrupt: bool = False) -> DataFrame:
+def typed_reports(decoded: DataFrame, keep_corrupt: bool = False, keep: tuple[str | Column, ...] = ()) -> DataFrame:
     """Project decoded, usable messages onto the report columns.
 
     Messages without a latitude or longitude are dropped; 0 is a valid
     coordinate. With ``keep_corrupt`` corrupt messages stay, and all rows have ``reason`` and ``value``.
+    ``keep`` lists further columns of ``decoded`` to pass on.
     """
     lat, lon = _num("latitude"), _num("longitude")
     ident = F.expr("try_cast(m.id AS STRING)")
@@ -174,7 +175,7 @@ def typed_reports(decoded: DataFrame, keep_corrupt: bool = False) -> DataFrame:
                 _zero_default(_num("velocity")).alias("velocity_ms"),
                 _zero_default(_num("heading")).alias("heading"),
                 _zero_default(_num("verticalRate")).alias("vert_rate"),
-                F.coalesce(ground, F.lit(False)).alias("on_ground"), *(["reason", "value"] if keep_corrupt else []))
+                F.coalesce(ground, F.lit(False)).alias("on_ground"), *(["reason", "value"] if keep_corrupt else []), *keep)
             .where((F.col("latitude").isNotNull() & F.col("longitude").isNotNull()) | corrupt))
 
 

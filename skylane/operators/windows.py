@@ -9,7 +9,7 @@ most one row per aircraft, airport and window per input split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylane.config import DEFAULT_CONFIG, TrackerConfig
@@ -51,14 +51,19 @@ def raw_congestion_score(inbound, outbound, holding, runway, aircraft, cfg: Trac
 
 def window_metrics(last_reports: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
     """Counts, runway load and congestion score per non-empty airport window."""
-    agg = (last_reports.groupBy("airport_icao", "window_start")
-           .agg(F.count_if("is_inbound").alias("inbound_count"),
-                F.count_if("is_outbound").alias("outbound_count"),
-                F.count_if("is_arrival").alias("arrivals"),
-                F.count_if("is_departure").alias("departures"),
-                F.count_if("is_holding").alias("holding_count"),
-                F.sum("runway_load").alias("runway_load"),
-                F.count(F.lit(1)).alias("aircraft")))
+    return scored(last_reports.groupBy("airport_icao", "window_start").agg(*window_counts()), cfg)
+
+
+def window_counts() -> list[Column]:
+    """The counts of a window over its aircraft's last reports."""
+    return [F.count_if("is_inbound").alias("inbound_count"), F.count_if("is_outbound").alias("outbound_count"),
+            F.count_if("is_arrival").alias("arrivals"), F.count_if("is_departure").alias("departures"),
+            F.count_if("is_holding").alias("holding_count"), F.sum("runway_load").alias("runway_load"),
+            F.count(F.lit(1)).alias("aircraft")]
+
+
+def scored(agg: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Windows with their counts -> rows of window metrics."""
     window_us = cfg.window_seconds * 1_000_000
     raw = raw_congestion_score(F.col("inbound_count"), F.col("outbound_count"), F.col("holding_count"),
                                F.col("runway_load"), F.col("aircraft"), cfg)

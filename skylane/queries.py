@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylane.operators import (analytics, approx, catchments, enrich, feed, merges, metadata, parse,
-                               tracking, windows)
+from skylane.config import DEFAULT_REPAIR
+from skylane.operators import (analytics, approaches, approx, catchments, enrich, feed, forecast, merges, metadata,
+                               parse, pauses, tracking, windows)
 from skylane.plans import dashboard
 from skylane.session import fresh_work_dir
+from skylane.sinks import reprocess
 from skylane.sinks.ingest import store_reports
 from skylane.sinks.store import TableStore
 from skylane.sources import schemas
@@ -350,3 +352,35 @@ def holding_altitude_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def go_arounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.go_arounds(_enriched(_t(spark, data_dir)))
+
+
+def go_around_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approaches.go_around_rate(_enriched(_t(spark, data_dir)))
+
+
+def confirmed_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return approaches.confirmed_holdings(enrich.reports_with_headings(t.position_messages, t.airports))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approaches.arrival_delays(_enriched(_t(spark, data_dir)))
+
+
+def feed_pauses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pauses.feed_pauses(_t(spark, data_dir).position_messages)
+
+
+# ---- jobs over the stored history -------------------------------------------------
+
+def forecast_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_congestion(_t(spark, data_dir).congestion_history)
+
+
+def reprocess_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repairs both stored result tables for the default range and returns the congestion history."""
+    t = _t(spark, data_dir)
+    store = TableStore(spark, fresh_work_dir(spark, "reprocess_time_range"))
+    stored = {"airport_metrics": t.airport_metrics, "congestion_history": t.congestion_history}
+    reprocess.reprocess_time_range(t.position_messages, t.airports, store, *DEFAULT_REPAIR, stored)
+    return store.read("congestion_history", schemas.CONGESTION_HISTORY)

@@ -37,7 +37,7 @@ class StreamRun:
     processing_time: str = "15 seconds"
 
 
-def _start(writer, run: StreamRun):
+def start(writer, run: StreamRun):
     """Start a query with its state in RocksDB; the session's own settings stay as they were."""
     spark = SparkSession.active()
     before = {k: spark.conf.get(k, None) for k in STATE_STORE}
@@ -74,7 +74,7 @@ def run_tracker(messages: DataFrame, airports: DataFrame, run: StreamRun, tables
                .withColumn("rejected", tracking.inbound_row_fault(F.col("_code").isNotNull())))
     kinds = tuple(TABLE_KINDS[t] for t in tables) + ("corrupt",) + (("rejected",) if "inbound_aircraft" in tables else ())
     rows = running_state(state_rows(checked, kinds, cfg))
-    return _start(rows.writeStream.format("noop").outputMode("update"), run)      # the state is the result
+    return start(rows.writeStream.format("noop").outputMode("update"), run)      # the state is the result
 
 
 # ---- tables of single messages ------------------------------------------------------------------
@@ -95,7 +95,7 @@ def run_ingest(messages: DataFrame, airports: DataFrame, folder: str, run: Strea
     reports = enrich.reports_and_corrupt_messages(messages, enrich.tracked_airports(airports, cfg), cfg)
     rows = _once(reports, None).withColumns({"kind": F.when(F.col("reason").isNull(), "report").otherwise("corrupt"),
                                              "day": F.to_date("observed_at")})
-    return _start(rows.writeStream.format("parquet").partitionBy("kind", "day").option("path", folder), run)
+    return start(rows.writeStream.format("parquet").partitionBy("kind", "day").option("path", folder), run)
 
 
 def stored_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,8 +119,8 @@ def run_archive(messages: DataFrame, folder: str, run: StreamRun, copies_within:
     ``copies_within`` (such as ``"2 hours"``) bounds the state where the feed never repeats a message later than that.
     """
     rows = _once(messages.select(*POSITION_MESSAGES.fieldNames()), copies_within)
-    rows = rows.withColumns({"observed_hour": hour_start(F.col("observed_at")), "hour": _hour_name(F.col("observed_at"))})
-    return _start(rows.writeStream.format("parquet").partitionBy("hour").option("path", folder), run)
+    rows = rows.withColumns({"observed_hour": hourstart(F.col("observed_at")), "hour": _hour_name(F.col("observed_at"))})
+    return start(rows.writeStream.format("parquet").partitionBy("hour").option("path", folder), run)
 
 
 def read_archive(spark: SparkSession, folder: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
@@ -139,7 +139,7 @@ def run_publish_states(states: DataFrame, out_folder: str, run: StreamRun, boxes
                        cfg: TrackerConfig = DEFAULT_CONFIG):
     """Publish polled feed states as gzip JSON text with Spark's exactly-once file sink."""
     msgs = feed.publish_state_messages(states, boxes, cfg)
-    return _start(msgs.writeStream.format("text").option("compression", "gzip").option("path", out_folder), run)
+    return start(msgs.writeStream.format("text").option("compression", "gzip").option("path", out_folder), run)
 
 
 def run_publish_states_kafka(states: DataFrame, servers: str, topic: str, run: StreamRun, boxes=None,
@@ -150,6 +150,6 @@ def run_publish_states_kafka(states: DataFrame, servers: str, topic: str, run: S
     holds the same messages as ``run_publish_states`` writes to files.
     """
     flat = feed.coverage_box_filter(feed.flatten_feed_states(states), boxes, cfg)
-    return _start(feed.keyed_state_messages(flat).writeStream.format("kafka")
+    return start(feed.keyed_state_messages(flat).writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", servers).option("topic", topic)
                   .option("kafka.compression.type", "gzip"), run)
