@@ -30,7 +30,8 @@ _MARK = "\x01"
 CHUNK_BITS = 11             # a chunk has about 2 ** 11 bytes
 CHUNK_CACHE = 16_000_000    # bytes of chunks, with their tokens, that a task keeps
 WORD_CACHE = 250_000        # encoded words that a task keeps
-_coders: dict[str, tuple["Encoder", "Decoder"]] = {}
+_encoders: dict[str, "Encoder"] = {}
+_decoders: dict[str, "Decoder"] = {}
 
 
 def cuts(data: np.ndarray, bits: int = CHUNK_BITS) -> np.ndarray:
@@ -174,10 +175,9 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def run(batches):
-        if tokenizer not in _coders:
-            encoder = Encoder(tokenizer)
-            _coders[tokenizer] = encoder, Decoder(encoder.tokenizer)
-        encoder, decoder = _coders[tokenizer]
+        encoder = _encoder(tokenizer)
+        if decode and tokenizer not in _decoders:
+            _decoders[tokenizer] = Decoder(encoder.tokenizer)
         for batch in batches:
             for b in T.blocks(batch.column(1), 1 << 20):
                 docs_ids = encoder.encode(b)
@@ -186,7 +186,31 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(b.first, len(b)),
                      pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids)),
-                     *([decoder.decode(ids, ends)] if decode else [])], ["id", "ids", "decoded"][:3 if decode else 2])
+                     *([_decoders[tokenizer].decode(ids, ends)] if decode else [])], ["id", "ids", "decoded"][:3 if decode else 2])
 
     kind = slim.schema["id"].dataType.simpleString()
     return slim.mapInArrow(run, f"id {kind}, ids array<int>" + ", decoded string" * decode).withColumnRenamed("id", id_col)
+
+
+def _encoder(tokenizer: str) -> Encoder:
+    if tokenizer not in _encoders:
+        _encoders[tokenizer] = Encoder(tokenizer)
+    return _encoders[tokenizer]
+
+
+def packed_tokens(docs: DataFrame, tokenizer: str, width: int = 2, text_col: str = "text") -> DataFrame:
+    """Each document's token numbers as ``tokens``: little-endian integers of ``width`` bytes, as flat files hold them.
+
+    Tokens are encoded and packed in one step, so a task needs one Python process. ``width`` must hold the largest number.
+    """
+    def run(batches):
+        encoder = _encoder(tokenizer)
+        if encoder.tokenizer.get_vocab_size() > 1 << 8 * width:
+            raise ValueError(f"{width} bytes are too few for this tokenizer's tokens")
+        for batch in batches:
+            for b in T.blocks(batch.column(0), 1 << 20):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([np.frombuffer(ids, "<i4").astype(f"<u{width}").tobytes() for ids in encoder.encode(b)], pa.binary())],
+                    ["tokens"])
+
+    return docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(run, "tokens binary")
