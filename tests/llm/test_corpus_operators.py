@@ -291,6 +291,21 @@ def test_tool_calls_are_ordered_checked_and_canonical(spark):
     assert got[2, None].exchange == '{"arguments":null,"id":null,"name":"g","result":null}'
 
 
+def test_tool_call_arguments_must_be_one_object_and_calls_follow_what_they_build_on(spark):
+    # Made-up calls: the last has no identifier but builds on a call at step 1.
+    arguments = ['{"n":1} x', '{"n":1},{"n":2}', '{"n":1}],[{"n":1}', '{"n":1,"n":2}', '{"n":1.0}', '{"n":1.5}', ' {"n":1} ', '{"n":true}', "x" * 100_000]
+    calls = [(1, i, f"c{i}", "f", a, f"c{i - 1}" if i == 1 else None) for i, a in enumerate(arguments)]
+    calls += [(1, 90, None, "f", '{"n":1}', "c1"), (1, 91, None, "f", '{"n":1}', "gone"), (None, 92, None, "f", '{"n":1}', None)]
+    frame = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, after string")
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    schemas = spark.createDataFrame([("f", "n", "integer", True)], "name string, parameter string, type string, required boolean")
+    got = {r.turn: r for r in toolcalls.link(frame, results, schemas).collect()}
+    none, twice, wrong = ["arguments: not an object"], ["arguments: repeated key"], ["n: missing or not integer"]
+    assert [got[i].errors for i in range(9)] == [none, none, none, twice, [], wrong, [], wrong, none]
+    assert [got[i].step for i in (0, 1, 90, 91, 92)] == [0, 1, 2, 0, 0] and len(got) == 12
+    assert toolcalls.link(frame.where("false"), results, schemas).isEmpty()
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     bench = spark.createDataFrame([(1, "some text that is long enough")], "item_id int, text string")
