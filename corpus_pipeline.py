@@ -16,6 +16,8 @@ from skylane.llm import bpe, decontamination, jaccard, language, linededup
 from skylane.session import fresh_work_dir
 from skylane.sources.tables import table_path
 
+SCRAP = 0.2      # the share of a text that must be left for it to be a document of its own
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language that the labelled ones teach; set ``lang`` to the prediction."""
@@ -27,8 +29,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete passages that an earlier document has; drop documents that consist of nothing else."""
-    clean = linededup.dedupe_lines(docs).where("removed_lines = 0 OR text RLIKE '[^\\\\s]'")
+    """Delete passages that an earlier document has; drop documents of which a fifth or less is left.
+
+    What remains of a near-copy would otherwise stay behind as a scrap that no longer resembles its original.
+    """
+    before = max(docs.columns, key=len) + "_before"       # a name that no column has
+    sized = docs.withColumn(before, F.length("text"))
+    clean = linededup.dedupe_lines(sized).where(
+        (F.col("removed_lines") == 0) | (F.length(F.regexp_replace("text", "^\\s+|\\s+$", "")) > F.col(f"`{before}`") * SCRAP))
     return clean.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(f"`{c}`")
                           for c in docs.columns])
 
