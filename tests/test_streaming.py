@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skylane import queries as Q
+from skylane.operators import enrich, windows
 from skylane.session import checkpoint_dir
 from skylane.sources import schemas
 from skylane.sources.tables import Tables
-from skylane.streaming import jobs
+from skylane.streaming import closed, jobs
 from skylane.streaming.sources import message_file_stream
 from skylane.streaming.state import TrackerState
 
@@ -209,3 +210,21 @@ def test_arrival_time_mode_uses_the_processing_clock(spark, odd):
     # every report lands in the window of the moment its micro-batch ran
     assert rows and len({r.window_start for r in rows}) <= 2
     assert all(r.window_end >= before.replace(second=0, microsecond=0) for r in rows)
+
+
+def test_closed_windows_are_published_once_and_late_reports_kept_apart(spark, odd):
+    t = Tables(spark, odd)
+    work = f"{checkpoint_dir(spark)}/test-closed-{uuid.uuid4().hex}"
+    messages = t.position_messages.withColumn("_us", F.unix_micros("received_at")).persist()
+    lo, hi = messages.agg(F.min("_us"), F.max("_us")).first()
+    cuts = [lo, lo + (hi - lo) // 3, lo + (hi - lo) // 2, hi + 1]
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        messages.where((F.col("_us") >= a) & (F.col("_us") < b)).drop("_us").coalesce(1).write.parquet(f"{work}/landing/chunk={i:04d}")
+        if i != 1:      # the second and third batch come after a restart
+            closed.run_closed_windows(message_file_stream(spark, f"{work}/landing/*", 1), t.airports, f"{work}/out", jobs.StreamRun(f"{work}/c"))
+    closes = F.floor(F.unix_micros("observed_at") / 60_000_000) * 60_000_000 + 90_000_000
+    reports = lambda rows: enrich.enrich_position_reports(rows, t.airports)
+    want = windows.airport_window_metrics(reports(messages.where(F.col("_us") <= closes))).where(F.unix_micros("window_end") + 30_000_000 < hi)
+    assert _rows(closed.read_closed_windows(spark, f"{work}/out")) == _rows(want)
+    late = closed.read_late_reports(spark, f"{work}/out")
+    assert _rows(late.drop("window_start")) == _rows(reports(messages.where(F.col("_us") > closes))) and late.count() > 0
