@@ -213,7 +213,7 @@ def late_reports(messages: DataFrame, threshold_s: float = 30.0, seq_bucket: int
         Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
     w = Window.partitionBy("_b").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
     within = rows.withColumn("_in", F.max("observed_at").over(w))
-    j = within.join(F.broadcast(summary), "_b", "left")
+    j = within.join(summary, "_b", "left")
     high = F.greatest(F.col("_in"), F.col("_before"))
     late = (F.unix_micros(high) - F.unix_micros(F.col("observed_at"))).cast("double") / F.lit(1e6)
     return (j.select("seq", "observed_at", "received_at", late.alias("lateness_s"), "msg_key")

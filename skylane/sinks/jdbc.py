@@ -21,8 +21,9 @@ EXPORTS = {
 
 def merge_statement(target: str, staging: str, columns: list[str], keys: list[str] | None) -> str:
     cols = ", ".join(columns)
-    if not keys:
-        return f"INSERT INTO {target} ({cols}) SELECT {cols} FROM {staging}"
+    if not keys:    # rows that the target has already are left out, so exporting again adds nothing twice
+        same = " AND ".join(f"t.{c} IS NOT DISTINCT FROM s.{c}" for c in columns)
+        return f"INSERT INTO {target} ({cols}) SELECT {cols} FROM {staging} s WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {same})"
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
     sets = ", ".join(f"{c} = s.{c}" for c in columns if c not in keys)
     vals = ", ".join(f"s.{c}" for c in columns)
