@@ -16,7 +16,8 @@ def learn(history: DataFrame) -> DataFrame:
     """Each airport's mean score, last score, and ``persistence``: how much of a deviation is left a minute later.
 
     Scores return to their mean: that share is the slope of a score over the one a minute before, held between 0 and 0.98,
-    as a deviation that never faded would be carried into the whole forecast. Persistence 0 is used where no two rows lie a minute apart or all scores are equal.
+    as a deviation that never faded would be carried into the whole forecast. It is 0 where no two rows lie
+    a minute apart or all scores are equal.
     """
     order = Window.partitionBy("airport_icao").orderBy("ts")
     before = F.lag(F.struct("ts", "score")).over(order)
