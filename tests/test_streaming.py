@@ -170,6 +170,18 @@ def test_late_report_bridges_holding_sessions(spark):
     assert got["zzz"] == (T0, T0 + timedelta(minutes=7), 7.5)
 
 
+def test_a_batch_updates_only_the_state_it_touches(spark):
+    work = f"{checkpoint_dir(spark)}/test-cost-{uuid.uuid4().hex}"
+    _tracked(spark, work, [[(i, 0, f"a{i}", "CS") for i in range(40)]])
+    late = '{"id": "a7", "latitude": 48.1, "longitude": 16.1, "barometricAltitude": 2000}'
+    spark.createDataFrame([(99, T0 - timedelta(days=1), T0, 0, None, late)], schemas.POSITION_MESSAGES).write.parquet(f"{work}/landing/chunk=0001")
+    airports = spark.createDataFrame([("XQAA", "A", None, None, 48.0, 16.0, 50.0, 0)], schemas.AIRPORTS)
+    query = jobs.run_tracker(message_file_stream(spark, f"{work}/landing/*"), airports, jobs.StreamRun(f"{work}/checkpoint"))
+    state = [p.stateOperators[0] for p in query.recentProgress if p.numInputRows]
+    assert [(s.numRowsUpdated, s.numRowsTotal) for s in state] == [(2, 82)]       # its window and its holding stretch
+    assert {r.window_start for r in TrackerState(spark, f"{work}/checkpoint").airport_metrics().collect()} == {T0, T0 - timedelta(days=1)}
+
+
 def test_equal_times_keep_the_higher_sequence_number(spark):
     work = f"{checkpoint_dir(spark)}/test-tie-{uuid.uuid4().hex}"
     state = _tracked(spark, work, [[(9, 0, "", "RIGHT")], [(3, 0, "", "LATE")]])
