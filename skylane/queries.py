@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylane.config import DEFAULT_REPAIR
-from skylane.operators import (analytics, approaches, approx, catchments, enrich, feed, forecast, merges, metadata,
-                               parse, pauses, tracking, windows)
+from skylane.operators import (analytics, approaches, approx, catchments, encounters, enrich, feed, forecast, landing_times,
+                               merges, metadata, parse, pauses, score_weights, tracking, windows)
 from skylane.plans import dashboard
 from skylane.session import fresh_work_dir
 from skylane.sinks import reprocess
@@ -371,6 +371,21 @@ def feed_pauses(spark: SparkSession, data_dir: str) -> DataFrame:
     return pauses.feed_pauses(_t(spark, data_dir).position_messages)
 
 
+def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encounters.close_encounters(parse.parse_position_messages(_t(spark, data_dir).position_messages, dedupe=False))
+
+
+def predict_landing_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing_times.predict_landing_times(_enriched(_t(spark, data_dir)))
+
+
+def calibrate_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    store = TableStore(spark, fresh_work_dir(spark, "calibrate_score_weights"))
+    return score_weights.calibrate_score_weights(_stored_once(store, _enriched(t).select(
+        "icao24", "airport_icao", "observed_at", "seq", "on_ground", *windows.FLAGS, "runway_load"), "reports"))
+
+
 # ---- jobs over the stored history -------------------------------------------------
 
 def forecast_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
