@@ -1,6 +1,7 @@
 """Benchmark decontamination by the q-gram lemma over diagonal bands.
 
-Benchmark items are cut into overlapping segments. Two strings of which one has
+Benchmark items are cut into overlapping segments, close enough that any 80 characters
+of an item hold a whole one: a passage of that length is found wherever it begins. Two strings of which one has
 ``n`` characters and which are at most ``e`` edits apart share at least
 ``n + 1 - q * (e + 1)`` q-grams, and all of these lie within ``e`` diagonals of each
 other. So the shared q-grams of a document and the segments are counted in
@@ -27,10 +28,10 @@ from pyspark.sql import functions as F
 from skylane.llm import textarrays as T
 
 Q = 10                  # characters in a q-gram
-SEGMENT = 80            # characters of an item that are searched for as one
-STRIDE = 40
+SEGMENT = 70            # characters of an item that are searched for as one
+STRIDE = 11             # any SEGMENT + STRIDE - 1 characters hold a whole segment
 EDITS_PER_100 = 5       # edits allowed for each 100 characters of a segment
-BLOCK_CHARS = 4_000_000  # of the benchmark in one broadcast
+BLOCK_CHARS = 2_000_000  # of the benchmark in one broadcast
 _TABLE_BITS = 22
 
 
@@ -83,8 +84,8 @@ class Segments:
         grams = [_qgrams(c) for c in self.codes]
         h = np.concatenate(grams) if grams else np.zeros(0, np.uint32)
         order = np.argsort(h, kind="stable")
-        self.segment = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.offset = np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else order
+        self.segment = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order].astype(np.int32)
+        self.offset = np.concatenate([np.arange(len(g)) for g in grams])[order].astype(np.int32) if grams else order
         self.hashes, self.first, self.count = np.unique(h[order], return_index=True, return_counts=True)
         self.seen = np.zeros(1 << _TABLE_BITS, bool)
         self.seen[self.hashes >> np.uint32(32 - _TABLE_BITS)] = True
@@ -134,28 +135,25 @@ def find(b: T.Block, s: Segments) -> tuple[np.ndarray, ...]:
     p, k, doc = p[ok], k[ok], doc[ok]
     found = []
     ends = np.cumsum(s.count[k])
-    lo = 0
-    while lo < len(p):  # a document's shared q-grams stay together; the others bound the memory
-        hi = int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + 4_000_000, side="right"))
-        hi = int(np.searchsorted(doc, doc[min(max(hi, lo + 1), len(p)) - 1], side="right"))
+    span = len(code) + 2 * SEGMENT      # more than there are bands
+    hi = 0
+    while hi < len(p):  # stretches bound the memory; each overlaps the one before by more than a match is long
+        lo = int(np.searchsorted(p, p[hi] - 2 * SEGMENT)) if hi else 0
+        hi = max(int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + 4_000_000, side="right")),
+                 int(np.searchsorted(p, p[lo] + 4 * SEGMENT)))
         n = s.count[k[lo:hi]]
         each = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(s.first[k[lo:hi]], n)
         seg = s.segment[each]
         diagonal = np.repeat(p[lo:hi], n) - s.offset[each] + SEGMENT
         width = 2 * (s.edits[seg] + 1)  # bands overlap by half, so one of them holds any match whole
         band = diagonal // (width // 2)
-        keys = np.stack((np.repeat(doc[lo:hi], n), seg))
-        both = np.concatenate((band, band - 1))
-        key = (np.concatenate((keys[0], keys[0])) * len(s.codes) + np.concatenate((seg, seg))) * (1 << 33) + both + 1
-        key, count = np.unique(key, return_counts=True)
-        seg = (key >> 33) % len(s.codes)
-        ok = count >= s.least[seg]
-        key, seg = key[ok], seg[ok]
-        found.append(np.stack(((key >> 33) // len(s.codes), seg, (key & ((1 << 33) - 1)) - 1)))
-        lo = hi
-    if not found or not sum(f.shape[1] for f in found):
+        key = (np.repeat(doc[lo:hi], n) * len(s.codes) + seg) * span + band + 1
+        key, count = np.unique(np.concatenate((key, key - 1)), return_counts=True)
+        found.append(key[count >= s.least[(key // span) % len(s.codes)]])
+    key = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+    if not len(key):
         return none
-    doc, seg, band = np.concatenate(found, 1)
+    doc, seg, band = (key // span) // len(s.codes), (key // span) % len(s.codes), key % span - 1
     start = band * (s.edits[seg] + 1) - SEGMENT
     result = []
     for lo in range(0, len(doc), 4096):

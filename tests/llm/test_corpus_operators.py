@@ -205,6 +205,25 @@ def test_benchmark_passages_are_found_with_edits(spark):
     assert got == {(i, i % 6) for i, t in rows[:24] if "É" not in t}
 
 
+def test_any_eighty_characters_of_an_item_are_found(spark):
+    item = "".join(rng.choices("abcdefghij klmnop", k=400))
+    rows = [(at, "XY" * 30 + item[at:at + 80] + "ZW" * 30) for at in range(321)]
+    rows += [(1000 + at, "XY" * 30 + item[at:at + 60] + "ZW" * 30) for at in range(0, 341, 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(7, item)], "item_id int, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == list(range(321))
+
+
+def test_long_text_full_of_benchmark_passages():
+    item = "".join(rng.choices("abcdefghijklmnop ", k=500))
+    segments = decontamination.Segments([item])
+    text = (item + "#" * 100) * 2500       # more shared q-grams than are counted at once
+    block, = textarrays.blocks(pa.array(["nothing here", text]))
+    doc, seg, at, edits = decontamination.find(block, segments)
+    exact = {(int(s), int(a) // 600) for s, a, e in zip(seg, at, edits) if e == 0}
+    assert set(doc) == {1} and exact >= {(s, i) for s in range(len(segments.codes)) for i in range(1, 2499)}
+
+
 def test_edit_distance_equals_the_full_table():
     def full(text, s):
         row = [0] * (len(text) + 1)
