@@ -29,8 +29,9 @@ from skylane.llm import textarrays as T
 
 Q = 10                  # characters in a q-gram
 SEGMENT = 70            # characters of an item that are searched for as one
-STRIDE = 11             # any SEGMENT + STRIDE - 1 characters hold a whole segment
-EDITS_PER_100 = 5       # edits allowed for each 100 characters of a segment
+STRIDE = 11             # so any PASSAGE characters hold a whole segment
+PASSAGE = SEGMENT + STRIDE - 1
+EDITS_PER_100 = 5       # edits allowed for each 100 characters of a passage
 BLOCK_CHARS = 2_000_000  # of the benchmark in one broadcast
 _TABLE_BITS = 22
 
@@ -68,7 +69,7 @@ class Segments:
     """The q-grams of a block of benchmark items, sorted by hash."""
 
     def __init__(self, texts: list[str | None]):
-        self.codes, self.item, self.at = [], [], []
+        self.codes, self.item, passage = [], [], []
         for i, text in enumerate(texts):
             code = _characters(np.frombuffer((text or "").encode(), np.uint8))[0]
             if len(code) < Q:
@@ -77,9 +78,9 @@ class Segments:
             for at in sorted({*range(0, last, STRIDE), last}):
                 self.codes.append(code[at:at + SEGMENT])
                 self.item.append(i)
-                self.at.append(at)
+                passage.append(min(len(code), PASSAGE))
         self.length = np.array([len(c) for c in self.codes], np.int64)
-        self.edits = self.length * EDITS_PER_100 // 100
+        self.edits = np.array(passage, np.int64) * EDITS_PER_100 // 100
         self.least = np.maximum(self.length + 1 - Q * (self.edits + 1), 1)
         grams = [_qgrams(c) for c in self.codes]
         h = np.concatenate(grams) if grams else np.zeros(0, np.uint32)
