@@ -8,9 +8,11 @@ Two documents link when their sets of shingles share enough of their union: by d
    in one common order. The order puts rare shingles first: a set with enough
    shingles of its own has no list to appear in. Frequencies are exact for a fixed
    part of the hash space, which fills almost every prefix; the rest comes last.
-3. Sets that meet in a list, directly or through others, are brought together. Large
-   groups are cut into blocks by size, and blocks whose sizes rule out a link are
-   never compared.
+   Each set has a short sketch, which bounds from below how much two sets differ.
+   Sets that meet in a list but differ too much aren't brought together, so texts
+   that only share a phrase don't chain into groups that grow with the corpus.
+3. Sets that may link, directly or through others, form a group. Large groups are cut
+   into blocks by size, and blocks whose sizes rule out a link are never compared.
 4. Inside a unit, a set's overlaps with all others are derived from those of the most
    similar set already answered: only shingles in which the two differ are looked
    up. Links that join nothing new are dropped, so a unit of n sets gives under n rows.
@@ -34,6 +36,8 @@ from skylane.session import checkpointed
 PERCENT = 90
 WORDS = 3
 UNIT = 512   # sets in a block of a large group
+LIST = 4096  # sets in a block of a long list, where only sketches are compared
+PILE = 20000  # entries of short lists that are compared in one go
 
 
 def set_of(b: T.Block, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -67,8 +71,22 @@ def counted_below(percent: int) -> int:
     return 3 * (100 - percent) * (1 << T.HASH_BITS) // 200
 
 
+def sketches(tokens: np.ndarray, edge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A sketch of each set as 64-bit words, end to end, and where each set's begins.
+
+    Every shingle flips one bit, so two sets differ in at least as many shingles as their sketches do in bits. A sketch
+    has at least one bit for each shingle, and a power of two words: a longer one folds to the length of a shorter one.
+    """
+    n = np.diff(edge)
+    words = np.where(n > 0, 1 << np.ceil(np.log2(np.maximum(n, 64) / 64)).astype(np.int64), 0)
+    begin = np.concatenate(([0], np.cumsum(words)))
+    bit = np.repeat(begin[:-1] * 64, n) + (tokens & np.repeat(words * 64 - 1, n))
+    flipped = np.bincount(bit, minlength=begin[-1] * 64) & 1
+    return np.packbits(flipped.astype(np.uint8), bitorder="little").view(np.uint64), begin
+
+
 def signatures(docs: DataFrame, id_col: str, text_col: str, percent: int, words: int) -> DataFrame:
-    """Per document: the set's size, a 128-bit signature, and the part of it that prefixes are made from.
+    """Per document: the set's size, a 128-bit signature, a sketch, and the part of it that prefixes are made from.
 
     ``low`` holds the shingles with small hashes, and as many more as the prefix needs;
     ``spare`` is the prefix length less the number of counted shingles.
@@ -90,20 +108,46 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, percent: int, words:
                 take = np.maximum(counted, prefix)
                 ends = np.concatenate(([0], np.cumsum(take)))
                 low = tokens[np.repeat(edge[:-1] - ends[:-1], take) + np.arange(ends[-1])]
+                sketch, begin = sketches(tokens, edge)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(b.first, len(b)), pa.array(n),
                      pa.array((total[edge[1:]] - total[edge[:-1]]).view(np.int64)),
                      pa.array((squares[edge[1:]] - squares[edge[:-1]]).view(np.int64)),
                      pa.array((prefix - counted).astype(np.int32)),
-                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(low))],
-                    ["id", "n", "s1", "s2", "spare", "low"])
+                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(low)),
+                     pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(sketch.view(np.int64)))],
+                    ["id", "n", "s1", "s2", "spare", "low", "sketch"])
 
     kind = slim.schema["id"].dataType.simpleString()
-    return slim.mapInArrow(run, f"id {kind}, n long, s1 long, s2 long, spare int, low array<long>")
+    return slim.mapInArrow(run, f"id {kind}, n long, s1 long, s2 long, spare int, low array<long>, sketch array<long>")
+
+
+def alike(lists: np.ndarray, n: np.ndarray, sketch: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs in the same list that may link by their sizes and sketches, enough to connect whatever such pairs connect.
+
+    ``lists`` is sorted; ``sketch`` has one row of words for each entry.
+    """
+    label, pairs = np.arange(len(n)), [np.zeros((2, 0), np.int64)]
+    longest = int(np.unique(lists, return_counts=True)[1].max(initial=0))
+    for apart in range(1, longest):
+        a = np.flatnonzero((lists[apart:] == lists[:-apart]) & (label[apart:] != label[:-apart]))
+        b = a + apart
+        near = 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])
+        a, b = a[near], b[near]
+        differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
+        may = (100 + percent) * differ <= (100 - percent) * (n[a] + n[b])
+        a, b = a[may], b[may]
+        pairs.append(np.stack((a, b)))
+        while (label[a] != label[b]).any():
+            np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+            while (label[label] != label).any():
+                label = label[label]
+    a, b = np.concatenate(pairs, axis=1)
+    return a, b
 
 
 def candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Links from each set to the first one in every list of its prefix that another set shares."""
+    """Links between sets that share a list of their prefixes and may be similar enough: all such sets are connected."""
     limit = counted_below(percent)
     rows = sets.select("id", "spare", F.explode("low").alias("token"))
     counts = rows.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
@@ -114,8 +158,40 @@ def candidates(sets: DataFrame, percent: int) -> DataFrame:
     left = F.greatest(F.col("spare") + F.size("counted"), F.lit(0))
     posted = checkpointed(shared.select("id", F.explode(F.concat(F.slice("counted", F.lit(1), left), "others")).alias("p"))
                           .select("id", F.col("p.token").alias("token")))
-    heads = posted.groupBy("token").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    return posted.join(heads, "token").where("id <> head").select("id", "head").distinct()
+    sizes = posted.groupBy("token").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    # A long list is cut into blocks, and its entries go to every pair of blocks that has theirs.
+    blocks = F.ceil(F.col("size") / LIST).cast("int")
+    mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    pair = F.transform(F.sequence(F.lit(0), blocks - 1), lambda p: F.xxhash64("token", F.least(p, mine), F.greatest(p, mine)))
+    piles = posted.count() // PILE + 1
+    entries = (posted.join(sizes, "token").select("id", F.explode(pair).alias("list")).join(sets.select("id", "n", "sketch"), "id")
+               .withColumn("pile", F.pmod("list", F.lit(piles))))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("list").combine_chunks()
+        ids, lists, n = table["id"].combine_chunks(), table["list"].to_numpy(), table["n"].to_numpy()
+        column = table["sketch"].combine_chunks()
+        begin, words = column.offsets.to_numpy(), column.values.to_numpy().view(np.uint64)
+        length = np.diff(begin)
+        found = []
+        for short in np.unique(length):
+            # Longer sketches are folded if their sets are small enough to link with one of this length.
+            at, rows = [], []
+            for long in np.unique(length[length >= short]):
+                some = np.flatnonzero((length == long) & ((long == short) | (percent * n <= 6400 * short)))
+                whole = words[begin[some][:, None] + np.arange(long)]
+                at.append(some)
+                rows.append(np.bitwise_xor.reduce(whole.reshape(len(some), long // short, short), axis=1))
+            at, rows = np.concatenate(at), np.concatenate(rows)
+            order = np.argsort(at)
+            at = at[order]
+            found += [at[side] for side in alike(lists[at], n[at], rows[order], percent)]
+        a, b = (np.concatenate(found[side::2]) for side in (0, 1))
+        return pa.table({"id": ids.take(pa.array(a)), "head": ids.take(pa.array(b))})
+
+    kind = sets.schema["id"].dataType.simpleString()
+    return (entries.select("pile", "list", "id", "n", "sketch").groupBy("pile")
+            .applyInArrow(compare, f"id {kind}, head {kind}").distinct())
 
 
 def _units(members: DataFrame, percent: int) -> DataFrame:
@@ -207,7 +283,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``n_shingles`` and ``component_id``, the smallest id that links reach, for every document."""
     sets = checkpointed(signatures(docs, id_col, text_col, percent, words))
     distinct = checkpointed(sets.where("n > 0").groupBy("n", "s1", "s2")
-                            .agg(F.min("id").alias("id"), F.any_value("spare").alias("spare"), F.any_value("low").alias("low")))
+                            .agg(F.min("id").alias("id"), F.any_value("spare").alias("spare"), F.any_value("low").alias("low"),
+                                 F.any_value("sketch").alias("sketch")))
     near = connected_components(candidates(distinct, percent), "id", "head")
     members = checkpointed(near.join(distinct.select("id", "n"), "id"))
     linked = connected_components(_verified(docs, members, id_col, text_col, percent, words))

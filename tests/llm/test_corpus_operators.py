@@ -84,6 +84,32 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert by_id(jaccard.similar_groups(docs), "component_id") == whole
 
 
+def test_long_lists_are_compared_in_blocks(docs, monkeypatch):
+    whole = by_id(jaccard.similar_groups(docs), "component_id")
+    monkeypatch.setattr(jaccard, "LIST", 4)
+    monkeypatch.setattr(jaccard, "PILE", 10)
+    assert by_id(jaccard.similar_groups(docs), "component_id") == whole
+
+
+def test_texts_that_share_a_phrase_form_no_group(spark):
+    r = random.Random(8)
+    parts = [[f"w{r.randrange(10 ** 6)}" for _ in range(60)] for _ in range(41)]
+    rows = [(i, " ".join(a + b)) for i, (a, b) in enumerate(itertools.pairwise(parts))]
+    sets = jaccard.signatures(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", 90, 3)
+    assert jaccard.candidates(sets, 90).isEmpty()
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    r = np.random.default_rng(3)
+    shared = r.integers(0, 1 << 54, 120)
+    sets = [np.unique(np.concatenate((shared, r.integers(0, 1 << 54, k)))) for k in (5, 40, 300)]
+    words, begin = jaccard.sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    assert list(np.diff(begin)) == [2, 4, 8]
+    short = [np.bitwise_xor.reduce(words[lo:hi].reshape(-1, 2), axis=0) for lo, hi in itertools.pairwise(begin)]
+    for a, b in itertools.combinations(range(3), 2):
+        assert 0 < np.bitwise_count(short[a] ^ short[b]).sum() <= len(np.setxor1d(sets[a], sets[b]))
+
+
 def test_corpus_keeps_one_of_documents_that_differ_in_a_phrase(spark):
     phrase = BASE[:60] + ["v", "w", "x", "y", "z"] + BASE[65:]
     rows = [(1, " ".join(BASE)), (2, " ".join(phrase)), (3, " ".join(words(120)))]
