@@ -17,6 +17,8 @@ through small per-bucket summaries:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,19 +104,25 @@ def with_previous(rows: DataFrame, keys: list[str], order: list[str], carry: lis
     in ``(keys, order)``. The first row of a bucket takes the last row of
     the nearest earlier bucket of its key, found from a one-row-per-bucket
     summary.
+
+    Repeated rows lie side by side in the scan's own order, so a task holds
+    its rows once, in the sort, and no table of distinct rows.
     """
     k = list(keys)
     df = rows.withColumn("_b", bucket).repartition(*k, "_b")
-    if dedupe:
-        df = df.distinct()
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)])
-    w = Window.partitionBy(*k, "_b").orderBy(*order)
-    df = df.withColumn("_o", packed).withColumn("_p", F.lag("_o").over(w))
-    summary = df.groupBy(*k, "_b").agg(F.max("_o").alias("_last"))
+    values = [*order, *[c for c in rows.columns if c not in (*k, *order)]]
+    w = Window.partitionBy(*k, "_b").orderBy(*values)
+    # The summary takes every column, so that it reads the same shuffle as the rows.
+    summary = df.groupBy(*k, "_b").agg(F.max(F.struct(*values)).alias("_last"))
     summary = summary.select(*k, "_b", F.lag("_last").over(Window.partitionBy(*k).orderBy("_b")).alias("_edge"))
+    df = df.select("*", F.row_number().over(w).alias("_i"),
+                   *[F.lag(c).over(w).alias(f"_p_{c}") for c in (values if dedupe else carry)])
+    if dedupe:
+        same = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in values])
+        df = df.where((F.col("_i") == 1) | ~same)
     df = df.join(summary, [*k, "_b"], "left")
-    prev = F.coalesce(F.col("_p"), F.col("_edge"))
-    return df.select(*rows.columns, *[prev[f"_c{i}"].alias(f"{prefix}{c}") for i, c in enumerate(carry)])
+    return df.select(*rows.columns, *[F.when(F.col("_i") > 1, F.col(f"_p_{c}")).otherwise(F.col("_edge")[c]).alias(f"{prefix}{c}")
+                                      for c in carry])
 
 
 def trailing_range(rows: DataFrame, keys: list[str], ts: str, reach_us: int, bucket_us: int,

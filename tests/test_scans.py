@@ -68,6 +68,15 @@ def test_previous_and_running_last_small_buckets(points):
                 lf = r[1]
 
 
+def test_previous_of_repeated_rows_keeps_no_table_of_distinct_rows(points, capsys):
+    rows, df = points
+    once = with_previous(df, ["k"], ["ts", "seq"], ["v"], bucket_of(F.col("ts"), 2 * MIN)).collect()
+    twice = with_previous(df.unionByName(df), ["k"], ["ts", "seq"], ["v"], bucket_of(F.col("ts"), 20 * MIN))
+    assert sorted(map(repr, twice.collect())) == sorted(map(repr, once)) and len(once) == len(rows)
+    twice.explain()
+    assert "HashAggregate" not in capsys.readouterr().out
+
+
 def test_trailing_range_small_buckets(points):
     rows, df = points
     got = {r.seq: (r.n, r.s) for r in trailing_range(df, ["k"], "ts", 14 * MIN, 20 * MIN,
