@@ -95,7 +95,8 @@ def _reason_sql() -> str:
     logic composed from many Column objects.
     """
     ws = "' \\t\\n\\r'"
-    trimmed = f"btrim(value, {ws})"
+    # Trimming by a set of characters walks through the whole text, and few messages need it.
+    trimmed = f"if(startswith(value, '{{') AND endswith(value, '}}'), value, btrim(value, {ws}))"
     looks_object = f"(startswith({trimmed}, '{{') AND endswith({trimmed}, '}}'))"
     # The reader stops after one value and says nothing of what follows. A text is one JSON value if it is the only
     # item of an array as well as a member's value; unlike VARIANT, texts allow repeated keys.
@@ -112,9 +113,11 @@ def _reason_sql() -> str:
     known = f"from_json(value, '{', '.join(f'{n} variant' for n in typed)}', map('allowSingleQuotes', 'false'))"
     strict_bad = " OR ".join(_type_check_sql(n, f"schema_of_variant({known}.{n})") for n in typed)
     special = _QUOTED_SPECIAL.replace("\\", "\\\\")
+    # Plain searches rule the pattern out far sooner than the pattern itself.
+    maybe_special = " OR ".join(f"contains(value, '{n}\"')" for n in ("NaN", "INF", "Infinity"))
     return (f"CASE WHEN NOT {parsed_ok} THEN {json_reason} "
             f"WHEN {text_bad} THEN 'bad_type' "
-            f"WHEN rlike(value, '{special}') AND ({strict_bad}) THEN 'bad_type' "
+            f"WHEN ({maybe_special}) AND rlike(value, '{special}') AND ({strict_bad}) THEN 'bad_type' "
             f"ELSE CAST(NULL AS STRING) END")
 
 

@@ -113,6 +113,13 @@ def test_valid_json_is_judged_by_its_known_members_only(spark):
     assert {r.value: r.reason for r in got} == {**dict.fromkeys(wrong, "bad_type"), **dict.fromkeys(junk, "not_json")}
 
 
+def test_quoted_special_numbers_are_no_numbers(spark):
+    # made-up messages
+    specials = [f"{sign}{name}" for sign in ("", "+", "-") for name in ("NaN", "INF", "Infinity")]
+    msgs = _msgs(spark, [f'{pad}{{"latitude": 1, "longitude": 2, "velocity": "{s}"}}{pad}' for s in specials for pad in ("", " \n")])
+    assert [r.reason for r in parse.quarantine_corrupt_messages(msgs).collect()] == ["bad_type"] * 18
+
+
 def test_corrupt_messages(spark):
     # made-up corrupt feed messages
     vals = ['{bad', '{"latitude": 1.0}', 'null', '[1]', '"state"', '{"id": 15771075, "latitude": 1, "longitude": 1}',
