@@ -33,7 +33,7 @@ def inbound_steps(enriched: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG) -> D
     metres = F.round(F.col("distance_km") * 1000).cast("long")
     steps = approach_steps(enriched, cfg, ["distance_km", "is_inbound"]).select(
         *KEYS, F.struct("observed_at", "seq", metres.alias("metres")).alias("at"), "on_ground", "is_inbound", "enters", "lands")
-    runs = running_last(steps, KEYS, ["at"], {"entered": F.col("enters")}, bucket)
+    runs = running_last(steps, KEYS, ["at"], {"entered": F.col("enters")}, bucket, cfg.scan_tasks)
     runs = checkpointed(runs.withColumn("entered", F.when(F.col("enters"), F.col("at")).otherwise(F.col("entered"))))
     landings = runs.where("lands").select(*KEYS, "entered", F.unix_micros("at.observed_at").alias("landed_us"))
     return runs.join(landings, [*KEYS, "entered"], "left").select(

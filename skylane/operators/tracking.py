@@ -85,7 +85,7 @@ def landings_and_takeoffs(enriched: DataFrame, cfg: TrackerConfig = DEFAULT_CONF
     """Ground-state changes between consecutive reports of an aircraft at an airport."""
     rows = enriched.select("icao24", "airport_icao", "observed_at", "seq", "on_ground")
     p = with_previous(rows, ["icao24", "airport_icao"], ["observed_at", "seq"], ["on_ground"],
-                      bucket_of(F.col("observed_at"), micros(cfg.scan_bucket)))
+                      bucket_of(F.col("observed_at"), micros(cfg.scan_bucket)), tasks=cfg.scan_tasks)
     ev = (F.when(F.col("on_ground") & ~F.col("prev_on_ground"), F.lit("landing"))
           .when(~F.col("on_ground") & F.col("prev_on_ground"), F.lit("takeoff")))
     return (p.select("seq", "icao24", "airport_icao", ev.alias("event"), F.col("observed_at").alias("at"))
@@ -246,7 +246,7 @@ def go_arounds(enriched: DataFrame, cfg: TrackerConfig = DEFAULT_CONFIG,
     low = ~F.col("on_ground") & F.col("is_inbound") & (F.col("altitude_m") < F.lit(low_altitude_m))
     marked = running_last(rows, ["icao24", "airport_icao"], ["observed_at", "seq"],
                           {"low_at": low, "ground_at": F.col("on_ground"), "climb_at": F.col("is_outbound")},
-                          bucket_of(F.col("observed_at"), micros(cfg.scan_bucket)))
+                          bucket_of(F.col("observed_at"), micros(cfg.scan_bucket)), cfg.scan_tasks)
     gap_ok = (F.unix_micros("observed_at") - F.unix_micros("low_at")) <= F.lit(micros(within))
     cond = (F.col("is_outbound") & F.col("low_at").isNotNull() & gap_ok
             & (F.col("ground_at").isNull() | (F.col("ground_at") < F.col("low_at")))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skylane import queries
 from skylane.operators import approaches, enrich, landing_times, score_weights, windows
 from skylane.session import checkpointed
 from skylane.sources.tables import Tables
@@ -111,3 +112,12 @@ def test_weights_fit_the_delays_of_the_feed(enriched):
         other = np.maximum(weights + [random.gauss(0, 0.05) for _ in weights], 0)
         assert mine <= _error(x, y, (y - x @ other).mean(), other) + 1e-9
     assert score_weights.calibrate_score_weights(enriched.where("NOT on_ground")).count() == 0
+
+
+def test_a_longer_feed_is_scanned_by_more_tasks(spark, sf001, monkeypatch):
+    messages = spark.read.parquet(f"{sf001}/position_messages.parquet").count()
+    whole = queries.landings_and_takeoffs(spark, sf001)
+    monkeypatch.setattr(queries, "SCAN_MESSAGES", messages // 30)
+    dealt = queries.landings_and_takeoffs(spark, sf001)
+    assert dealt.rdd.getNumPartitions() >= 30
+    assert sorted(map(repr, dealt.collect())) == sorted(map(repr, whole.collect()))
